@@ -109,22 +109,16 @@ def _generated(values: pa.Array) -> pa.Array:
                         pa.int32(), bad)
 
 
-@lru_cache(maxsize=None)
-def _round_udf(scale: float, shift: float):
-    def round_clip(values: pa.Array) -> pa.Array:
-        row_valid, offsets, v, vnull = list_parts(values)
-        out = np.rint(np.clip(v * scale + shift, 0.0, 255.0))
-        return rebuild_list(offsets, out.astype(np.int32), row_valid, pa.int32(), vnull)
-    return F.arrow_udf(round_clip, T.ArrayType(T.IntegerType()))
+def _round_clip(values: pa.Array) -> pa.Array:
+    row_valid, offsets, v, vnull = list_parts(values)
+    out = np.rint(np.clip(v, 0.0, 255.0))
+    return rebuild_list(offsets, out.astype(np.int32), row_valid, pa.int32(), vnull)
 
 
-@lru_cache(maxsize=None)
-def _truncate_udf(scale: float, shift: float):
-    def truncate(values: pa.Array) -> pa.Array:
-        row_valid, offsets, v, vnull = list_parts(values)
-        out = np.floor(v * scale + shift)
-        return rebuild_list(offsets, out.astype(np.int32), row_valid, pa.int32(), vnull)
-    return F.arrow_udf(truncate, T.ArrayType(T.IntegerType()))
+def _truncate(values: pa.Array) -> pa.Array:
+    row_valid, offsets, v, vnull = list_parts(values)
+    out = np.floor(v)
+    return rebuild_list(offsets, out.astype(np.int32), row_valid, pa.int32(), vnull)
 
 
 def _gray_to_rgb(values: pa.Array) -> pa.Array:
@@ -137,6 +131,8 @@ _normalize_udf = F.arrow_udf(_normalize, T.ArrayType(T.FloatType()))
 _denormalize_udf = F.arrow_udf(_denormalize, T.ArrayType(T.IntegerType()))
 _generated_udf = F.arrow_udf(_generated, T.ArrayType(T.IntegerType()))
 _gray_to_rgb_udf = F.arrow_udf(_gray_to_rgb, T.ArrayType(T.IntegerType()))
+_round_clip_udf = F.arrow_udf(_round_clip, T.ArrayType(T.IntegerType()))
+_truncate_udf = F.arrow_udf(_truncate, T.ArrayType(T.IntegerType()))
 
 
 def normalize_values(values) -> Column:
@@ -154,14 +150,15 @@ def generated_to_values(values) -> Column:
     return _generated_udf(_col(values))
 
 
-def quantize_round_values(values, scale: float = 1.0, shift: float = 0.0) -> Column:
-    """Floats f = v * scale + shift clipped to [0, 255] and rounded half to even."""
-    return _round_udf(float(scale), float(shift))(_col(values))
+def quantize_round_values(values) -> Column:
+    """Floats clipped to [0, 255] and rounded half to even: -3, 0.5, 1.5, 2.5, 300 give
+    0, 0, 2, 2, 255."""
+    return _round_clip_udf(_col(values))
 
 
-def quantize_truncate_values(values, scale: float = 1.0, shift: float = 0.0) -> Column:
-    """Floats f = v * scale + shift with the fraction dropped (floor), no clipping."""
-    return _truncate_udf(float(scale), float(shift))(_col(values))
+def quantize_truncate_values(values) -> Column:
+    """Floats with the fraction dropped (floor), no clipping: 1.5 gives 1, 254.9 gives 254."""
+    return _truncate_udf(_col(values))
 
 
 def gray_to_rgb_values(values) -> Column:

@@ -13,6 +13,12 @@ def once_per_id(df: DataFrame, id_col: str = "image_id") -> DataFrame:
     return df.dropDuplicates([id_col])
 
 
+def select_by_ids(images: DataFrame, ids: DataFrame, id_col: str = "image_id") -> DataFrame:
+    """Rows of ``images`` whose id occurs in ``ids``; the id list is reduced to distinct ids
+    first, so a list with repeats never multiplies rows."""
+    return images.join(ids.select(id_col).distinct(), id_col, "left_semi")
+
+
 def shape_checks(images: DataFrame, id_col: str = "image_id", image: str = "image",
                  channels=(1, 3, 4)) -> DataFrame:
     """(id, valid, reason) per distinct id; reason is the first failed check or null."""

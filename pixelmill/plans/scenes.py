@@ -42,20 +42,6 @@ def normalize_pixels(spark: SparkSession, root: str) -> DataFrame:
     return oi.once_per_id(out)
 
 
-def quantize_round(spark: SparkSession, root: str) -> DataFrame:
-    """Stand-in resized floats (x * 1.01 - 1.5) clipped and rounded half to even."""
-    out = _valid(spark, root).select(
-        "image_id", fi.quantize_round_values("image.pixels", 1.01, -1.5).alias("pixels"))
-    return oi.once_per_id(out)
-
-
-def quantize_truncate(spark: SparkSession, root: str) -> DataFrame:
-    """Stand-in resized floats (x * 0.999 + 0.75) with the fraction dropped."""
-    out = _valid(spark, root).select(
-        "image_id", fi.quantize_truncate_values("image.pixels", 0.999, 0.75).alias("pixels"))
-    return oi.once_per_id(out)
-
-
 def to_grayscale(spark: SparkSession, root: str) -> DataFrame:
     """Unweighted channel mean of valid 1 or 3 channel scene images."""
     out = _valid(spark, root, channels=(1, 3)).select(
@@ -110,19 +96,13 @@ def dedup_images(spark: SparkSession, root: str) -> DataFrame:
     return dd.dedup_images(scenes(spark, root))
 
 
-def select_by_ids(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
-    """Scene rows whose id is in an id list, once per id; unknown ids give nothing.
+def select_by_ids(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
+    """Scene rows whose id is in ``ids`` (an ``image_id`` column), once per id.
 
-    Without ``ids`` the list is every id divisible by 3 plus ids that match nothing.
+    A semi join: ids that match nothing give nothing, and a repeated id never repeats a row.
     """
-    table = scenes(spark, root)
-    if ids is None:
-        base = table.select("image_id").where(F.col("image_id") % 3 == 0).distinct()
-        ids = base.unionByName(base.select((F.col("image_id") + F.lit(7 * 10 ** 18))
-                                           .alias("image_id")))
-    wanted = ids.select("image_id").distinct()
-    picked = table.join(wanted, "image_id", "left_semi")
-    return oi.once_per_id(picked.select("image_id", "category", "split", "image"))
+    return oi.once_per_id(oi.select_by_ids(scenes(spark, root), ids)
+                          .select("image_id", "category", "split", "image"))
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -176,3 +156,157 @@ def dedup_batch_summary(spark: SparkSession, root: str, batch_size: int = 128) -
                  F.sum(F.col("image_id").cast("decimal(38,0)")).cast("decimal(38,0)")
                  .alias("id_sum"),
                  F.min("image_id").alias("first_id"), F.max("image_id").alias("last_id")))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+# Distinct scene ids with a valid image: sizes at least 1, 1, 3 or 4 channels, full length,
+# no null element, values 0 to 255.
+VALID_SCENES_SQL = """
+SELECT DISTINCT image_id, category, split, image FROM scene_images
+WHERE image IS NOT NULL AND image.height >= 1 AND image.width >= 1
+  AND image.channels IN (1, 3, 4) AND image.pixels IS NOT NULL
+  AND len(image.pixels) = image.height * image.width * image.channels
+  AND list_count(image.pixels) = len(image.pixels)
+  AND coalesce(list_min(image.pixels) >= 0 AND list_max(image.pixels) <= 255, true)
+"""
+
+# Look-alike fingerprints of the valid scene images, as (image_id, category, split, fingerprint).
+FINGERPRINTS_SQL = f"""
+WITH v AS ({VALID_SCENES_SQL}),
+sub AS (
+  SELECT image_id, category, split, image.channels AS c,
+    CASE WHEN image.height = 64 AND image.width = 64 THEN
+      list_transform(range(32 * 32 * image.channels), lambda i: image.pixels[
+        ((i // (32 * image.channels)) * 2 * 64 + ((i // image.channels) % 32) * 2)
+          * image.channels + (i % image.channels) + 1])
+    ELSE image.pixels END AS p
+  FROM v),
+s AS (
+  SELECT image_id, category, split,
+    CASE WHEN c = 3 THEN list_transform(range(len(p) // 3),
+                           lambda j: p[3 * j + 1] + p[3 * j + 2] + p[3 * j + 3])
+         ELSE p END AS s
+  FROM sub),
+b AS (SELECT *, list_sum(s) AS tot, len(s) AS n FROM s),
+bits AS (
+  SELECT image_id, category, split, array_to_string(list_transform(s,
+    lambda x: CASE WHEN x::BIGINT * n > tot THEN '1' ELSE '0' END), '') AS bits
+  FROM b)
+SELECT image_id, category, split,
+       md5(unbin(rpad(bits, CAST(((len(bits) + 7) // 8) * 8 AS INTEGER), '0'))) AS fingerprint
+FROM bits
+"""
+
+AVERAGE_HASH_SQL = f"SELECT image_id, fingerprint FROM ({FINGERPRINTS_SQL})"
+
+DEDUP_IMAGES_SQL = f"""
+SELECT min(image_id) AS image_id, fingerprint FROM ({FINGERPRINTS_SQL}) GROUP BY fingerprint
+"""
+
+DUPLICATE_GROUPS_SQL = f"""
+SELECT fingerprint, count(*) AS images, min(image_id) AS keeper,
+       count(DISTINCT lower(trim(category))) AS categories
+FROM ({FINGERPRINTS_SQL}) GROUP BY fingerprint HAVING count(*) >= 2
+"""
+
+CROSS_SPLIT_DUPLICATES_SQL = f"""
+WITH f AS (SELECT image_id, fingerprint, lower(trim(split)) AS sp FROM ({FINGERPRINTS_SQL})),
+t AS (SELECT fingerprint, count(*) AS train_matches, min(image_id) AS first_train_id
+      FROM f WHERE sp = 'train' GROUP BY fingerprint)
+SELECT f.image_id, f.fingerprint, t.train_matches, t.first_train_id
+FROM f JOIN t USING (fingerprint) WHERE f.sp = 'validation'
+"""
+
+CATEGORY_DEDUP_RATES_SQL = f"""
+WITH ids AS (SELECT DISTINCT image_id, lower(trim(category)) AS category FROM scene_images),
+f AS (SELECT image_id, fingerprint FROM ({FINGERPRINTS_SQL})),
+j AS (SELECT ids.category, ids.image_id, f.fingerprint FROM ids LEFT JOIN f USING (image_id)),
+g AS (SELECT category, count(*) AS images, count(fingerprint) AS valid,
+             count(DISTINCT fingerprint) AS fingerprints FROM j GROUP BY category)
+SELECT category, images, valid, fingerprints, valid - fingerprints AS duplicates,
+       CASE WHEN valid > 0 THEN (valid - fingerprints) / valid END AS dup_rate
+FROM g
+"""
+
+DEDUP_BATCH_SUMMARY_SQL = f"""
+WITH s AS ({DEDUP_IMAGES_SQL}),
+p AS (SELECT image_id, row_number() OVER (ORDER BY image_id) - 1 AS pos,
+             count(*) OVER () AS n FROM s),
+k AS (SELECT image_id, pos // 128 AS batch_id FROM p WHERE pos < n - n % 128)
+SELECT batch_id, count(*) AS images, CAST(sum(image_id) AS DECIMAL(38, 0)) AS id_sum,
+       min(image_id) AS first_id, max(image_id) AS last_id
+FROM k GROUP BY batch_id
+"""
+
+ASSIGN_BATCHES_SQL = f"""
+WITH v AS (SELECT image_id FROM ({VALID_SCENES_SQL})),
+p AS (SELECT image_id, row_number() OVER (ORDER BY image_id) - 1 AS pos,
+             count(*) OVER () AS n FROM v)
+SELECT image_id, pos // 128 AS batch_id, CAST(pos % 128 AS INTEGER) AS slot
+FROM p WHERE pos < n - n % 128
+"""
+
+VALIDATE_SHAPES_SQL = """
+WITH d AS (SELECT DISTINCT image_id, image FROM scene_images),
+r AS (
+  SELECT image_id, CASE
+    WHEN image IS NULL THEN 'null_image'
+    WHEN image.height IS NULL OR image.width IS NULL OR image.height < 1 OR image.width < 1
+      THEN 'bad_size'
+    WHEN image.channels IS NULL OR image.channels NOT IN (1, 3, 4) THEN 'bad_channels'
+    WHEN image.pixels IS NULL
+      OR len(image.pixels) <> image.height * image.width * image.channels THEN 'length_mismatch'
+    WHEN list_count(image.pixels) <> len(image.pixels) THEN 'null_pixel'
+    WHEN list_min(image.pixels) < 0 OR list_max(image.pixels) > 255 THEN 'out_of_range'
+  END AS reason FROM d)
+SELECT image_id, reason IS NULL AS valid, reason FROM r
+"""
+
+NORMALIZE_PIXELS_SQL = f"""
+SELECT image_id, list_transform(image.pixels,
+    lambda x: CAST(CAST(x::DOUBLE / 127.5::DOUBLE AS FLOAT) - 1.0::FLOAT AS FLOAT)) AS pixels
+FROM ({VALID_SCENES_SQL})
+"""
+
+THRESHOLD_AT_MEAN_SQL = f"""
+WITH s AS (
+  SELECT image_id, CASE WHEN image.channels = 3 THEN list_transform(range(len(image.pixels) // 3),
+      lambda j: image.pixels[3 * j + 1] + image.pixels[3 * j + 2] + image.pixels[3 * j + 3])
+    ELSE image.pixels END AS s
+  FROM ({VALID_SCENES_SQL})),
+b AS (SELECT image_id, s, list_sum(s) AS tot, len(s) AS n FROM s)
+SELECT image_id, list_transform(s, lambda x: CASE WHEN x::BIGINT * n > tot THEN 1 ELSE 0 END)
+    AS bits FROM b
+"""
+
+TO_GRAYSCALE_SQL = f"""
+SELECT image_id, image.height AS height, image.width AS width,
+  CASE WHEN image.channels = 3 THEN list_transform(range(len(image.pixels) // 3),
+      lambda j: (image.pixels[3 * j + 1] + image.pixels[3 * j + 2] + image.pixels[3 * j + 3])
+                / 3.0::DOUBLE)
+    ELSE list_transform(image.pixels, lambda x: x::DOUBLE) END AS gray
+FROM ({VALID_SCENES_SQL}) WHERE image.channels IN (1, 3)
+"""
+
+SUBSAMPLE_FOR_HASH_SQL = f"""
+SELECT image_id,
+  CASE WHEN image.height = 64 AND image.width = 64 THEN 32 ELSE image.height END AS height,
+  CASE WHEN image.height = 64 AND image.width = 64 THEN 32 ELSE image.width END AS width,
+  CASE WHEN image.height = 64 AND image.width = 64 THEN
+    list_transform(range(32 * 32 * image.channels), lambda i: image.pixels[
+      ((i // (32 * image.channels)) * 2 * 64 + ((i // image.channels) % 32) * 2)
+        * image.channels + (i % image.channels) + 1])
+  ELSE image.pixels END AS pixels
+FROM ({VALID_SCENES_SQL})
+"""
+
+CENTER_CROP_SQL = f"""
+WITH v AS (SELECT image_id, image, (image.height - 32) // 2 AS top, (image.width - 32) // 2 AS lft
+           FROM ({VALID_SCENES_SQL}) WHERE image.height >= 32 AND image.width >= 32)
+SELECT image_id, CAST(top AS INTEGER) AS top, CAST(lft AS INTEGER) AS left,
+  list_transform(range(32 * 32 * image.channels), lambda i: image.pixels[
+    ((top + i // (32 * image.channels)) * image.width + lft + (i // image.channels) % 32)
+      * image.channels + (i % image.channels) + 1]) AS pixels
+FROM v
+"""

@@ -58,17 +58,36 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def _local_path(uri: str) -> str | None:
+    """The plain path of a ``file:`` or scheme-less URI, else None (a remote file system)."""
+    if uri.startswith("file:"):
+        return "/" + uri[len("file:"):].lstrip("/")
+    if "://" not in uri:
+        return uri
+    return None
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors once per application, as ``addPyFile`` does for
-    any Python dependency, so Arrow functions defined here can run in the Python workers."""
+    """Send this package to the Python workers once per application, as ``addPyFile`` does for
+    any dependency, so the Arrow functions defined here can run on the executors.
+
+    Skipped when the package was already deployed with the application
+    (``spark.submit.pyFiles``). The archive is written under the shared checkpoint folder when
+    that folder is on a file system this process can write directly.
+    """
     import os
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    if "pixelmill" in spark.conf.get("spark.submit.pyFiles", ""):
+        _SHIPPED.add(app)
+        return
+    target = _local_path(scratch_path(spark, "code"))
+    if target is None:
+        raise RuntimeError("deploy pixelmill with --py-files when spark.checkpoint.dir is remote")
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "code")
     os.makedirs(target, exist_ok=True)
     archive = os.path.join(target, "pixelmill.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
