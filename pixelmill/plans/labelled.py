@@ -186,3 +186,65 @@ def contact_sheets(spark: SparkSession, root: str, g: int = 4) -> DataFrame:
     rows = rows.where(fi.is_valid_image("image", channels=(3,), height=32, width=32))
     return osh.contact_sheets(rows.select("image_id", F.col("image.pixels").alias("pixels")),
                               ["image_id"], g, 32, 32)
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+# One well-formed class per row: a one-element list holding 0 to 9, else null.
+_PLAIN_LABEL = ("CASE WHEN label IS NOT NULL AND len(label) = 1 AND label[1] BETWEEN 0 AND 9 "
+                "THEN label[1] END")
+
+SCAN_DATASET_SPLIT_SQL = """
+SELECT image_id, dataset, split, image, label FROM labelled_images
+WHERE lower(trim(dataset)) = 'objects' AND lower(trim(split)) = 'train'
+"""
+
+PROJECT_EXAMPLES_SQL = "SELECT image_id, image, label FROM labelled_images"
+
+FLATTEN_LABELS_SQL = f"""
+SELECT image_id, split, {_PLAIN_LABEL} AS label FROM labelled_images
+WHERE lower(trim(dataset)) = 'objects'
+"""
+
+FILTER_BY_CLASS_SQL = f"""
+SELECT image_id, {_PLAIN_LABEL} AS label FROM labelled_images
+WHERE lower(trim(dataset)) = 'digits' AND lower(trim(split)) = 'train' AND {_PLAIN_LABEL} = 1
+"""
+
+GRAY_TO_RGB_SQL = """
+SELECT image_id, image.height AS height, image.width AS width,
+       flatten(list_transform(image.pixels, lambda x: [x, x, x])) AS pixels
+FROM labelled_images
+WHERE lower(trim(dataset)) = 'handwritten' AND image IS NOT NULL
+  AND image.height >= 1 AND image.width >= 1 AND image.channels = 1
+  AND image.pixels IS NOT NULL AND len(image.pixels) = image.height * image.width
+  AND list_count(image.pixels) = len(image.pixels)
+  AND coalesce(list_min(image.pixels) >= 0 AND list_max(image.pixels) <= 255, true)
+"""
+
+CLASS_COUNTS_SQL = f"""
+SELECT label, count(*) AS rows, least(count(*), 100) AS take FROM (
+  SELECT {_PLAIN_LABEL} AS label FROM labelled_images
+  WHERE lower(trim(dataset)) = 'digits' AND lower(trim(split)) = 'train')
+WHERE label IS NOT NULL GROUP BY label
+"""
+
+DATASET_PROFILE_SQL = """
+SELECT dataset, split, image.height AS height, image.width AS width,
+       image.channels AS channels, count(*) AS rows
+FROM labelled_images GROUP BY ALL
+"""
+
+_DIGITS_TRAIN = ("SELECT image_id FROM labelled_images WHERE lower(trim(dataset)) = 'digits' "
+                 "AND lower(trim(split)) = 'train'")
+
+HEAD_SLICE_SQL = f"""
+SELECT image_id, row_number() OVER (ORDER BY image_id) - 1 AS pos
+FROM ({_DIGITS_TRAIN}) QUALIFY pos < 10000
+"""
+
+VALIDATION_SPLIT_SQL = f"""
+SELECT image_id, 'train' AS part FROM ({_DIGITS_TRAIN})
+UNION ALL
+SELECT image_id, 'validation' AS part FROM ({_DIGITS_TRAIN}) ORDER BY image_id LIMIT 10000
+"""

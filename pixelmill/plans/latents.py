@@ -136,3 +136,109 @@ def exemplar_matrix(spark: SparkSession, root: str) -> DataFrame:
     return (placed.groupBy("recipe", "ord").pivot("role", ["a", "b", "c"]).agg(F.first("vec_id"))
             .select("recipe", "ord", F.col("a").alias("a_vec"), F.col("b").alias("b_vec"),
                     F.col("c").alias("c_vec")))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+# Latents usable as generator input: 100 values, none null or NaN.
+_USABLE = ("z IS NOT NULL AND len(z) = 100 AND list_count(z) = 100 "
+           "AND NOT list_bool_or(list_transform(z, lambda x: isnan(x)))")
+
+VALIDATE_LATENTS_SQL = """
+SELECT vec_id, reason IS NULL AS valid, reason FROM (
+  SELECT vec_id, CASE
+    WHEN z IS NULL THEN 'null'
+    WHEN len(z) <> 100 THEN 'wrong_length'
+    WHEN list_count(z) <> len(z) OR list_bool_or(list_transform(z, lambda x: isnan(x))) THEN 'nan'
+    WHEN list_min(z) < -1 OR list_max(z) >= 1 THEN 'out_of_range'
+  END AS reason FROM latents)
+"""
+
+ARTIFACT_NAMES_SQL = "SELECT vec_id, printf('face_%04d.png', vec_id) AS image_name FROM latents"
+
+DENORMALIZE_PIXELS_SQL = """
+SELECT vec_id, list_transform(z, lambda v: CASE WHEN v IS NULL OR isnan(v) THEN NULL ELSE
+    CAST(floor(least(greatest((v::DOUBLE + 1) * 127.5::DOUBLE, 0::DOUBLE), 255::DOUBLE))
+         AS INTEGER) END) AS pixels
+FROM latents WHERE z IS NOT NULL
+"""
+
+GENERATED_TO_PIXELS_SQL = """
+SELECT vec_id, list_transform(z, lambda v: CASE WHEN v IS NULL OR isnan(v) THEN NULL ELSE
+    CAST(floor((v::DOUBLE + 1) * 127.5::DOUBLE) AS INTEGER) END) AS pixels
+FROM latents WHERE z IS NOT NULL
+"""
+
+GATHER_EXEMPLARS_SQL = f"""
+SELECT m.concept, m.ord, m.vec_id, l.z
+FROM concept_members m JOIN (SELECT * FROM latents WHERE {_USABLE}) l USING (vec_id)
+"""
+
+CHECK_CONCEPT_MEMBERS_SQL = f"""
+WITH j AS (
+  SELECT m.concept, m.vec_id,
+         CASE WHEN l.vec_id IS NULL THEN 'missing'
+              WHEN NOT coalesce({_USABLE.replace('z', 'l.z')}, false) THEN 'bad_vector' END AS reason
+  FROM concept_members m LEFT JOIN latents l USING (vec_id)),
+g AS (
+  SELECT concept, count(*) AS members, count(DISTINCT vec_id) AS distinct_ids,
+         count(*) FILTER (WHERE reason = 'missing') AS missing,
+         count(*) FILTER (WHERE reason = 'bad_vector') AS bad_vector
+  FROM j GROUP BY concept)
+SELECT concept, members, distinct_ids, members - distinct_ids AS repeated, missing, bad_vector,
+       members - missing - bad_vector AS usable,
+       (members - missing - bad_vector) >= 1 AND missing = 0 AND bad_vector = 0 AS ok
+FROM g
+"""
+
+_CENTROIDS_LONG = f"""
+WITH g AS ({GATHER_EXEMPLARS_SQL}),
+e AS (SELECT concept, unnest(range(len(z))) AS pos, unnest(z)::DOUBLE AS v FROM g)
+SELECT concept, pos, avg(v) AS v, count(*) AS members FROM e GROUP BY concept, pos
+"""
+
+CONCEPT_CENTROIDS_SQL = f"""
+SELECT concept, max(members) AS members, list(v ORDER BY pos) AS centroid
+FROM ({_CENTROIDS_LONG}) GROUP BY concept
+"""
+
+_RESULTS = f"""
+WITH c AS ({_CENTROIDS_LONG}),
+bad AS (SELECT DISTINCT recipe FROM recipes WHERE concept NOT IN (SELECT concept FROM c)),
+r AS (SELECT * FROM recipes WHERE recipe NOT IN (SELECT recipe FROM bad))
+SELECT recipe, list(v ORDER BY pos) AS result FROM (
+  SELECT r.recipe, c.pos, sum(r.weight * c.v) AS v FROM r JOIN c USING (concept)
+  GROUP BY r.recipe, c.pos) GROUP BY recipe
+"""
+
+CONCEPT_ARITHMETIC_SQL = _RESULTS
+
+JITTER_LATENTS_SQL = f"""
+SELECT recipe, variant, list_transform(range(len(result)),
+         lambda i: result[i + 1] + delta[i + 1]) AS z
+FROM ({_RESULTS}) CROSS JOIN noise_vectors
+"""
+
+UNION_VARIANTS_SQL = f"""
+SELECT recipe, 0 AS variant, result AS z FROM ({_RESULTS})
+UNION ALL {JITTER_LATENTS_SQL}
+"""
+
+EXEMPLAR_MATRIX_SQL = """
+WITH s AS (
+  SELECT recipe, min(concept) FILTER (WHERE weight = 1) AS a,
+         max(concept) FILTER (WHERE weight = 1) AS c,
+         max(concept) FILTER (WHERE weight = -1) AS b
+  FROM recipes GROUP BY recipe
+  HAVING count(*) = 3 AND count(*) FILTER (WHERE weight = 1) = 2
+     AND count(*) FILTER (WHERE weight = -1) = 1),
+k AS (SELECT * FROM s WHERE a <> c AND a IN (SELECT concept FROM concept_members)
+      AND b IN (SELECT concept FROM concept_members) AND c IN (SELECT concept FROM concept_members)),
+o AS (SELECT DISTINCT k.recipe, m.ord FROM k JOIN concept_members m
+      ON m.concept IN (k.a, k.b, k.c))
+SELECT o.recipe, o.ord,
+  (SELECT vec_id FROM concept_members m WHERE m.concept = k.a AND m.ord = o.ord) AS a_vec,
+  (SELECT vec_id FROM concept_members m WHERE m.concept = k.b AND m.ord = o.ord) AS b_vec,
+  (SELECT vec_id FROM concept_members m WHERE m.concept = k.c AND m.ord = o.ord) AS c_vec
+FROM o JOIN k USING (recipe)
+"""

@@ -101,3 +101,57 @@ def unbatch(batches: DataFrame) -> DataFrame:
     """(batch_id, is_real, slot, logit): batched logit arrays back to one row per image."""
     return unbatch_rows(batches, ("batch_id", "is_real"), "logits", "slot", "logit") \
         .withColumn("slot", F.col("slot").cast("int"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+_FINITE = "logit IS NOT NULL AND NOT isnan(logit) AND NOT isinf(logit)"
+
+
+def _bce_sql(y: str) -> str:
+    return f"(greatest(logit, 0) - logit * {y} + ln(1 + exp(-abs(logit))))"
+
+
+BCE_FROM_LOGITS_SQL = f"""
+SELECT batch_id, slot, is_real,
+       CASE WHEN {_FINITE} THEN {_bce_sql('CAST(is_real AS DOUBLE)')} END AS loss
+FROM (SELECT DISTINCT * FROM disc_scores)
+"""
+
+_BATCH_LOSSES = f"""
+SELECT run_id, epoch, batch_id,
+       avg({_bce_sql('1')}) FILTER (WHERE is_real)
+         + avg({_bce_sql('0')}) FILTER (WHERE NOT is_real) AS d_loss,
+       avg({_bce_sql('1')}) FILTER (WHERE NOT is_real) AS g_loss
+FROM (SELECT DISTINCT * FROM disc_scores) WHERE {_FINITE}
+GROUP BY run_id, epoch, batch_id
+"""
+
+DISCRIMINATOR_LOSS_SQL = f"SELECT run_id, epoch, batch_id, d_loss FROM ({_BATCH_LOSSES})"
+
+GENERATOR_LOSS_SQL = f"SELECT run_id, epoch, batch_id, g_loss FROM ({_BATCH_LOSSES})"
+
+EPOCH_LOSS_SUMMARY_SQL = f"""
+SELECT run_id, epoch, count(*) AS batches, avg(d_loss) AS d_mean, avg(g_loss) AS g_mean,
+       printf('d_loss: %.4f, g_loss: %.4f', avg(d_loss), avg(g_loss)) AS report
+FROM ({_BATCH_LOSSES}) GROUP BY run_id, epoch
+"""
+
+SCORE_QUALITY_REPORT_SQL = """
+WITH raw AS (SELECT run_id, epoch, count(*) AS rows FROM disc_scores GROUP BY ALL),
+d AS (SELECT DISTINCT * FROM disc_scores),
+b AS (
+  SELECT run_id, epoch, batch_id, count(*) AS n,
+         count(*) FILTER (WHERE logit IS NULL) AS null_logit,
+         count(*) FILTER (WHERE isnan(logit)) AS nan_logit,
+         count(*) FILTER (WHERE isinf(logit)) AS inf_logit,
+         count(*) FILTER (WHERE NOT isnan(logit) AND NOT isinf(logit) AND abs(logit) > 100)
+           AS extreme,
+         count(*) FILTER (WHERE is_real) AS real, count(*) FILTER (WHERE NOT is_real) AS fake
+  FROM d GROUP BY ALL)
+SELECT raw.run_id, raw.epoch, raw.rows, raw.rows - sum(n) AS repeats,
+       sum(null_logit) AS null_logit, sum(nan_logit) AS nan_logit, sum(inf_logit) AS inf_logit,
+       sum(extreme) AS extreme, count(*) AS batches,
+       count(*) FILTER (WHERE real <> fake) AS uneven_batches
+FROM raw JOIN b USING (run_id, epoch) GROUP BY raw.run_id, raw.epoch, raw.rows
+"""
