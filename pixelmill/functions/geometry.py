@@ -103,3 +103,88 @@ def image_struct(height, width, channels, pixels) -> Column:
                     F.lit(channels).cast("int").alias("channels")
                     if not isinstance(channels, Column) else channels.cast("int").alias("channels"),
                     pixels.alias("pixels"))
+
+
+def _rgb_of(h: int, w: int, c: int, vals: np.ndarray) -> np.ndarray | None:
+    """(h, w, 3) float array of a 1, 3 or 4 channel image: gray repeated, alpha dropped."""
+    img = vals.reshape(h, w, c)
+    if c == 1:
+        return np.repeat(img, 3, axis=2)
+    if c in (3, 4):
+        return img[:, :, :3]
+    return None
+
+
+def _rgb_resize_batch(images: pa.Array, out_h: pa.Array, out_w: pa.Array) -> pa.Array:
+    out = []
+    for row, oh, ow in zip(_rows(images), out_h.to_pylist(), out_w.to_pylist()):
+        if row is None or oh is None or ow is None:
+            out.append(None)
+            continue
+        h, w, c, vals = row
+        if h < 1 or w < 1 or c not in (1, 3, 4) or vals.size != h * w * c or oh < 1 or ow < 1:
+            out.append(None)
+            continue
+        out.append(resize_array(_rgb_of(h, w, c, vals), oh, ow).astype(np.float32).ravel())
+    return pa.array(out, type=pa.list_(pa.float32()))
+
+
+def crop_array(img: np.ndarray, side: int) -> np.ndarray | None:
+    """The centred side x side block at ((h - side) div 2, (w - side) div 2), or None."""
+    h, w, _ = img.shape
+    if h < side or w < side:
+        return None
+    top, left = (h - side) // 2, (w - side) // 2
+    return img[top:top + side, left:left + side, :]
+
+
+def resize_crop_array(img: np.ndarray, target: int, pre_h: int | None = None,
+                      pre_w: int | None = None) -> np.ndarray | None:
+    """Optional resize to pre_h x pre_w, short side to ``target`` (exact integer sizes), then
+    the centred target x target square. Values stay float32 and are never rounded."""
+    if pre_h and pre_w:
+        img = resize_array(img, pre_h, pre_w).astype(np.float32)
+    h, w, _ = img.shape
+    short = min(h, w)
+    new_h, new_w = h * target // short, w * target // short
+    img = resize_array(img.astype(np.float64), new_h, new_w).astype(np.float32)
+    return crop_array(img, target)
+
+
+def _crop_batch_fn(target: int, pre_h: int | None, pre_w: int | None):
+    def crop_batch(height: pa.Array, width: pa.Array, pixels: pa.Array) -> pa.Array:
+        out = []
+        offsets = pixels.offsets.to_numpy()
+        values = pixels.values.fill_null(0).to_numpy(zero_copy_only=False).astype(np.float64)
+        valid = pixels.is_valid().to_numpy(zero_copy_only=False)
+        for i, (h, w) in enumerate(zip(height.to_pylist(), width.to_pylist())):
+            vals = values[offsets[i]:offsets[i + 1]]
+            if not valid[i] or h is None or w is None or vals.size != h * w * 3:
+                out.append(None)
+                continue
+            img = resize_crop_array(vals.reshape(h, w, 3), target, pre_h, pre_w)
+            out.append(None if img is None else img.ravel())
+        return pa.array(out, type=pa.list_(pa.float32()))
+    return crop_batch
+
+
+rgb_resize_udf = F.arrow_udf(_rgb_resize_batch, T.ArrayType(T.FloatType()))
+
+
+def rgb_resized(image, out_h: int, out_w: int) -> Column:
+    """A 1, 3 or 4 channel image made RGB (gray repeated, alpha dropped) and bilinearly resized
+    to out_h x out_w; float32 values, row-major, channel-last."""
+    img = F.col(image) if isinstance(image, str) else image
+    return rgb_resize_udf(img, F.lit(int(out_h)), F.lit(int(out_w)))
+
+
+def resized_center_crop(height, width, pixels, target: int = 32,
+                        pre_resize: tuple[int, int] | None = (64, 64)) -> Column:
+    """RGB pixels resized (optionally to ``pre_resize`` first, then short side to ``target``)
+    and centre-cropped to target x target, as unrounded float32 values."""
+    pre_h, pre_w = pre_resize if pre_resize else (None, None)
+    fn = F.arrow_udf(_crop_batch_fn(int(target), pre_h, pre_w), T.ArrayType(T.FloatType()))
+
+    def c(x):
+        return F.col(x) if isinstance(x, str) else x
+    return fn(c(height), c(width), c(pixels))

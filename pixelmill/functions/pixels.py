@@ -291,3 +291,23 @@ def center_crop_values(image, side) -> Column:
     """The centred side x side block, all channels, of an image at least that large."""
     s = side if isinstance(side, Column) else F.lit(int(side))
     return _crop_udf(_col(image), s.cast("int"))
+
+
+def _fingerprint_rgb_fn(height: int, width: int):
+    def fingerprint_rgb(pixels: pa.Array) -> pa.Array:
+        row_valid, offsets, values, _ = list_parts(pixels)
+        out = []
+        for i in range(len(row_valid)):
+            vals = values[offsets[i]:offsets[i + 1]]
+            if not row_valid[i] or vals.size != height * width * 3:
+                out.append(None)
+            else:
+                out.append(average_hash_of(vals.reshape(height, width, 3)))
+        return pa.array(out, type=pa.string())
+    return fingerprint_rgb
+
+
+def fingerprint_of_rgb(pixels, height: int, width: int) -> Column:
+    """Look-alike fingerprint of RGB pixel arrays that all have the given size."""
+    fn = F.arrow_udf(_fingerprint_rgb_fn(int(height), int(width)), T.StringType())
+    return fn(_col(pixels))
