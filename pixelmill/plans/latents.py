@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import pixels as fi
+from ..functions.names import artifact_name
 from ..operators import vectors as ov
 from ..sources.tables import read_table
 
@@ -26,8 +27,7 @@ def validate_latents(spark: SparkSession, root: str, dim: int = Z_DIM) -> DataFr
 
 def artifact_names(spark: SparkSession, root: str) -> DataFrame:
     """(vec_id, image_name): 'face_' + id zero-padded to at least 4 digits + '.png'."""
-    return _t(spark, root, "latents").select(
-        "vec_id", F.format_string("face_%04d.png", F.col("vec_id")).alias("image_name"))
+    return _t(spark, root, "latents").select("vec_id", artifact_name("vec_id").alias("image_name"))
 
 
 def denormalize_pixels(spark: SparkSession, root: str) -> DataFrame:
