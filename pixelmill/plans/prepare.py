@@ -30,6 +30,9 @@ from . import labelled as pl
 
 BATCH = 128
 
+# Columns of a written shard; the epoch comes from the folder name.
+SHARD_SCHEMA = "batch_id long, slot int, image_id long, pixels array<float>, epoch int"
+
 # Presets selectable by name, as the command line offers them.
 PRESET_NAMES = ("lsun", "faces", "imagenet", "cifar10", "svhn", "mnist")
 
@@ -245,7 +248,7 @@ def write_training_shards(spark: SparkSession, root: str, epochs: int = 10, b: i
         fi.normalize_values("image.pixels").alias("pixels"))
     (shards.repartition("epoch", "batch_id").sortWithinPartitions("epoch", "batch_id", "slot")
      .write.mode("overwrite").partitionBy("epoch").parquet(target))
-    back = spark.read.parquet(target)
+    back = spark.read.schema(SHARD_SCHEMA).parquet(target)
     return back.select(F.col("epoch").cast("int"), "batch_id", "slot", "image_id", "pixels")
 
 
