@@ -1,5 +1,9 @@
 """Pixel checks and pixel arithmetic, as Arrow-batched NumPy functions usable as Columns.
 
+Functions whose result is usually filtered on (checks, fingerprints) are declared
+non-deterministic. They are deterministic, but the declaration stops the optimizer from copying
+a filter on their result below the projection, which would run the Python function twice.
+
 Spark's array lambdas are interpreted once per element; these functions receive a whole Arrow
 batch of images, work on its flat value buffer at NumPy speed, and return a Column. Element-wise
 maps touch the flat buffer once for the whole batch; per-image work (fingerprints, sampling,
@@ -63,7 +67,7 @@ def _reasons(images, channels, height, width) -> pa.Array:
 def _reason_udf(channels: tuple, height, width):
     def reasons(images: pa.Array) -> pa.Array:
         return _reasons(images, channels, height, width)
-    return F.arrow_udf(reasons, T.StringType())
+    return F.arrow_udf(reasons, T.StringType()).asNondeterministic()
 
 
 def image_reason(image="image", channels=(1, 3, 4), height: int | None = None,
@@ -254,7 +258,7 @@ def _crop(images: pa.Array, side: pa.Array) -> pa.Array:
     return build_list(out, pa.float64())
 
 
-_fingerprint_udf = F.arrow_udf(_fingerprint, T.StringType())
+_fingerprint_udf = F.arrow_udf(_fingerprint, T.StringType()).asNondeterministic()
 _threshold_udf = F.arrow_udf(_threshold, T.ArrayType(T.IntegerType()))
 _subsample_udf = F.arrow_udf(_subsample, T.ArrayType(T.IntegerType()))
 _channel_mean_udf = F.arrow_udf(_channel_mean, T.ArrayType(T.DoubleType()))
@@ -311,3 +315,20 @@ def fingerprint_of_rgb(pixels, height: int, width: int) -> Column:
     """Look-alike fingerprint of RGB pixel arrays that all have the given size."""
     fn = F.arrow_udf(_fingerprint_rgb_fn(int(height), int(width)), T.StringType())
     return fn(_col(pixels))
+
+
+@lru_cache(maxsize=None)
+def _valid_fingerprint_udf(channels: tuple):
+    def valid_fingerprint(images: pa.Array) -> pa.Array:
+        reasons = _reasons(images, channels, None, None).to_pylist()
+        out = []
+        for reason, r in zip(reasons, _each_image(images)):
+            out.append(average_hash_of(r[3]) if reason is None and r is not None else None)
+        return pa.array(out, type=pa.string())
+    return F.arrow_udf(valid_fingerprint, T.StringType()).asNondeterministic()
+
+
+def valid_fingerprint(image="image", channels=(1, 3, 4)) -> Column:
+    """Fingerprint of each image that passes every check, null otherwise: the validity check
+    and the hash share one pass of the pixels through Python."""
+    return _valid_fingerprint_udf(tuple(channels))(_col(image))

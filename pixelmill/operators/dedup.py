@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.pixels import fingerprint, is_valid_image
+from ..functions.pixels import valid_fingerprint
 
 
 def fingerprints(images: DataFrame, id_col: str = "image_id", image: str = "image",
                  keep: tuple[str, ...] = ()) -> DataFrame:
-    """(id, fingerprint, *keep) for every row with a valid image; repeated rows stay repeated."""
-    valid = images.where(is_valid_image(image))
-    return valid.select(id_col, fingerprint(image).alias("fingerprint"), *keep)
+    """(id, fingerprint, *keep) for every row with a valid image; repeated rows stay repeated.
+
+    Pixels cross into Python once per row: the check and the hash run in the same pass, and
+    only the 32-character fingerprint comes back.
+    """
+    fps = images.select(id_col, valid_fingerprint(image).alias("fingerprint"), *keep)
+    return fps.where(F.col("fingerprint").isNotNull())
 
 
 def dedup_survivors(fps: DataFrame, id_col: str = "image_id") -> DataFrame:

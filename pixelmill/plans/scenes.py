@@ -125,16 +125,12 @@ def estimate_distinct_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 def category_dedup_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per category: images, valid ones, distinct fingerprints, duplicates and their rate."""
-    table = scenes(spark, root)
-    valid = fi.is_valid_image("image")
-    rows = table.select("image_id", F.lower(F.trim("category")).alias("category"),
-                        valid.alias("valid"), "image")
-    rows = rows.select("image_id", "category", "valid",
-                       F.when(F.col("valid"), fi.fingerprint("image")).alias("fingerprint")
-                       ).distinct()
+    rows = scenes(spark, root).select(
+        "image_id", F.lower(F.trim("category")).alias("category"),
+        fi.valid_fingerprint("image").alias("fingerprint")).distinct()
     counts = rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("images"),
-        F.count(F.when(F.col("valid"), 1)).alias("valid"),
+        F.count("fingerprint").alias("valid"),
         F.countDistinct("fingerprint").alias("fingerprints"))
     return (counts.withColumn("duplicates", F.col("valid") - F.col("fingerprints"))
             .withColumn("dup_rate", F.when(F.col("valid") > 0,
