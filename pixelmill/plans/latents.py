@@ -242,3 +242,8 @@ SELECT o.recipe, o.ord,
   (SELECT vec_id FROM concept_members m WHERE m.concept = k.c AND m.ord = o.ord) AS c_vec
 FROM o JOIN k USING (recipe)
 """
+
+CONCEPT_ARITHMETIC_REPORT_SQL = f"""
+SELECT concept, recipe FROM recipes
+WHERE concept NOT IN (SELECT DISTINCT concept FROM ({GATHER_EXEMPLARS_SQL}))
+"""

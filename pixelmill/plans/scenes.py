@@ -243,10 +243,8 @@ SELECT image_id, pos // 128 AS batch_id, CAST(pos % 128 AS INTEGER) AS slot
 FROM p WHERE pos < n - n % 128
 """
 
-VALIDATE_SHAPES_SQL = """
-WITH d AS (SELECT DISTINCT image_id, image FROM scene_images),
-r AS (
-  SELECT image_id, CASE
+# First failed image check, in order, or NULL for a valid image.
+_REASON_CASE = """CASE
     WHEN image IS NULL THEN 'null_image'
     WHEN image.height IS NULL OR image.width IS NULL OR image.height < 1 OR image.width < 1
       THEN 'bad_size'
@@ -255,10 +253,20 @@ r AS (
       OR len(image.pixels) <> image.height * image.width * image.channels THEN 'length_mismatch'
     WHEN list_count(image.pixels) <> len(image.pixels) THEN 'null_pixel'
     WHEN list_min(image.pixels) < 0 OR list_max(image.pixels) > 255 THEN 'out_of_range'
-  END AS reason FROM d)
+  END"""
+
+VALIDATE_SHAPES_SQL = f"""
+WITH d AS (SELECT DISTINCT image_id, image FROM scene_images),
+r AS (SELECT image_id, {_REASON_CASE} AS reason FROM d)
 SELECT image_id, reason IS NULL AS valid, reason FROM r
 """
 
+SCENE_QUARANTINE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM scene_images),
+r AS (SELECT *, {_REASON_CASE} AS reason FROM d)
+SELECT image_id, category, split, image, ingested_at, reason FROM r WHERE reason IS NOT NULL
+"""
+
 NORMALIZE_PIXELS_SQL = f"""
 SELECT image_id, list_transform(image.pixels,
     lambda x: CAST(CAST(x::DOUBLE / 127.5::DOUBLE AS FLOAT) - 1.0::FLOAT AS FLOAT)) AS pixels

@@ -15,6 +15,9 @@ from pixelmill.streaming import fingerprint_index
 
 CASES = {
     "validate_shapes": (scenes.validate_shapes, scenes.VALIDATE_SHAPES_SQL),
+    "scene_quarantine": (scenes.scene_quarantine, scenes.SCENE_QUARANTINE_SQL),
+    "concept_arithmetic_report": (latents.concept_arithmetic_report,
+                                  latents.CONCEPT_ARITHMETIC_REPORT_SQL),
     "normalize_pixels": (scenes.normalize_pixels, scenes.NORMALIZE_PIXELS_SQL),
     "to_grayscale": (scenes.to_grayscale, scenes.TO_GRAYSCALE_SQL),
     "threshold_at_mean": (scenes.threshold_at_mean, scenes.THRESHOLD_AT_MEAN_SQL),
