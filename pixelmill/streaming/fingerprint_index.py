@@ -20,10 +20,28 @@ from ..session import scratch_path
 from ..sources.tables import read_table
 
 
+def on_days(days: list[dt.date], ts: str = "ingested_at"):
+    """Rows whose timestamp falls on one of ``days``, as plain range comparisons on the column
+    (one range per run of consecutive days) so the filter reaches the Parquet scan and skips
+    row groups of other days."""
+    spans: list[list[dt.date]] = []
+    for d in sorted(set(days)):
+        if spans and (d - spans[-1][1]).days == 1:
+            spans[-1][1] = d
+        else:
+            spans.append([d, d])
+    cond = F.lit(False)
+    for first, last in spans:
+        start = dt.datetime.combine(first, dt.time())
+        end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+        cond = cond | ((F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
+                       & (F.col(ts) < F.lit(end).cast("timestamp_ntz")))
+    return cond
+
+
 def day_slices(scenes: DataFrame, days: list[dt.date]) -> DataFrame:
     """(day, fingerprint, keeper, images, first_seen, last_seen) for the rows of ``days``."""
-    day = F.to_date("ingested_at")
-    rows = scenes.where(day.isin(list(days)))
+    rows = scenes.where(on_days(days))
     fps = fingerprints(rows, keep=("ingested_at",)).dropDuplicates(["image_id"])
     return (fps.groupBy(F.to_date("ingested_at").alias("day"), "fingerprint")
             .agg(F.min("image_id").alias("keeper"),
