@@ -10,12 +10,14 @@ import os
 import pytest
 
 from helpers import duckdb_rows, spark_rows
-from pixelmill.plans import labelled, latents, scenes, scores
+from pixelmill.plans import catalog, labelled, latents, scenes, scores
 from pixelmill.streaming import fingerprint_index
 
 CASES = {
     "validate_shapes": (scenes.validate_shapes, scenes.VALIDATE_SHAPES_SQL),
     "scene_quarantine": (scenes.scene_quarantine, scenes.SCENE_QUARANTINE_SQL),
+    "dataset_catalog": (catalog.dataset_catalog, catalog.DATASET_CATALOG_SQL),
+    "quarantine_report": (catalog.quarantine_report, catalog.QUARANTINE_REPORT_SQL),
     "concept_arithmetic_report": (latents.concept_arithmetic_report,
                                   latents.CONCEPT_ARITHMETIC_REPORT_SQL),
     "normalize_pixels": (scenes.normalize_pixels, scenes.NORMALIZE_PIXELS_SQL),
