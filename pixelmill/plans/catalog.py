@@ -46,7 +46,7 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows")))
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+# ---- the same results as DuckDB SQL over the tables (each a view named after its table) -----
 
 def _reason_case() -> str:
     from .scenes import _REASON_CASE

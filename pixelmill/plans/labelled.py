@@ -188,7 +188,7 @@ def contact_sheets(spark: SparkSession, root: str, g: int = 4) -> DataFrame:
                               ["image_id"], g, 32, 32)
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+# ---- the same results as DuckDB SQL over the tables (each a view named after its table) -----
 
 # One well-formed class per row: a one-element list holding 0 to 9, else null.
 _PLAIN_LABEL = ("CASE WHEN label IS NOT NULL AND len(label) = 1 AND label[1] BETWEEN 0 AND 9 "

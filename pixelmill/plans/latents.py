@@ -138,7 +138,7 @@ def exemplar_matrix(spark: SparkSession, root: str) -> DataFrame:
                     F.col("c").alias("c_vec")))
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+# ---- the same results as DuckDB SQL over the tables (each a view named after its table) -----
 
 # Latents usable as generator input: 100 values, none null or NaN.
 _USABLE = ("z IS NOT NULL AND len(z) = 100 AND list_count(z) = 100 "

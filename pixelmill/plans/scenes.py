@@ -154,7 +154,7 @@ def dedup_batch_summary(spark: SparkSession, root: str, batch_size: int = 128) -
                  F.min("image_id").alias("first_id"), F.max("image_id").alias("last_id")))
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+# ---- the same results as DuckDB SQL over the tables (each a view named after its table) -----
 
 # Distinct scene ids with a valid image: sizes at least 1, 1, 3 or 4 channels, full length,
 # no null element, values 0 to 255.

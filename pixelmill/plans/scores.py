@@ -103,7 +103,7 @@ def unbatch(batches: DataFrame) -> DataFrame:
         .withColumn("slot", F.col("slot").cast("int"))
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+# ---- the same results as DuckDB SQL over the tables (each a view named after its table) -----
 
 _FINITE = "logit IS NOT NULL AND NOT isnan(logit) AND NOT isinf(logit)"
 

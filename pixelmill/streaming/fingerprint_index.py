@@ -86,7 +86,7 @@ def merge_fingerprint_index(spark: SparkSession, root: str,
     return read_index(spark, index_dir)
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+# ---- the same results as DuckDB SQL over the tables (each a view named after its table) -----
 
 def _index_sql() -> str:
     from ..plans.scenes import FINGERPRINTS_SQL

@@ -1,4 +1,4 @@
-"""Each job with reference SQL, compared with DuckDB over the same tables.
+"""Each job that has an equivalent SQL statement, compared with DuckDB over the same tables.
 
 Runs at sf0.01 and on the small table copy with nulls, repeated rows and repeated keys.
 """
@@ -64,7 +64,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql(spark, name, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, sql = CASES[name]
     assert spark_rows(job(spark, root)) == duckdb_rows(root, sql)
