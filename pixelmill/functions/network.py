@@ -1,4 +1,4 @@
-"""Forward passes of the 32x32 generator and discriminator over Arrow batches of rows.
+"""Forward passes of the image generator and discriminator over Arrow batches of rows.
 
 Weights come from a table of (name, shape, values) with names ``network/layer/parameter``;
 layer widths are read from the shapes, so the same code serves narrow test networks and
@@ -78,43 +78,55 @@ def conv2d_transpose(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     return buf[:, t:t + ho, lft:lft + wo, :]
 
 
-def batch_norm(x: np.ndarray, w: dict, layer: str) -> np.ndarray:
-    return ((x - w[f"{layer}/mean"]) / np.sqrt(w[f"{layer}/var"] + BN_EPSILON)
-            * w[f"{layer}/gamma"] + w[f"{layer}/beta"])
+def batch_norm(x: np.ndarray, w: dict, layer: str, batch_stats: bool = False) -> np.ndarray:
+    """Inference mode uses the stored mean and variance; with ``batch_stats`` the mean and
+    (biased) variance of the current batch over all but the channel axis, as in training."""
+    if batch_stats:
+        axes = tuple(range(x.ndim - 1))
+        mean, var = x.mean(axis=axes), x.var(axis=axes)
+    else:
+        mean, var = w[f"{layer}/mean"], w[f"{layer}/var"]
+    return (x - mean) / np.sqrt(var + BN_EPSILON) * w[f"{layer}/gamma"] + w[f"{layer}/beta"]
 
 
 def _leaky(x: np.ndarray) -> np.ndarray:
     return np.where(x > 0, x, LEAKY_SLOPE * x)
 
 
-def generator_forward(z: np.ndarray, w: dict) -> np.ndarray:
-    """(n, 100) latents to (n, 32, 32, 3) images in [-1, 1]."""
+def generator_forward(z: np.ndarray, w: dict, batch_stats: bool = False) -> np.ndarray:
+    """(n, 100) latents to (n, s, s, 3) images in [-1, 1]; s doubles per transposed
+    convolution from the 4x4 start (32 with three, 64 with four)."""
     x = z.astype(np.float64) @ w["dense/kernel"]
-    x = np.maximum(batch_norm(x, w, "bn0"), 0)
+    x = np.maximum(batch_norm(x, w, "bn0", batch_stats), 0)
     first = w["deconv1/kernel"]
     channels = first.shape[3]
     side = int(round((x.shape[1] / channels) ** 0.5))
     x = x.reshape(-1, side, side, channels)
     i = 1
     while f"deconv{i + 1}/kernel" in w:
-        x = np.maximum(batch_norm(conv2d_transpose(x, w[f"deconv{i}/kernel"]), w, f"bn{i}"), 0)
+        x = np.maximum(batch_norm(conv2d_transpose(x, w[f"deconv{i}/kernel"]), w, f"bn{i}",
+                                  batch_stats), 0)
         i += 1
     return np.tanh(conv2d_transpose(x, w[f"deconv{i}/kernel"]))
 
 
-def discriminator_features(images: np.ndarray, w: dict) -> np.ndarray:
-    """(n, 32, 32, 3) images in [-1, 1] to the flattened output of the last convolution."""
-    x = _leaky(conv2d(images.astype(np.float64), w["conv1/kernel"]) + w["conv1/bias"])
+def discriminator_features(images: np.ndarray, w: dict, batch_stats: bool = False) -> np.ndarray:
+    """(n, s, s, 3) images in [-1, 1] to the flattened output of the last convolution; the
+    first convolution's bias is optional (the 64x64 network has none)."""
+    x = conv2d(images.astype(np.float64), w["conv1/kernel"])
+    if "conv1/bias" in w:
+        x = x + w["conv1/bias"]
+    x = _leaky(x)
     i = 2
     while f"conv{i}/kernel" in w:
-        x = _leaky(batch_norm(conv2d(x, w[f"conv{i}/kernel"]), w, f"bn{i}"))
+        x = _leaky(batch_norm(conv2d(x, w[f"conv{i}/kernel"]), w, f"bn{i}", batch_stats))
         i += 1
     return x.reshape(x.shape[0], -1)
 
 
-def discriminator_forward(images: np.ndarray, w: dict) -> np.ndarray:
-    """(n, 32, 32, 3) images in [-1, 1] to (n,) logits."""
-    feats = discriminator_features(images, w)
+def discriminator_forward(images: np.ndarray, w: dict, batch_stats: bool = False) -> np.ndarray:
+    """(n, s, s, 3) images in [-1, 1] to (n,) logits."""
+    feats = discriminator_features(images, w, batch_stats)
     return (feats @ w["dense/kernel"] + w["dense/bias"])[:, 0]
 
 
@@ -153,14 +165,17 @@ class Model:
         self.handle = spark.sparkContext.broadcast(self.tensors)
 
     def generate(self, z, z_dim: int = 100) -> Column:
-        """Generated image (32*32*3 float32 values in [-1, 1]) of each usable latent."""
+        """Generated image (side x side x 3 float32 values in [-1, 1], the side set by the
+        network's layers) of each usable latent."""
         handle = self.handle
 
         def run(zs: pa.Array) -> pa.Array:
             mat, ok = _matrix(zs, z_dim)
-            out = np.zeros((len(ok), 32 * 32 * 3))
+            out = np.zeros((len(ok), 1))
             if ok.any():
-                out[ok] = generator_forward(mat[ok], handle.value).reshape(int(ok.sum()), -1)
+                images = generator_forward(mat[ok], handle.value).reshape(int(ok.sum()), -1)
+                out = np.zeros((len(ok), images.shape[1]))
+                out[ok] = images
             return _list_out(out, ok, pa.float32())
         return F.arrow_udf(run, T.ArrayType(T.FloatType()))(_c(z))
 

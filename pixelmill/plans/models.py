@@ -18,7 +18,8 @@ from ..functions import codecs
 from ..functions import pixels as fi
 from ..functions.losses import bce_from_logits as bce
 from ..functions.names import artifact_name
-from ..functions.network import Model, uniform_vector
+from ..functions.network import (Model, discriminator_forward, generator_forward,
+                                 uniform_vector)
 from ..operators import batching as ob
 from ..operators import images as oi
 from ..operators import labels as ol
@@ -53,10 +54,10 @@ def validate_weights(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("ok", F.col("bad_tensors") == 0))
 
 
-def generate_images(spark: SparkSession, root: str) -> DataFrame:
+def generate_images(spark: SparkSession, root: str, network: str = GENERATOR) -> DataFrame:
     """(vec_id, height, width, pixels): the generator's 32x32 RGB image, values in [-1, 1],
     for every usable latent vector."""
-    gen = Model(spark, _weights(spark, root), GENERATOR)
+    gen = Model(spark, _weights(spark, root), network)
     lat = read_table(spark, root, "latents").where(usable("z"))
     return lat.select("vec_id", F.lit(SIDE).alias("height"), F.lit(SIDE).alias("width"),
                       gen.generate("z").alias("pixels"))
@@ -67,32 +68,60 @@ def _object_images(spark, root, split: str | None = None) -> DataFrame:
     return oi.valid_images(rows, channels=(3,), height=SIDE, width=SIDE)
 
 
-def score_images(spark: SparkSession, root: str) -> DataFrame:
+def score_images(spark: SparkSession, root: str, network: str = DISCRIMINATOR) -> DataFrame:
     """(image_id, logit): the discriminator's logit for every valid 32x32 object image."""
-    disc = Model(spark, _weights(spark, root), DISCRIMINATOR)
+    disc = Model(spark, _weights(spark, root), network)
     rows = _object_images(spark, root)
     return rows.select("image_id", disc.score(fi.normalize_values("image.pixels")).alias("logit"))
 
 
-def evaluate_model_pair(spark: SparkSession, root: str, b: int = 128, seed: int = 0) -> DataFrame:
+SCORED_SCHEMA = "batch_id long, slot int, is_real boolean, logit double"
+
+
+def _batch_scorer(gen_handle, disc_handle, generated: bool):
+    """Score one whole batch with batch-norm statistics of that batch, as training does."""
+    def score_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+        column = pdf["z"] if generated else pdf["pixels"]
+        x = np.stack([np.asarray(v, dtype=np.float64) for v in column])
+        if generated:
+            images = generator_forward(x, gen_handle.value, batch_stats=True)
+        else:
+            images = x.reshape(len(pdf), SIDE, SIDE, 3)
+        logits = discriminator_forward(images, disc_handle.value, batch_stats=True)
+        return pd.DataFrame({"batch_id": pdf["batch_id"], "slot": pdf["slot"],
+                             "is_real": not generated, "logit": logits})
+    return score_batch
+
+
+def evaluate_model_pair(spark: SparkSession, root: str, b: int = 128, seed: int = 0,
+                        batch_stats: bool = False) -> DataFrame:
     """Per batch of real object training images: generate as many images from latents drawn
     for that batch, score both sides, and report (batch_id, real, generated, d_loss, g_loss).
 
     The latent of generated slot s of batch k is uniform in [-1, 1) from a hash of
-    (seed, k, s), so the evaluation repeats exactly and needs no driver-side sampling.
+    (seed, k, s), so the evaluation repeats exactly and needs no driver-side sampling. By
+    default batch norm runs in inference mode, so each image is scored on its own; with
+    ``batch_stats`` each side of each batch (at most ``b`` rows) is run together and
+    normalized by its own statistics, as during training.
     """
     weights = _weights(spark, root)
     gen, disc = Model(spark, weights, GENERATOR), Model(spark, weights, DISCRIMINATOR)
     rows = _object_images(spark, root, "train")
     placed = ob.assign_batches(rows.select("image_id"), b, shuffle=True, seed=seed)
-    real = rows.join(placed, "image_id").select(
-        "batch_id", "slot", F.lit(True).alias("is_real"),
-        disc.score(fi.normalize_values("image.pixels")).alias("logit"))
     key = F.concat_ws(":", F.col("batch_id").cast("string"), F.col("slot").cast("string"))
-    fake = placed.select("batch_id", "slot", F.lit(False).alias("is_real"),
-                         uniform_vector(seed, "evaluate", key).alias("z"))
-    fake = fake.select("batch_id", "slot", "is_real",
-                       disc.score(gen.generate("z")).alias("logit"))
+    real_px = rows.join(placed, "image_id").select(
+        "batch_id", "slot", fi.normalize_values("image.pixels").alias("pixels"))
+    fake_z = placed.select("batch_id", "slot", uniform_vector(seed, "evaluate", key).alias("z"))
+    if batch_stats:
+        real = real_px.groupBy("batch_id").applyInPandas(
+            _batch_scorer(gen.handle, disc.handle, False), SCORED_SCHEMA)
+        fake = fake_z.groupBy("batch_id").applyInPandas(
+            _batch_scorer(gen.handle, disc.handle, True), SCORED_SCHEMA)
+    else:
+        real = real_px.select("batch_id", "slot", F.lit(True).alias("is_real"),
+                              disc.score("pixels").alias("logit"))
+        fake = fake_z.select("batch_id", "slot", F.lit(False).alias("is_real"),
+                             disc.score(gen.generate("z")).alias("logit"))
     x = F.col("logit")
     real_side, fake_side = F.col("is_real"), ~F.col("is_real")
     return (real.unionByName(fake).groupBy("batch_id")

@@ -84,3 +84,29 @@ def test_discriminator_shape():
     w.update({"bn2/gamma": np.ones(8), "bn2/beta": np.zeros(8), "bn2/mean": np.zeros(8),
               "bn2/var": np.ones(8)})
     assert nw.discriminator_forward(rng.uniform(-1, 1, (2, 32, 32, 3)), w).shape == (2,)
+
+
+def _bn(w, name, width):
+    w.update({f"{name}/gamma": np.ones(width), f"{name}/beta": np.zeros(width),
+              f"{name}/mean": np.zeros(width), f"{name}/var": np.ones(width)})
+
+
+def test_full_size_networks():
+    rng = np.random.default_rng(6)
+    g = {"dense/kernel": rng.normal(size=(100, 4 * 4 * 16)) * 0.1}
+    _bn(g, "bn0", 256)
+    widths = [16, 8, 4, 2, 3]
+    for i in range(1, 5):
+        g[f"deconv{i}/kernel"] = rng.normal(size=(5, 5, widths[i], widths[i - 1]))
+        if i < 4:
+            _bn(g, f"bn{i}", widths[i])
+    images = nw.generator_forward(rng.uniform(-1, 1, (2, 100)), g)
+    assert images.shape == (2, 64, 64, 3)
+    d = {"conv1/kernel": rng.normal(size=(5, 5, 3, 2))}
+    chans = [2, 4, 8, 16]
+    for i in range(2, 5):
+        d[f"conv{i}/kernel"] = rng.normal(size=(5, 5, chans[i - 2], chans[i - 1]))
+        _bn(d, f"bn{i}", chans[i - 1])
+    d["dense/kernel"] = rng.normal(size=(4 * 4 * 16, 1))
+    d["dense/bias"] = np.zeros(1)
+    assert nw.discriminator_forward(images, d).shape == (2,)
