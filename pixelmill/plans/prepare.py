@@ -47,17 +47,18 @@ def _batched(ids: DataFrame, id_col: str, b: int, seed: int) -> DataFrame:
 # ---- scenes ---------------------------------------------------------------------------------
 
 def _scene_rows(spark, root, category: str, split: str) -> DataFrame:
+    """Rows of one category and split. Repeated rows (copies) are kept here and removed only
+    after the join to batch positions, where rows are already grouped by id."""
     rows = read_table(spark, root, "scene_images")
-    rows = rows.where((ol.named("category") == category.strip().lower())
-                      & (ol.named("split") == split.strip().lower()))
-    return oi.once_per_id(rows.select("image_id", "image"))
+    return rows.where((ol.named("category") == category.strip().lower())
+                      & (ol.named("split") == split.strip().lower())).select("image_id", "image")
 
 
 def scene_quarantine(spark: SparkSession, root: str, category: str = "bedroom",
                      split: str = "train") -> DataFrame:
     """(image_id, reason) of the chosen scene rows whose image is set aside."""
     rows = _scene_rows(spark, root, category, split)
-    return oi.quarantine(rows).select("image_id", "reason")
+    return oi.quarantine(rows).select("image_id", "reason").distinct()
 
 
 def prepare_scenes(spark: SparkSession, root: str, category: str = "bedroom",
@@ -67,7 +68,10 @@ def prepare_scenes(spark: SparkSession, root: str, category: str = "bedroom",
 
     Valid images are made RGB and resized bilinearly. With dedup, resized values are clipped
     and rounded half to even, fingerprinted, and only the lowest id per fingerprint is kept;
-    the fingerprint pass outputs one string per image, so dedup shuffles no pixels.
+    the fingerprint pass outputs one string per image, so dedup shuffles no pixels. Survivors
+    are resized again after the join, which costs less than shuffling their float pixels.
+    Repeated rows of an id meet in the join's partition, next to each other, and are dropped
+    there without another shuffle.
     """
     valid = oi.valid_images(_scene_rows(spark, root, category, split))
     resized = rgb_resized("image", size, size)
@@ -81,8 +85,8 @@ def prepare_scenes(spark: SparkSession, root: str, category: str = "bedroom",
         ids = valid.select("image_id")
         values = resized.cast("array<double>")
     placed = _batched(ids, "image_id", b, seed)
-    return valid.join(placed, "image_id").select(
-        "image_id", "batch_id", "slot", fi.normalize_values(values).alias("pixels"))
+    joined = valid.join(placed, "image_id").dropDuplicates(["image_id"])
+    return joined.select("image_id", "batch_id", "slot", fi.normalize_values(values).alias("pixels"))
 
 
 # ---- photo folders ----------------------------------------------------------------------------
