@@ -9,9 +9,11 @@ one place; only the final 100-value result is put back together as an array.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.network import uniform_vector
+
 # Largest noise table attached to every result; it is fixed in size, not grown with the data.
 MAX_NOISE_VARIANTS = 1000
 
@@ -106,3 +108,14 @@ def jitter(results: DataFrame, noise: DataFrame, vec: str = "result") -> DataFra
     return tagged.join(deltas, "variant").select(
         "recipe", F.col("variant").cast("int").alias("variant"),
         F.zip_with(vec, "delta", lambda a, d: a.cast("double") + d).alias("z"))
+
+
+def sample_latents(spark: SparkSession, n: int, seed: int = 123, dim: int = 100,
+                   purpose: str = "latents") -> DataFrame:
+    """(vec_id, z): n latent vectors uniform in [-1, 1), vec_id 0 to n - 1.
+
+    Each value comes from a hash of (purpose, seed, vec_id, position), so the sample is the
+    same on any cluster and in any partitioning, and rows are generated where they are used.
+    """
+    ids = spark.range(int(n)).withColumnRenamed("id", "vec_id")
+    return ids.select("vec_id", uniform_vector(seed, purpose, F.col("vec_id"), dim).alias("z"))

@@ -24,7 +24,7 @@ from ..operators import batching as ob
 from ..operators import images as oi
 from ..operators import labels as ol
 from ..operators.sheets import tile
-from ..operators.vectors import usable
+from ..operators.vectors import sample_latents, usable
 from ..session import scratch_path
 from ..sources.png_folder import write_png_folder
 from ..sources.tables import read_table
@@ -158,9 +158,8 @@ def generation_gallery(spark: SparkSession, root: str, n: int = 500, seed: int =
     """Sample n latents (seed 123 by default), generate an image for each and write them as
     ``face_0000.png`` ... into ``out_dir``; returns the written (name, content) rows."""
     gen = Model(spark, _weights(spark, root), GENERATOR)
-    ids = spark.range(n).withColumnRenamed("id", "vec_id")
-    z = uniform_vector(seed, "gallery", F.col("vec_id"))
-    images = ids.select("vec_id", fi.generated_to_values(gen.generate(z)).alias("pixels"))
+    latents = sample_latents(spark, n, seed, purpose="gallery")
+    images = latents.select("vec_id", fi.generated_to_values(gen.generate("z")).alias("pixels"))
     pngs = images.select(artifact_name("vec_id").alias("name"),
                          codecs.png_bytes(F.lit(SIDE), F.lit(SIDE), "pixels").alias("content"))
     pngs = pngs.checkpoint()

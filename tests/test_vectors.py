@@ -45,3 +45,12 @@ def test_jitter_adds_each_delta(spark):
                                   "variant int, delta array<double>")
     got = {r.variant: r.z for r in ov.jitter(results, noise).collect()}
     assert got == {1: [1.25, 2.75], 2: [1.0, 3.1]}
+
+
+def test_sampled_latents_are_reproducible_and_in_range(spark):
+    a = {r.vec_id: r.z for r in ov.sample_latents(spark, 50, seed=123).collect()}
+    b = {r.vec_id: r.z for r in ov.sample_latents(spark, 50, seed=123).repartition(7).collect()}
+    c = ov.sample_latents(spark, 50, seed=124).orderBy("vec_id").first().z
+    assert a == b and sorted(a) == list(range(50))
+    assert all(len(z) == 100 and all(-1 <= v < 1 for v in z) for z in a.values())
+    assert c != a[0]
