@@ -91,15 +91,11 @@ def prepare_scenes(spark: SparkSession, root: str, category: str = "bedroom",
 
 # ---- photo folders ----------------------------------------------------------------------------
 
-def prepare_faces(spark: SparkSession, root: str, folder: str | None = None, b: int = BATCH,
-                  seed: int = 0, size: int = 64) -> DataFrame:
-    """(path, batch_id, slot, pixels): a flat photo folder as normalized 64x64 batches.
-
-    Decodable files are resized bilinearly, truncated to whole numbers without clipping, and
-    normalized. A missing or empty folder is an error.
-    """
-    files = pf.photo_files(spark, root)
-    picked = sf.image_files(files, folder if folder is not None else sf.busiest_folder(files))
+def faces_batches(files: DataFrame, folder: str, b: int = BATCH, seed: int = 0,
+                  size: int = 64) -> DataFrame:
+    """(path, batch_id, slot, pixels) from any file listing (path, content), for example a
+    folder read with :func:`pixelmill.sources.files.read_image_folder`."""
+    picked = sf.image_files(files, folder)
     images = pf.decoded(picked).where(F.col("reason").isNull())
     placed = _batched(images.select("path"), "path", b, seed)
     img = image_struct(F.col("height"), F.col("width"), 3, F.col("pixels"))
@@ -109,12 +105,37 @@ def prepare_faces(spark: SparkSession, root: str, folder: str | None = None, b:
         fi.normalize_values(truncated.cast("array<double>")).alias("pixels"))
 
 
+def prepare_faces(spark: SparkSession, root: str, folder: str | None = None, b: int = BATCH,
+                  seed: int = 0, size: int = 64) -> DataFrame:
+    """(path, batch_id, slot, pixels): a flat photo folder as normalized 64x64 batches.
+
+    Decodable files are resized bilinearly, truncated to whole numbers without clipping, and
+    normalized. A missing or empty folder is an error. Without ``folder``, the folder of the
+    file table holding the most image files is used.
+    """
+    files = pf.photo_files(spark, root)
+    return faces_batches(files, folder if folder is not None else sf.busiest_folder(files),
+                         b, seed, size)
+
+
 def prepare_faces_rejects(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     files = pf.photo_files(spark, root)
     picked = sf.image_files(files, folder if folder is not None else sf.busiest_folder(files))
     return pf.decoded(picked).where(F.col("reason").isNotNull()).select("path", "reason")
 
 
+def cropped_batches(files: DataFrame, tree_root: str, b: int = BATCH,
+                    pre_resize: tuple[int, int] | None = (64, 64), target: int = 32,
+                    seed: int = 0) -> DataFrame:
+    """(path, batch_id, slot, pixels) of centre crops from any file listing (path, content)."""
+    picked = sf.image_files(files, tree_root, recursive=True)
+    images = pf.decoded(picked).where(F.col("reason").isNull())
+    placed = _batched(images.select("path"), "path", b, seed)
+    crop = resized_center_crop("height", "width", "pixels", target, pre_resize)
+    return images.join(placed, "path").select(
+        "path", "batch_id", "slot", fi.normalize_values(crop.cast("array<double>")).alias("pixels"))
+
+
 def prepare_cropped(spark: SparkSession, root: str, tree_root: str | None = None,
                     b: int = BATCH, pre_resize: tuple[int, int] | None = (64, 64),
                     target: int = 32, seed: int = 0) -> DataFrame:
@@ -124,13 +145,8 @@ def prepare_cropped(spark: SparkSession, root: str, tree_root: str | None = None
     the centred square is cut; the floats are never rounded before normalizing.
     """
     files = pf.photo_files(spark, root)
-    picked = sf.image_files(files, tree_root if tree_root is not None
-                            else sf.busiest_folder(files), recursive=True)
-    images = pf.decoded(picked).where(F.col("reason").isNull())
-    placed = _batched(images.select("path"), "path", b, seed)
-    crop = resized_center_crop("height", "width", "pixels", target, pre_resize)
-    return images.join(placed, "path").select(
-        "path", "batch_id", "slot", fi.normalize_values(crop.cast("array<double>")).alias("pixels"))
+    return cropped_batches(files, tree_root if tree_root is not None
+                           else sf.busiest_folder(files), b, pre_resize, target, seed)
 
 
 def prepare_cropped_rejects(spark: SparkSession, root: str,
@@ -242,7 +258,9 @@ def write_training_shards(spark: SparkSession, root: str, epochs: int = 10, b: i
     partitioned by epoch, and return the shards as read back.
 
     Each epoch's permutation is computed on ids; the pixels join once per (epoch, image).
-    Writing overwrites the epochs it produces, so a rerun replaces shards instead of adding.
+    Shards are range-partitioned by (epoch, batch_id) and sorted by slot, so each file holds
+    consecutive whole batches a trainer can stream in order. Writing overwrites the epochs it
+    produces, so a rerun replaces shards instead of adding.
     """
     target = out_dir or scratch_path(spark, "shards")
     rows = _rgb32(ol.dataset_rows(pl.labelled(spark, root), "objects", "train"))
@@ -250,8 +268,10 @@ def write_training_shards(spark: SparkSession, root: str, epochs: int = 10, b: i
     shards = schedule.join(rows.select("image_id", "image"), "image_id").select(
         "epoch", "batch_id", "slot", "image_id",
         fi.normalize_values("image.pixels").alias("pixels"))
-    (shards.repartition("epoch", "batch_id").sortWithinPartitions("epoch", "batch_id", "slot")
-     .write.mode("overwrite").partitionBy("epoch").parquet(target))
+    (shards.repartitionByRange("epoch", "batch_id")
+     .sortWithinPartitions("epoch", "batch_id", "slot")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("epoch").parquet(target))
     back = spark.read.schema(SHARD_SCHEMA).parquet(target)
     return back.select(F.col("epoch").cast("int"), "batch_id", "slot", "image_id", "pixels")
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pixelmill.operators import batching as ob
@@ -57,3 +59,14 @@ def test_positions_with_a_crowded_group(spark):
     for rows in by_group.values():
         rows.sort()
         assert [p for _, p in rows] == list(range(len(rows)))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(0, 10 ** 12), min_size=0, max_size=300, unique=True),
+       st.integers(1, 9), st.integers(1, 50))
+def test_positions_equal_row_number_whatever_the_partitioning(spark, ids, parts, b):
+    df = spark.createDataFrame([(i,) for i in ids], "image_id long").repartition(parts)
+    got = {r.image_id: r.pos for r in with_positions(df, ["image_id"]).collect()}
+    assert got == {i: p for p, i in enumerate(sorted(ids))}
+    batches = ob.assign_batches(df, b).collect()
+    assert len(batches) == len(ids) - len(ids) % b
