@@ -57,6 +57,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 _SHIPPED: set[str] = set()
 
+# Rows per Arrow batch handed to Python. Spark's default of 10,000 rows is about 480 MB of
+# float pixels for 64x64 RGB images; a few hundred rows keeps each batch to tens of megabytes.
+ARROW_BATCH_ROWS = 256
+SPARK_DEFAULT_ARROW_BATCH = "10000"
+
+
+def apply_job_defaults(spark: SparkSession) -> None:
+    """Lower the Arrow batch size for image rows when the session still has Spark's default;
+    an explicit setting is left alone."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key, SPARK_DEFAULT_ARROW_BATCH) == SPARK_DEFAULT_ARROW_BATCH:
+        spark.conf.set(key, str(ARROW_BATCH_ROWS))
+
 
 def _local_path(uri: str) -> str | None:
     """The plain path of a ``file:`` or scheme-less URI, else None (a remote file system)."""
@@ -78,6 +91,7 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
+    apply_job_defaults(spark)
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
