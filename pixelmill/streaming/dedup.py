@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.pixels import fingerprint, is_valid_image
+from ..functions.pixels import valid_fingerprint
 from ..session import scratch_path, ship_package
 from .common import stream_parquet, use_rocksdb_state
 
@@ -21,9 +21,8 @@ from .common import stream_parquet, use_rocksdb_state
 def new_fingerprints(images: DataFrame, id_col: str = "image_id",
                      image: str = "image") -> DataFrame:
     """(fingerprint, id) of arriving valid images whose fingerprint was not seen before."""
-    fps = images.where(is_valid_image(image)).select(
-        fingerprint(image).alias("fingerprint"), F.col(id_col))
-    return fps.dropDuplicates(["fingerprint"])
+    fps = images.select(valid_fingerprint(image).alias("fingerprint"), F.col(id_col))
+    return fps.where(F.col("fingerprint").isNotNull()).dropDuplicates(["fingerprint"])
 
 
 def start_dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
