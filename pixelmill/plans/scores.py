@@ -39,29 +39,35 @@ def bce_from_logits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_losses(s: DataFrame) -> DataFrame:
-    """(run_id, epoch, batch_id, d_loss, g_loss) over the finite logits of each batch."""
+    """(run_id, epoch, batch_id, finite, d_loss, g_loss) for every batch, losses over its
+    finite logits only (``finite`` counts them; a side without one gives a null loss)."""
     x = F.col("logit")
-    real, fake = F.col("is_real"), ~F.col("is_real")
-    return (s.where(is_finite("logit"))
-            .groupBy("run_id", "epoch", "batch_id")
-            .agg((F.avg(F.when(real, bce(x, F.lit(1.0))))
+    ok = is_finite("logit")
+    real, fake = ok & F.col("is_real"), ok & ~F.col("is_real")
+    return (s.groupBy("run_id", "epoch", "batch_id")
+            .agg(F.count(F.when(ok, 1)).alias("finite"),
+                 (F.avg(F.when(real, bce(x, F.lit(1.0))))
                   + F.avg(F.when(fake, bce(x, F.lit(0.0))))).alias("d_loss"),
                  F.avg(F.when(fake, bce(x, F.lit(1.0)))).alias("g_loss")))
 
 
 def discriminator_loss(spark: SparkSession, root: str) -> DataFrame:
     """(run_id, epoch, batch_id, d_loss): mean BCE of real rows against 1 plus generated
-    rows against 0, each side averaged over its own count."""
-    return batch_losses(distinct_scores(spark, root)).drop("g_loss")
+    rows against 0, each side averaged over its own count; batches with a finite logit."""
+    losses = batch_losses(distinct_scores(spark, root)).where(F.col("finite") > 0)
+    return losses.select("run_id", "epoch", "batch_id", "d_loss")
 
 
 def generator_loss(spark: SparkSession, root: str) -> DataFrame:
-    """(run_id, epoch, batch_id, g_loss): mean BCE of generated rows against 1."""
-    return batch_losses(distinct_scores(spark, root)).drop("d_loss")
+    """(run_id, epoch, batch_id, g_loss): mean BCE of generated rows against 1; batches with a
+    finite logit."""
+    losses = batch_losses(distinct_scores(spark, root)).where(F.col("finite") > 0)
+    return losses.select("run_id", "epoch", "batch_id", "g_loss")
 
 
 def epoch_loss_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per run and epoch: batch count and the unweighted means of the batch losses."""
+    """Per run and epoch: its batch count and the unweighted means of the non-null batch
+    losses, each batch weighing the same whatever its size."""
     per_batch = batch_losses(distinct_scores(spark, root))
     out = per_batch.groupBy("run_id", "epoch").agg(
         F.count(F.lit(1)).alias("batches"), F.avg("d_loss").alias("d_mean"),
@@ -132,9 +138,11 @@ DISCRIMINATOR_LOSS_SQL = f"SELECT run_id, epoch, batch_id, d_loss FROM ({_BATCH_
 GENERATOR_LOSS_SQL = f"SELECT run_id, epoch, batch_id, g_loss FROM ({_BATCH_LOSSES})"
 
 EPOCH_LOSS_SUMMARY_SQL = f"""
+WITH b AS (SELECT DISTINCT run_id, epoch, batch_id FROM disc_scores),
+l AS ({_BATCH_LOSSES})
 SELECT run_id, epoch, count(*) AS batches, avg(d_loss) AS d_mean, avg(g_loss) AS g_mean,
        printf('d_loss: %.4f, g_loss: %.4f', avg(d_loss), avg(g_loss)) AS report
-FROM ({_BATCH_LOSSES}) GROUP BY run_id, epoch
+FROM b LEFT JOIN l USING (run_id, epoch, batch_id) GROUP BY run_id, epoch
 """
 
 SCORE_QUALITY_REPORT_SQL = """

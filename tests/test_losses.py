@@ -37,3 +37,12 @@ def test_one_sided_batch_gives_null_loss(spark, scratch):
     root = _root(spark, scratch, [(1, 1, 5, 0, True, 1.0)])
     row = scores.discriminator_loss(spark, root).first()
     assert row.d_loss is None
+
+
+def test_epoch_counts_a_batch_without_finite_logits(spark, scratch):
+    rows = [(1, 1, 0, 0, True, 2.0), (1, 1, 0, 0, False, -2.0),
+            (1, 1, 1, 0, True, float("nan")), (1, 1, 1, 0, False, None)]
+    root = _root(spark, scratch, rows)
+    assert {r.batch_id for r in scores.discriminator_loss(spark, root).collect()} == {0}
+    summary = scores.epoch_loss_summary(spark, root).first()
+    assert summary.batches == 2 and round(summary.d_mean, 6) == 0.253856
