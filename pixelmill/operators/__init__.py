@@ -1,2 +1,2 @@
-"""DataFrame-to-DataFrame operators: dedup, positions and batches, sampling, latent vectors,
-losses, profiles, model inference and contact sheets."""
+"""DataFrame-to-DataFrame operators: image checks, dedup, global positions and batches,
+shuffles and schedules, label checks, latent-vector lookups and arithmetic, contact sheets."""

@@ -1 +1,2 @@
-"""Readers of the input tables and files, image decoding, and writers of images and shards."""
+"""Input tables by name, image-file selection from a file listing or a folder, and the
+``pngfolder`` data source that writes one file per row."""
