@@ -57,7 +57,7 @@ def conv2d(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     (t, b), (lft, r) = _same_pad(h), _same_pad(w)
     xp = np.pad(x, ((0, 0), (t, b), (lft, r), (0, 0)))
     ho, wo = -(-h // STRIDE), -(-w // STRIDE)
-    out = np.zeros((n, ho, wo, kernel.shape[3]), dtype=np.float64)
+    out = np.zeros((n, ho, wo, kernel.shape[3]), dtype=np.result_type(x, kernel))
     for kh in range(KERNEL):
         for kw in range(KERNEL):
             patch = xp[:, kh:kh + STRIDE * ho:STRIDE, kw:kw + STRIDE * wo:STRIDE, :]
@@ -71,7 +71,7 @@ def conv2d_transpose(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     n, h, w, _ = x.shape
     ho, wo = h * STRIDE, w * STRIDE
     (t, _), (lft, _) = _same_pad(ho), _same_pad(wo)
-    buf = np.zeros((n, ho + KERNEL, wo + KERNEL, kernel.shape[2]), dtype=np.float64)
+    buf = np.zeros((n, ho + KERNEL, wo + KERNEL, kernel.shape[2]), dtype=np.result_type(x, kernel))
     for kh in range(KERNEL):
         for kw in range(KERNEL):
             buf[:, kh:kh + STRIDE * h:STRIDE, kw:kw + STRIDE * w:STRIDE, :] += x @ kernel[kh, kw].T
@@ -96,7 +96,7 @@ def _leaky(x: np.ndarray) -> np.ndarray:
 def generator_forward(z: np.ndarray, w: dict, batch_stats: bool = False) -> np.ndarray:
     """(n, 100) latents to (n, s, s, 3) images in [-1, 1]; s doubles per transposed
     convolution from the 4x4 start (32 with three, 64 with four)."""
-    x = z.astype(np.float64) @ w["dense/kernel"]
+    x = z @ w["dense/kernel"]
     x = np.maximum(batch_norm(x, w, "bn0", batch_stats), 0)
     first = w["deconv1/kernel"]
     channels = first.shape[3]
@@ -113,7 +113,7 @@ def generator_forward(z: np.ndarray, w: dict, batch_stats: bool = False) -> np.n
 def discriminator_features(images: np.ndarray, w: dict, batch_stats: bool = False) -> np.ndarray:
     """(n, s, s, 3) images in [-1, 1] to the flattened output of the last convolution; the
     first convolution's bias is optional (the 64x64 network has none)."""
-    x = conv2d(images.astype(np.float64), w["conv1/kernel"])
+    x = conv2d(images, w["conv1/kernel"])
     if "conv1/bias" in w:
         x = x + w["conv1/bias"]
     x = _leaky(x)
@@ -131,29 +131,33 @@ def discriminator_forward(images: np.ndarray, w: dict, batch_stats: bool = False
 
 
 def _matrix(arr: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of a list array with exactly ``width`` non-null values as an (m, width) matrix,
-    and the mask of those rows."""
+    """Rows of a list array with exactly ``width`` non-null, non-NaN values as an (m, width)
+    float32 matrix, and the mask of those rows (other rows are zeros)."""
     if isinstance(arr, pa.ChunkedArray):
         arr = arr.combine_chunks()
     n = len(arr)
-    ok = np.zeros(n, dtype=bool)
-    mat = np.zeros((n, width), dtype=np.float64)
-    offsets = arr.offsets.to_numpy()
-    values = arr.values
-    vals = values.fill_null(np.nan).to_numpy(zero_copy_only=False).astype(np.float64)
-    valid = arr.is_valid().to_numpy(zero_copy_only=False)
-    for i in range(n):
-        a, b = offsets[i] - offsets[0], offsets[i + 1] - offsets[0]
-        if valid[i] and b - a == width:
-            row = vals[a:b]
-            if not np.isnan(row).any():
-                mat[i], ok[i] = row, True
+    offsets = arr.offsets.to_numpy().astype(np.int64)
+    vals = arr.values.cast(pa.float32()).fill_null(float("nan")).to_numpy(zero_copy_only=False)
+    ok = arr.is_valid().to_numpy(zero_copy_only=False) & (np.diff(offsets) == width)
+    mat = np.zeros((n, width), dtype=np.float32)
+    if ok.any():
+        idx = offsets[:-1][ok, None] + np.arange(width)
+        mat[ok] = vals[idx]
+        bad = np.isnan(mat).any(axis=1)
+        mat[bad] = 0
+        ok &= ~bad
     return mat, ok
 
 
 def _list_out(mat: np.ndarray, ok: np.ndarray, value_type) -> pa.Array:
-    return pa.array([mat[i].astype(np.float32 if value_type == pa.float32() else np.float64)
-                     if ok[i] else None for i in range(len(ok))], type=pa.list_(value_type))
+    """A list array with row i = mat[i] where ok[i], else null, built from one flat buffer."""
+    width = mat.shape[1] if ok.any() else 0
+    dtype = np.float32 if value_type == pa.float32() else np.float64
+    flat = mat[ok].astype(dtype).ravel()
+    counts = np.where(ok, width, 0)
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    mask = pa.array(~ok) if not ok.all() else None
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, type=value_type), mask=mask)
 
 
 class Model:

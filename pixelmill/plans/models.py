@@ -25,7 +25,7 @@ from ..operators import images as oi
 from ..operators import labels as ol
 from ..operators.sheets import tile
 from ..operators.vectors import sample_latents, usable
-from ..session import scratch_path
+from ..session import scratch_path, spread_for_compute
 from ..sources.png_folder import write_png_folder
 from ..sources.tables import read_table
 from . import latents as plat
@@ -58,7 +58,7 @@ def generate_images(spark: SparkSession, root: str, network: str = GENERATOR) ->
     """(vec_id, height, width, pixels): the generator's 32x32 RGB image, values in [-1, 1],
     for every usable latent vector."""
     gen = Model(spark, _weights(spark, root), network)
-    lat = read_table(spark, root, "latents").where(usable("z"))
+    lat = spread_for_compute(read_table(spark, root, "latents").where(usable("z")))
     return lat.select("vec_id", F.lit(SIDE).alias("height"), F.lit(SIDE).alias("width"),
                       gen.generate("z").alias("pixels"))
 
@@ -71,7 +71,7 @@ def _object_images(spark, root, split: str | None = None) -> DataFrame:
 def score_images(spark: SparkSession, root: str, network: str = DISCRIMINATOR) -> DataFrame:
     """(image_id, logit): the discriminator's logit for every valid 32x32 object image."""
     disc = Model(spark, _weights(spark, root), network)
-    rows = _object_images(spark, root)
+    rows = spread_for_compute(_object_images(spark, root))
     return rows.select("image_id", disc.score(fi.normalize_values("image.pixels")).alias("logit"))
 
 
@@ -111,7 +111,8 @@ def evaluate_model_pair(spark: SparkSession, root: str, b: int = 128, seed: int
     key = F.concat_ws(":", F.col("batch_id").cast("string"), F.col("slot").cast("string"))
     real_px = rows.join(placed, "image_id").select(
         "batch_id", "slot", fi.normalize_values("image.pixels").alias("pixels"))
-    fake_z = placed.select("batch_id", "slot", uniform_vector(seed, "evaluate", key).alias("z"))
+    fake_z = spread_for_compute(
+        placed.select("batch_id", "slot", uniform_vector(seed, "evaluate", key).alias("z")))
     if batch_stats:
         real = real_px.groupBy("batch_id").applyInPandas(
             _batch_scorer(gen.handle, disc.handle, False), SCORED_SCHEMA)
@@ -146,7 +147,7 @@ def latent_analogy(spark: SparkSession, root: str) -> DataFrame:
     """(recipe, images, height, width, pixels): each recipe's analogy vector and its eight
     jittered variants generated as images and tiled 3x3, variant 0 top left, as 8-bit RGB."""
     gen = Model(spark, _weights(spark, root), GENERATOR)
-    variants = plat.union_variants(spark, root)
+    variants = spread_for_compute(plat.union_variants(spark, root))
     images = variants.select("recipe", "variant", fi.generated_to_values(
         gen.generate(F.transform("z", lambda v: v.cast("float")))).alias("pixels"))
     return images.groupBy("recipe").applyInPandas(
