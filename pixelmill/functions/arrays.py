@@ -40,8 +40,20 @@ def image_parts(images: pa.Array):
 
 
 def build_list(rows: list, value_type: pa.DataType) -> pa.Array:
-    """A list array from per-row NumPy arrays, None for null rows."""
-    return pa.array(rows, type=pa.list_(value_type))
+    """A list array from per-row NumPy arrays, None for null rows, built from one flat buffer
+    and an offsets array rather than row by row."""
+    dtype = np.dtype(value_type.to_pandas_dtype())
+    present = [r for r in rows if r is not None]
+    lengths = np.fromiter((0 if r is None else len(r) for r in rows), dtype=np.int64,
+                          count=len(rows))
+    offsets = np.zeros(len(rows) + 1, dtype=np.int32)
+    np.cumsum(lengths, out=offsets[1:])
+    flat = (np.concatenate([np.asarray(r).ravel() for r in present]).astype(dtype, copy=False)
+            if present else np.zeros(0, dtype=dtype))
+    missing = np.fromiter((r is None for r in rows), dtype=bool, count=len(rows))
+    mask = pa.array(missing) if missing.any() else None
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, type=value_type),
+                                    mask=mask)
 
 
 def rebuild_list(offsets: np.ndarray, values: np.ndarray, row_valid: np.ndarray,

@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .arrays import build_list
+
 
 def bilinear_taps(n_in: int, n_out: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lower tap, upper tap and upper weight of each output position along one axis."""
@@ -27,14 +29,17 @@ def bilinear_taps(n_in: int, n_out: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def resize_array(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
-    """Resize an (h, w, c) array to (out_h, out_w, c) by the bilinear rule above."""
+    """Resize an (h, w, c) array to (out_h, out_w, c) by the bilinear rule above.
+
+    The two axes are separable: rows are blended first (out_h x w), then columns, which
+    touches half as many values as blending the four corner taps of every output value.
+    """
     h, w, _ = img.shape
     y0, y1, wy = bilinear_taps(h, out_h)
     x0, x1, wx = bilinear_taps(w, out_w)
-    wy, wx = wy[:, None, None], wx[None, :, None]
-    top, bottom = img[y0], img[y1]
-    return ((top[:, x0] * (1 - wx) + top[:, x1] * wx) * (1 - wy)
-            + (bottom[:, x0] * (1 - wx) + bottom[:, x1] * wx) * wy)
+    img = img.astype(np.float64, copy=False)
+    rows = img[y0] * (1 - wy)[:, None, None] + img[y1] * wy[:, None, None]
+    return rows[:, x0] * (1 - wx)[None, :, None] + rows[:, x1] * wx[None, :, None]
 
 
 def short_side_sizes(h: Column, w: Column, target: int) -> tuple[Column, Column]:
@@ -76,8 +81,8 @@ def _resize_batch(images: pa.Array, out_h: pa.Array, out_w: pa.Array) -> pa.Arra
         if h < 1 or w < 1 or c < 1 or vals.size != h * w * c or oh < 1 or ow < 1:
             out.append(None)
             continue
-        out.append(resize_array(vals.reshape(h, w, c), oh, ow).astype(np.float32).ravel())
-    return pa.array(out, type=pa.list_(pa.float32()))
+        out.append(resize_array(vals.reshape(h, w, c), oh, ow).ravel())
+    return build_list(out, pa.float32())
 
 
 resize_values_udf = F.arrow_udf(_resize_batch, T.ArrayType(T.FloatType()))
@@ -125,8 +130,8 @@ def _rgb_resize_batch(images: pa.Array, out_h: pa.Array, out_w: pa.Array) -> pa.
         if h < 1 or w < 1 or c not in (1, 3, 4) or vals.size != h * w * c or oh < 1 or ow < 1:
             out.append(None)
             continue
-        out.append(resize_array(_rgb_of(h, w, c, vals), oh, ow).astype(np.float32).ravel())
-    return pa.array(out, type=pa.list_(pa.float32()))
+        out.append(resize_array(_rgb_of(h, w, c, vals), oh, ow).ravel())
+    return build_list(out, pa.float32())
 
 
 def crop_array(img: np.ndarray, side: int) -> np.ndarray | None:
@@ -164,7 +169,7 @@ def _crop_batch_fn(target: int, pre_h: int | None, pre_w: int | None):
                 continue
             img = resize_crop_array(vals.reshape(h, w, 3), target, pre_h, pre_w)
             out.append(None if img is None else img.ravel())
-        return pa.array(out, type=pa.list_(pa.float32()))
+        return build_list(out, pa.float32())
     return crop_batch
 
 
