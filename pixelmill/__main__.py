@@ -52,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
-    parser.add_argument("--out", required=True, help="where to write the result as Parquet")
+    parser.add_argument("--out", required=True,
+                        help="where to write the result as Parquet; must not exist yet")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints, if unset")
     parser.add_argument("--master", help="Spark master, when not launched by spark-submit")
     parser.add_argument("--param", action="append", default=[], help="name=value")
@@ -62,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = job(spark, args.tables, **parse_params(args.param))
-    result.write.mode("overwrite").parquet(args.out)
+    result.write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":
