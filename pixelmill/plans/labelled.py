@@ -248,3 +248,15 @@ SELECT image_id, 'train' AS part FROM ({_DIGITS_TRAIN})
 UNION ALL
 SELECT image_id, 'validation' AS part FROM ({_DIGITS_TRAIN}) ORDER BY image_id LIMIT 10000
 """
+
+FLATTEN_LABELS_REJECTS_SQL = """
+SELECT image_id, split, label, CASE
+    WHEN label IS NULL THEN 'null_label'
+    WHEN len(label) = 0 THEN 'empty_label'
+    WHEN len(label) > 1 THEN 'many_labels'
+    WHEN label[1] IS NULL OR label[1] < 0 OR label[1] > 9 THEN 'label_out_of_range'
+  END AS reason
+FROM labelled_images
+WHERE lower(trim(dataset)) = 'objects'
+  AND (label IS NULL OR len(label) <> 1 OR label[1] IS NULL OR label[1] NOT BETWEEN 0 AND 9)
+"""

@@ -247,3 +247,10 @@ CONCEPT_ARITHMETIC_REPORT_SQL = f"""
 SELECT concept, recipe FROM recipes
 WHERE concept NOT IN (SELECT DISTINCT concept FROM ({GATHER_EXEMPLARS_SQL}))
 """
+
+GATHER_EXEMPLARS_REJECTS_SQL = f"""
+SELECT m.concept, m.ord, m.vec_id,
+       CASE WHEN l.vec_id IS NULL THEN 'missing' ELSE 'bad_vector' END AS reason
+FROM concept_members m LEFT JOIN latents l USING (vec_id)
+WHERE l.vec_id IS NULL OR NOT coalesce({_USABLE.replace('z', 'l.z')}, false)
+"""

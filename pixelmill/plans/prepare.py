@@ -304,3 +304,40 @@ def prepare_by_name(spark: SparkSession, root: str, name: str = "cifar10",
     return out.select(F.col(id_col).cast("string").alias("id"), "batch_id", "slot", "pixels")
 
 
+
+
+# ---- the same results as DuckDB SQL over the tables (each a view named after its table) -----
+
+def _objects_checked_sql() -> str:
+    from .scenes import _REASON_CASE
+    rgb32 = (_REASON_CASE.replace("image.height < 1 OR image.width < 1",
+                                  "image.height <> 32 OR image.width <> 32")
+             .replace("image.channels NOT IN (1, 3, 4)", "image.channels <> 3"))
+    return f"""
+SELECT image_id, split, image, label, coalesce({rgb32}, CASE
+    WHEN label IS NULL THEN 'null_label'
+    WHEN len(label) = 0 THEN 'empty_label'
+    WHEN len(label) > 1 THEN 'many_labels'
+    WHEN label[1] IS NULL OR label[1] < 0 OR label[1] > 9 THEN 'label_out_of_range'
+  END) AS reason
+FROM labelled_images
+WHERE lower(trim(dataset)) = 'objects' AND lower(trim(split)) IN ('train', 'test')
+"""
+
+
+PREPARE_LABELLED_REJECTS_SQL = f"""
+SELECT image_id, split, reason FROM ({_objects_checked_sql()}) WHERE reason IS NOT NULL
+"""
+
+PREPARE_LABELLED_PROFILE_SQL = f"""
+SELECT lower(trim(split)) AS split, count(*) AS rows, 32 AS height, 32 AS width, 3 AS channels
+FROM ({_objects_checked_sql()}) WHERE reason IS NULL GROUP BY 1
+"""
+
+PREPARE_LABELLED_SQL = f"""
+SELECT image_id, lower(trim(split)) AS split,
+       list_transform(image.pixels, lambda x: CAST(CAST(x::DOUBLE / 127.5::DOUBLE AS FLOAT)
+                                                   - 1.0::FLOAT AS FLOAT)) AS pixels,
+       label[1] AS label
+FROM ({_objects_checked_sql()}) WHERE reason IS NULL
+"""

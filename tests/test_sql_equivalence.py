@@ -10,7 +10,7 @@ import os
 import pytest
 
 from helpers import duckdb_rows, spark_rows
-from pixelmill.plans import catalog, labelled, latents, scenes, scores
+from pixelmill.plans import catalog, labelled, latents, prepare, scenes, scores
 from pixelmill.streaming import fingerprint_index
 
 CASES = {
@@ -59,6 +59,15 @@ CASES = {
     "score_quality_report": (scores.score_quality_report, scores.SCORE_QUALITY_REPORT_SQL),
     "merge_fingerprint_index": (fingerprint_index.merge_fingerprint_index,
                                 fingerprint_index.MERGE_FINGERPRINT_INDEX_SQL),
+    "flatten_labels_rejects": (labelled.flatten_labels_rejects,
+                               labelled.FLATTEN_LABELS_REJECTS_SQL),
+    "gather_exemplars_rejects": (latents.gather_exemplars_rejects,
+                                 latents.GATHER_EXEMPLARS_REJECTS_SQL),
+    "prepare_labelled": (prepare.prepare_labelled, prepare.PREPARE_LABELLED_SQL),
+    "prepare_labelled_rejects": (prepare.prepare_labelled_rejects,
+                                 prepare.PREPARE_LABELLED_REJECTS_SQL),
+    "prepare_labelled_profile": (prepare.prepare_labelled_profile,
+                                 prepare.PREPARE_LABELLED_PROFILE_SQL),
 }
 
 
