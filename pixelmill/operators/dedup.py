@@ -45,18 +45,18 @@ def duplicate_groups(fps: DataFrame, id_col: str = "image_id",
             .where(F.col("images") >= 2))
 
 
-def cross_split_duplicates(fps: DataFrame, id_col: str = "image_id", split: str = "split",
-                           held_out: str = "validation", train: str = "train") -> DataFrame:
+def cross_split_duplicates(held_fps: DataFrame, train_fps: DataFrame,
+                           id_col: str = "image_id") -> DataFrame:
     """Held-out images whose fingerprint also occurs among training images.
 
-    The training side is first reduced to one row per fingerprint (count and lowest id), so
-    the join never pairs images and a hot fingerprint stays one row.
+    Both inputs are (id, fingerprint) of one split each, fingerprinted separately so no image
+    is hashed twice. The training side is first reduced to one row per fingerprint (count and
+    lowest id), so the join never pairs images and a hot fingerprint stays one row.
     """
-    tagged = fps.select(id_col, "fingerprint", F.lower(F.trim(split)).alias("__split")).distinct()
-    train_side = (tagged.where(F.col("__split") == train).groupBy("fingerprint")
+    train_side = (train_fps.select(id_col, "fingerprint").distinct().groupBy("fingerprint")
                   .agg(F.count(F.lit(1)).alias("train_matches"),
                        F.min(id_col).alias("first_train_id")))
-    held = tagged.where(F.col("__split") == held_out).select(id_col, "fingerprint").distinct()
+    held = held_fps.select(id_col, "fingerprint").distinct()
     return held.join(train_side, "fingerprint").select(
         id_col, "fingerprint", "train_matches", "first_train_id")
 

@@ -111,10 +111,16 @@ def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return dd.duplicate_groups(fps)
 
 
-def cross_split_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Validation scene images whose fingerprint also occurs in the training split."""
-    fps = dd.fingerprints(scenes(spark, root), keep=("split",))
-    return dd.cross_split_duplicates(fps)
+def cross_split_duplicates(spark: SparkSession, root: str, held_out: str = "validation",
+                           train: str = "train") -> DataFrame:
+    """Validation scene images whose fingerprint also occurs in the training split.
+
+    Each split is selected before fingerprinting, so every image is hashed once.
+    """
+    table = scenes(spark, root)
+    split = F.lower(F.trim("split"))
+    return dd.cross_split_duplicates(dd.fingerprints(table.where(split == held_out)),
+                                     dd.fingerprints(table.where(split == train)))
 
 
 def estimate_distinct_fingerprints(spark: SparkSession, root: str) -> DataFrame:
