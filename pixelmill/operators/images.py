@@ -54,3 +54,17 @@ def center_crop(images: DataFrame, side: int = 32, id_col: str = "image_id",
     left = F.floor((img["width"] - side) / 2).cast("int")
     return big.select(id_col, top.alias("top"), left.alias("left"),
                       fi.center_crop_values(image, side).cast("array<int>").alias("pixels"))
+
+
+def require_valid(images: DataFrame, image: str = "image", channels=(1, 3, 4),
+                  height: int | None = None, width: int | None = None,
+                  id_col: str = "image_id") -> DataFrame:
+    """The rows unchanged, but the job fails at the first invalid image, naming its id and
+    reason: the strict counterpart of :func:`quarantine`, for inputs that must be clean."""
+    reason = fi.image_reason(image, channels, height, width)
+    message = F.concat(F.lit("invalid image "), F.col(id_col).cast("string"), F.lit(": "),
+                       reason)
+    checked = images.withColumn("__reason", reason)
+    return checked.where(F.when(F.col("__reason").isNull(), F.lit(True))
+                         .otherwise(F.raise_error(message)).cast("boolean")) \
+        .drop("__reason")

@@ -14,6 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.codecs import png_bytes
+from ..functions.names import artifact_name
+from ..sources.png_folder import write_png_folder
 from .positions import with_positions
 
 SHEET_SCHEMA = "sheet_id long, images int, height int, width int, pixels array<int>"
@@ -54,3 +57,12 @@ def contact_sheets(images: DataFrame, order_cols: Sequence[str], g: int = 4, h:
               .select(F.floor(F.col("pos") / per_sheet).cast("long").alias("sheet_id"),
                       (F.col("pos") % per_sheet).cast("int").alias("cell"), "pixels"))
     return placed.groupBy("sheet_id").applyInPandas(_tiler(g, h, w, channels), SHEET_SCHEMA)
+
+
+def write_sheets(sheets: DataFrame, folder: str, prefix: str = "sheet_") -> DataFrame:
+    """Encode each sheet as a PNG named ``prefix`` + sheet_id (4 digits at least) + '.png'
+    and write it into ``folder``; returns the written (name, content) rows."""
+    pngs = sheets.select(artifact_name("sheet_id", prefix=prefix).alias("name"),
+                         png_bytes("height", "width", "pixels").alias("content")).checkpoint()
+    write_png_folder(pngs, folder)
+    return pngs

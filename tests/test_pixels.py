@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pixelmill.functions import pixels as fi
 from pixelmill.functions.geometry import resize_array, resize_values, short_side_sizes
 from pixelmill.functions.geometry import image_struct
 from pixelmill.functions.losses import bce_from_logits
+from pixelmill.operators.images import require_valid
 
 
 def one(spark, values, dtype="array<double>"):
@@ -113,3 +115,12 @@ def test_bce_values(spark):
     df = spark.createDataFrame([(x,) for x in [0.0, 2.0, -2.0, 1000.0, -1000.0]], "x double")
     got = [round(r[0], 6) for r in df.select(bce_from_logits(F.col("x"), F.lit(1.0))).collect()]
     assert got == [0.693147, 0.126928, 2.126928, 0.0, 1000.0]
+
+
+def test_require_valid_fails_on_first_bad_image(spark):
+    schema = "image_id long, image struct<height:int,width:int,channels:int,pixels:array<int>>"
+    good = spark.createDataFrame([(1, (1, 1, 3, [1, 2, 3]))], schema)
+    assert require_valid(good).count() == 1
+    bad = spark.createDataFrame([(1, (1, 1, 3, [1, 2, 3])), (2, (1, 1, 3, [1, 2, 300]))], schema)
+    with pytest.raises(PySparkException, match="invalid image 2: out_of_range"):
+        require_valid(bad).collect()

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pixelmill.functions import codecs
+from pixelmill.operators.sheets import write_sheets
 from pixelmill.plans import files, labelled, prepare, scenes
 from pixelmill.streaming import fingerprint_index as fx
 from pixelmill.streaming.ingest import read_outputs, start_ingest_stream
@@ -115,3 +116,14 @@ def test_contact_sheet_cells(spark):
         r, c = divmod(p % 4, 2)
         assert sheet[r * 32:(r + 1) * 32, c * 32:(c + 1) * 32].ravel().tolist() == \
             row.image.pixels
+
+
+def test_sheets_written_as_png(spark, scratch):
+    sheets = labelled.contact_sheets(spark, _root(), g=3)
+    rows = write_sheets(sheets, os.path.join(scratch, "sheets")).collect()
+    names = sorted(os.listdir(os.path.join(scratch, "sheets")))
+    assert names == sorted(r.name for r in rows) and names[0] == "sheet_0000.png"
+    first = sheets.orderBy("sheet_id").first()
+    with open(os.path.join(scratch, "sheets", "sheet_0000.png"), "rb") as fh:
+        h, w, img = codecs.decode(fh.read())
+    assert (h, w) == (96, 96) and img.ravel().tolist() == first.pixels
