@@ -32,10 +32,10 @@ def on_days(days: list[dt.date], ts: str = "ingested_at"):
             spans.append([d, d])
     cond = F.lit(False)
     for first, last in spans:
-        start = dt.datetime.combine(first, dt.time())
-        end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-        cond = cond | ((F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
-                       & (F.col(ts) < F.lit(end).cast("timestamp_ntz")))
+        # bounds as text cast to a zone-less timestamp, so the session time zone plays no part
+        start = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
+        end = F.lit(f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+        cond = cond | ((F.col(ts) >= start) & (F.col(ts) < end))
     return cond
 
 

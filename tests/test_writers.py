@@ -127,3 +127,15 @@ def test_sheets_written_as_png(spark, scratch):
     with open(os.path.join(scratch, "sheets", "sheet_0000.png"), "rb") as fh:
         h, w, img = codecs.decode(fh.read())
     assert (h, w) == (96, 96) and img.ravel().tolist() == first.pixels
+
+
+def test_day_filter_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 1, 2, 0, 30),), (dt.datetime(2026, 1, 1, 23, 30),)],
+                               "ingested_at timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = df.where(fx.on_days([dt.date(2026, 1, 2)])).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.ingested_at for r in rows] == [dt.datetime(2026, 1, 2, 0, 30)]
