@@ -171,6 +171,19 @@ def labelled_quarantine(spark: SparkSession, root: str, dataset: str, split: str
         .select("image_id", "reason")
 
 
+def prepare_unlabelled_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """(image_id, reason) of object training rows set aside for an image that is not a valid
+    32x32 RGB image."""
+    return labelled_quarantine(spark, root, "objects", "train")
+
+
+def prepare_grayscale_quarantine(spark: SparkSession, root: str, split: str = "train") -> DataFrame:
+    """(image_id, reason) of handwritten rows set aside for an image that is not a valid
+    28x28 one-channel image."""
+    return labelled_quarantine(spark, root, "handwritten", split, channels=(1,), height=28,
+                               width=28)
+
+
 def prepare_unlabelled(spark: SparkSession, root: str, b: int = BATCH, seed: int = 0) -> DataFrame:
     """(image_id, batch_id, slot, pixels): valid object training images, labels ignored."""
     rows = _rgb32(ol.dataset_rows(pl.labelled(spark, root), "objects", "train"))
@@ -341,3 +354,34 @@ SELECT image_id, lower(trim(split)) AS split,
        label[1] AS label
 FROM ({_objects_checked_sql()}) WHERE reason IS NULL
 """
+
+
+def _quarantine_sql(where: str, size: int, channels: int, table: str = "labelled_images") -> str:
+    from .scenes import _REASON_CASE
+    case = (_REASON_CASE.replace("image.height < 1 OR image.width < 1",
+                                 f"image.height <> {size} OR image.width <> {size}")
+            .replace("image.channels NOT IN (1, 3, 4)", f"image.channels <> {channels}"))
+    return f"""
+SELECT image_id, reason FROM (SELECT image_id, {case} AS reason FROM {table} WHERE {where})
+WHERE reason IS NOT NULL
+"""
+
+
+PREPARE_UNLABELLED_QUARANTINE_SQL = _quarantine_sql(
+    "lower(trim(dataset)) = 'objects' AND lower(trim(split)) = 'train'", 32, 3)
+
+PREPARE_GRAYSCALE_QUARANTINE_SQL = _quarantine_sql(
+    "lower(trim(dataset)) = 'handwritten' AND lower(trim(split)) = 'train'", 28, 1)
+
+
+def _scene_quarantine_sql() -> str:
+    from .scenes import _REASON_CASE
+    return f"""
+SELECT DISTINCT image_id, reason FROM (
+  SELECT image_id, {_REASON_CASE} AS reason FROM scene_images
+  WHERE lower(trim(category)) = 'bedroom' AND lower(trim(split)) = 'train')
+WHERE reason IS NOT NULL
+"""
+
+
+PREPARE_SCENES_QUARANTINE_SQL = _scene_quarantine_sql()

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 
+from pixelmill.functions import codecs
 from pixelmill.functions import network as nw
 from pixelmill.plans import models
 
@@ -50,3 +51,12 @@ def test_weight_checks(spark):
     rows = {r.network: r for r in models.validate_weights(spark, _root()).collect()}
     assert set(rows) == {models.GENERATOR, models.DISCRIMINATOR}
     assert all(r.ok and r.bad_tensors == 0 for r in rows.values())
+
+
+def test_gallery_files(spark, scratch):
+    out = os.path.join(scratch, "gallery")
+    rows = models.generation_gallery(spark, _root(), n=12, out_dir=out).collect()
+    assert sorted(os.listdir(out)) == [f"face_{i:04d}.png" for i in range(12)]
+    with open(os.path.join(out, "face_0000.png"), "rb") as fh:
+        h, w, img = codecs.decode(fh.read())
+    assert (h, w) == (32, 32) and len(rows) == 12

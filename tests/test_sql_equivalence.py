@@ -68,6 +68,11 @@ CASES = {
                                  prepare.PREPARE_LABELLED_REJECTS_SQL),
     "prepare_labelled_profile": (prepare.prepare_labelled_profile,
                                  prepare.PREPARE_LABELLED_PROFILE_SQL),
+    "prepare_scenes_quarantine": (prepare.scene_quarantine, prepare.PREPARE_SCENES_QUARANTINE_SQL),
+    "prepare_unlabelled_quarantine": (prepare.prepare_unlabelled_quarantine,
+                                      prepare.PREPARE_UNLABELLED_QUARANTINE_SQL),
+    "prepare_grayscale_quarantine": (prepare.prepare_grayscale_quarantine,
+                                     prepare.PREPARE_GRAYSCALE_QUARANTINE_SQL),
 }
 
 
