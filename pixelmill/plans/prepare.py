@@ -47,8 +47,7 @@ def _batched(ids: DataFrame, id_col: str, b: int, seed: int) -> DataFrame:
 # ---- scenes ---------------------------------------------------------------------------------
 
 def _scene_rows(spark, root, category: str, split: str) -> DataFrame:
-    """Rows of one category and split. Repeated rows (copies) are kept here and removed only
-    after the join to batch positions, where rows are already grouped by id."""
+    """Rows of one category and split (repeated rows, which are copies, still repeated)."""
     rows = read_table(spark, root, "scene_images")
     return rows.where((ol.named("category") == category.strip().lower())
                       & (ol.named("split") == split.strip().lower())).select("image_id", "image")
@@ -70,10 +69,12 @@ def prepare_scenes(spark: SparkSession, root: str, category: str = "bedroom",
     and rounded half to even, fingerprinted, and only the lowest id per fingerprint is kept;
     the fingerprint pass outputs one string per image, so dedup shuffles no pixels. Survivors
     are resized again after the join, which costs less than shuffling their float pixels.
-    Repeated rows of an id meet in the join's partition, next to each other, and are dropped
-    there without another shuffle.
     """
-    valid = oi.valid_images(_scene_rows(spark, root, category, split))
+    # Check first, then drop copies: the drop is an aggregate by id that keeps one copy per id
+    # inside each map task (an id repeated across a third of the table reaches the shuffle as
+    # one row per task), and its hash partitioning by id is reused by the join to batch
+    # positions, because no Python step sits between the two.
+    valid = oi.once_per_id(oi.valid_images(_scene_rows(spark, root, category, split)))
     resized = rgb_resized("image", size, size)
     if dedup:
         rounded = fi.quantize_round_values(resized)
@@ -85,7 +86,7 @@ def prepare_scenes(spark: SparkSession, root: str, category: str = "bedroom",
         ids = valid.select("image_id")
         values = resized.cast("array<double>")
     placed = _batched(ids, "image_id", b, seed)
-    joined = valid.join(placed, "image_id").dropDuplicates(["image_id"])
+    joined = valid.join(placed, "image_id")
     return joined.select("image_id", "batch_id", "slot", fi.normalize_values(values).alias("pixels"))
 
 

@@ -99,10 +99,12 @@ def dedup_images(spark: SparkSession, root: str) -> DataFrame:
 def select_by_ids(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
     """Scene rows whose id is in ``ids`` (an ``image_id`` column), once per id.
 
-    A semi join: ids that match nothing give nothing, and a repeated id never repeats a row.
+    Copies are dropped first (partially inside each map task, so a heavily repeated id stays
+    small), and the semi join then reuses that partitioning by id. Ids that match nothing give
+    nothing, and a repeated id in the list never repeats a row.
     """
-    return oi.once_per_id(oi.select_by_ids(scenes(spark, root), ids)
-                          .select("image_id", "category", "split", "image"))
+    rows = oi.once_per_id(scenes(spark, root).select("image_id", "category", "split", "image"))
+    return oi.select_by_ids(rows, ids)
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
