@@ -18,19 +18,32 @@ from ..session import scratch_path, ship_package
 from .common import stream_parquet, use_rocksdb_state
 
 
-def new_fingerprints(images: DataFrame, id_col: str = "image_id",
-                     image: str = "image") -> DataFrame:
-    """(fingerprint, id) of arriving valid images whose fingerprint was not seen before."""
-    fps = images.select(valid_fingerprint(image).alias("fingerprint"), F.col(id_col))
-    return fps.where(F.col("fingerprint").isNotNull()).dropDuplicates(["fingerprint"])
+def new_fingerprints(images: DataFrame, id_col: str = "image_id", image: str = "image",
+                     within: str | None = None, event_time: str = "ingested_at") -> DataFrame:
+    """(fingerprint, id) of arriving valid images whose fingerprint was not seen before.
+
+    By default a fingerprint is remembered forever. With ``within`` (for example
+    ``"30 days"``) a fingerprint is only remembered for that long in event time, which bounds
+    the state but lets a look-alike through if it arrives later than that.
+    """
+    cols = [valid_fingerprint(image).alias("fingerprint"), F.col(id_col)]
+    if within:
+        # watermarks need a zone-aware timestamp; the cast shifts every row alike
+        cols.append(F.col(event_time).cast("timestamp").alias("__event"))
+    fps = images.select(*cols).where(F.col("fingerprint").isNotNull())
+    if within:
+        return (fps.withWatermark("__event", within)
+                .dropDuplicatesWithinWatermark(["fingerprint"]).select("fingerprint", id_col))
+    return fps.dropDuplicates(["fingerprint"])
 
 
 def start_dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       within: str | None = None):
     """Start the dedup stream from a Parquet source folder (or file) into ``sink``."""
     ship_package(spark)
     use_rocksdb_state(spark)
-    out = new_fingerprints(stream_parquet(spark, source, max_files_per_trigger))
+    out = new_fingerprints(stream_parquet(spark, source, max_files_per_trigger), within=within)
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now \

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from helpers import IMAGE_SCHEMA, scene_rows
 from pixelmill.functions.pixels import is_valid_image
@@ -72,3 +74,15 @@ def test_stream_restart_emits_each_fingerprint_once(spark, scratch):
     batch = {r.fingerprint for r in dd.fingerprints(images.where(is_valid_image("image")))
              .collect()}
     assert set(emitted) == batch
+
+
+def test_bounded_state_variant_runs(spark, scratch):
+    rows = [(i, "bedroom", "train", (2, 2, 1, [i % 3, 9, 9, 9])) for i in range(6)]
+    df = spark.createDataFrame(scene_rows(rows), IMAGE_SCHEMA).withColumn(
+        "ingested_at", F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz"))
+    src = os.path.join(scratch, "src")
+    df.coalesce(1).write.parquet(src)
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    start_dedup_stream(spark, src, sink, ckpt, within="30 days").awaitTermination()
+    emitted = [r.fingerprint for r in spark.read.parquet(sink).collect()]
+    assert len(emitted) == len(set(emitted)) == 3
