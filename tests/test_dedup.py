@@ -77,7 +77,8 @@ def test_stream_restart_emits_each_fingerprint_once(spark, scratch):
 
 
 def test_bounded_state_variant_runs(spark, scratch):
-    rows = [(i, "bedroom", "train", (2, 2, 1, [i % 3, 9, 9, 9])) for i in range(6)]
+    rows = [(i, "bedroom", "train", (2, 2, 1, [9 if k == i % 3 else 0 for k in range(4)]))
+            for i in range(6)]
     df = spark.createDataFrame(scene_rows(rows), IMAGE_SCHEMA).withColumn(
         "ingested_at", F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz"))
     src = os.path.join(scratch, "src")
