@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -168,19 +168,32 @@ def generation_gallery(spark: SparkSession, root: str, n: int = 500, seed: int =
     return pngs
 
 
-def discriminator_feature_probe(spark: SparkSession, root: str, max_iter: int = 50,
-                                reg: float = 0.01) -> DataFrame:
-    """Train a multinomial logistic regression on the discriminator's last-convolution features
-    of the object train split and report (train_rows, test_rows, accuracy) on the test split."""
+def discriminator_feature_probe(spark: SparkSession, root: str, classifier: str = "logistic",
+                                max_iter: int = 50, reg: float = 0.01) -> DataFrame:
+    """Train a linear classifier on the discriminator's last-convolution features of the
+    object train split and report (train_rows, test_rows, accuracy) on the test split.
+
+    ``classifier`` is ``"logistic"`` (multinomial logistic regression, one model) or ``"svm"``
+    (one linear SVM per class against the rest: ten models, so about ten times the training
+    passes). Features are computed once and checkpointed, so training passes do not rerun the
+    network.
+    """
     disc = Model(spark, _weights(spark, root), DISCRIMINATOR)
     rows = _object_images(spark, root).withColumn("label", ol.plain_label("label")) \
         .where(F.col("label").isNotNull())
-    feats = rows.select(F.lower(F.trim("split")).alias("split"),
-                        F.col("label").cast("double").alias("label"),
-                        array_to_vector(disc.features(fi.normalize_values("image.pixels")))
-                        .alias("features")).checkpoint()
+    feats = spread_for_compute(rows).select(
+        F.lower(F.trim("split")).alias("split"), F.col("label").cast("double").alias("label"),
+        array_to_vector(disc.features(fi.normalize_values("image.pixels"))).alias("features")
+    ).checkpoint()
     train, test = feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test")
-    model = LogisticRegression(maxIter=max_iter, regParam=reg, family="multinomial").fit(train)
+    if classifier == "svm":
+        estimator = OneVsRest(classifier=LinearSVC(maxIter=max_iter, regParam=reg),
+                              parallelism=4)
+    elif classifier == "logistic":
+        estimator = LogisticRegression(maxIter=max_iter, regParam=reg, family="multinomial")
+    else:
+        raise ValueError(f"unknown classifier {classifier!r}; expected 'svm' or 'logistic'")
+    model = estimator.fit(train)
     accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(
         model.transform(test))
     counts = feats.groupBy().agg(F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),

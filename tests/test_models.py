@@ -60,3 +60,10 @@ def test_gallery_files(spark, scratch):
     with open(os.path.join(out, "face_0000.png"), "rb") as fh:
         h, w, img = codecs.decode(fh.read())
     assert (h, w) == (32, 32) and len(rows) == 12
+
+
+def test_feature_probe_both_classifiers(spark):
+    for classifier in ("svm", "logistic"):
+        row = models.discriminator_feature_probe(spark, _root(), classifier=classifier,
+                                                 max_iter=5).first()
+        assert row.train_rows > 0 and row.test_rows > 0 and 0.0 <= row.accuracy <= 1.0
