@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from helpers import IMAGE_SCHEMA, scene_rows
 from pixelmill.functions.pixels import is_valid_image
 from pixelmill.operators import dedup as dd
+from pixelmill.plans import scenes
 from pixelmill.streaming.dedup import start_dedup_stream
 
 
@@ -87,3 +88,16 @@ def test_bounded_state_variant_runs(spark, scratch):
     start_dedup_stream(spark, src, sink, ckpt, within="30 days").awaitTermination()
     emitted = [r.fingerprint for r in spark.read.parquet(sink).collect()]
     assert len(emitted) == len(set(emitted)) == 3
+
+
+def test_distinct_estimate_within_five_percent(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+    est = {r.category: r for r in scenes.estimate_distinct_fingerprints(spark, root).collect()}
+    fps = dd.fingerprints(scenes.scenes(spark, root), keep=("category",))
+    exact = {r.category: r.n for r in fps.groupBy(F.lower(F.trim("category")).alias("category"))
+             .agg(F.countDistinct("fingerprint").alias("n")).collect()}
+    assert set(est) == set(exact)
+    for category, n in exact.items():
+        assert abs(est[category].distinct_estimate - n) <= 0.05 * n
+        assert 1 <= n <= est[category].images
