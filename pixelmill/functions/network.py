@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Layer constants of the networks: batch-norm epsilon, LeakyReLU slope, kernel side, stride.
 BN_EPSILON = 0.001
 LEAKY_SLOPE = 0.2
 KERNEL = 5

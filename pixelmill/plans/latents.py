@@ -11,6 +11,7 @@ from ..functions.names import artifact_name
 from ..operators import vectors as ov
 from ..sources.tables import read_table
 
+# Length of a latent vector fed to the generator.
 Z_DIM = 100
 
 

@@ -30,6 +30,7 @@ from ..sources.png_folder import write_png_folder
 from ..sources.tables import read_table
 from . import latents as plat
 
+# Network names in the weights table and the side of the images they make and score.
 GENERATOR = "generator32"
 DISCRIMINATOR = "discriminator32"
 SIDE = 32

@@ -28,6 +28,7 @@ from ..sources.tables import read_table
 from . import files as pf
 from . import labelled as pl
 
+# Training batch size of every preset; the short last batch is dropped.
 BATCH = 128
 
 # Columns of a written shard; the epoch comes from the folder name.
