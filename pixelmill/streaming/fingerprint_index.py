@@ -51,10 +51,14 @@ def day_slices(scenes: DataFrame, days: list[dt.date]) -> DataFrame:
 
 
 def merge_days(scenes: DataFrame, days: list[dt.date], index_dir: str) -> None:
-    """Upsert the given days into the index: their partitions are replaced, others kept."""
+    """Upsert the given days into the index: their partitions are replaced, others kept.
+
+    Rows are rebalanced by day before writing: adaptive execution groups each day's rows into
+    few files but splits a day holding a large share of all rows over several tasks.
+    """
     if not days:
         return
-    (day_slices(scenes, days).repartition("day")
+    (day_slices(scenes, days).hint("rebalance", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(index_dir))
 
