@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .arrays import build_list
+from .pixels import invalid_rows, null_where
 
 
 def bilinear_taps(n_in: int, n_out: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,10 +44,12 @@ def resize_array(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
 
 
 def short_side_sizes(h: Column, w: Column, target: int) -> tuple[Column, Column]:
-    """Exact integer sizes that bring the shorter side to ``target``, keeping aspect ratio."""
+    """Exact integer sizes that bring the shorter side to ``target``, keeping aspect ratio;
+    null when a side is missing or below 1."""
     short = F.least(h, w).cast("long")
-    new_h = F.floor(h.cast("long") * target / short).cast("int")
-    new_w = F.floor(w.cast("long") * target / short).cast("int")
+    ok = short >= 1
+    new_h = F.when(ok, F.floor(h.cast("long") * target / short).cast("int"))
+    new_w = F.when(ok, F.floor(w.cast("long") * target / short).cast("int"))
     return new_h, new_w
 
 
@@ -88,6 +91,24 @@ def _resize_batch(images: pa.Array, out_h: pa.Array, out_w: pa.Array) -> pa.Arra
 resize_values_udf = F.arrow_udf(_resize_batch, T.ArrayType(T.FloatType()))
 
 
+def _checked_resize_fn(channels: tuple):
+    def checked_resize(images: pa.Array, out_h: pa.Array, out_w: pa.Array) -> pa.Array:
+        if isinstance(images, pa.ChunkedArray):
+            images = images.combine_chunks()
+        return null_where(_resize_batch(images, out_h, out_w), invalid_rows(images, channels))
+    return checked_resize
+
+
+def valid_resized(image, out_h, out_w, channels=(3,)) -> Column:
+    """Bilinearly resized values of each image that passes every check (with ``channels``),
+    null otherwise: the check and the resize share one pass through Python."""
+    img = F.col(image) if isinstance(image, str) else image
+    oh = out_h if isinstance(out_h, Column) else F.lit(int(out_h))
+    ow = out_w if isinstance(out_w, Column) else F.lit(int(out_w))
+    fn = F.arrow_udf(_checked_resize_fn(tuple(channels)), T.ArrayType(T.FloatType()))
+    return fn.asNondeterministic()(img, oh.cast("int"), ow.cast("int"))
+
+
 def resize_values(image, out_h, out_w) -> Column:
     """Bilinearly resized values (float32, row-major, channel-last) of an image struct.
 

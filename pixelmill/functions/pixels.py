@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -332,3 +333,64 @@ def valid_fingerprint(image="image", channels=(1, 3, 4)) -> Column:
     """Fingerprint of each image that passes every check, null otherwise: the validity check
     and the hash share one pass of the pixels through Python."""
     return _valid_fingerprint_udf(tuple(channels))(_col(image))
+
+
+# ---- checks fused with a per-image map ---------------------------------------------------
+
+def null_where(arr: pa.Array, invalid: np.ndarray) -> pa.Array:
+    """``arr`` with the rows flagged in ``invalid`` replaced by null."""
+    if isinstance(arr, pa.ChunkedArray):
+        arr = arr.combine_chunks()
+    if not invalid.any():
+        return arr
+    return pc.if_else(pa.array(invalid), pa.scalar(None, type=arr.type), arr)
+
+
+def invalid_rows(images: pa.Array, channels: tuple, height=None, width=None) -> np.ndarray:
+    """True for each image of the batch that fails a check."""
+    return _reasons(images, channels, height, width).is_valid().to_numpy(zero_copy_only=False)
+
+
+# Per-image maps that can be fused with the image check: name -> (function, result type).
+CHECKED_MAPS = {
+    "normalize": (lambda images: _normalize(images.field("pixels")), T.ArrayType(T.FloatType())),
+    "gray_to_rgb": (lambda images: _gray_to_rgb(images.field("pixels")),
+                    T.ArrayType(T.IntegerType())),
+    "channel_mean": (_channel_mean, T.ArrayType(T.DoubleType())),
+    "threshold": (_threshold, T.ArrayType(T.IntegerType())),
+    "subsample": (_subsample, T.ArrayType(T.IntegerType())),
+}
+
+
+@lru_cache(maxsize=None)
+def _checked_udf(kind: str, channels: tuple, height, width):
+    compute, out_type = CHECKED_MAPS[kind]
+
+    def checked(images: pa.Array) -> pa.Array:
+        if isinstance(images, pa.ChunkedArray):
+            images = images.combine_chunks()
+        return null_where(compute(images), invalid_rows(images, channels, height, width))
+    return F.arrow_udf(checked, out_type).asNondeterministic()
+
+
+def checked_map(kind: str, image="image", channels=(1, 3, 4), height: int | None = None,
+                width: int | None = None) -> Column:
+    """The per-image map ``kind`` (see ``CHECKED_MAPS``) of each image that passes every check,
+    null for the others. The check and the map share one pass of the pixels through Python,
+    so a job filtering on validity does not send each image across twice."""
+    return _checked_udf(kind, tuple(channels), height, width)(_col(image))
+
+
+@lru_cache(maxsize=None)
+def _checked_crop_udf(side: int, channels: tuple):
+    def checked_crop(images: pa.Array) -> pa.Array:
+        if isinstance(images, pa.ChunkedArray):
+            images = images.combine_chunks()
+        sides = pa.array(np.full(len(images), side, dtype=np.int32))
+        return null_where(_crop(images, sides), invalid_rows(images, channels))
+    return F.arrow_udf(checked_crop, T.ArrayType(T.DoubleType())).asNondeterministic()
+
+
+def checked_center_crop(image="image", side: int = 32, channels=(1, 3, 4)) -> Column:
+    """The centred side x side block of each valid image at least that large, else null."""
+    return _checked_crop_udf(int(side), tuple(channels))(_col(image))

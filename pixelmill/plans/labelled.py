@@ -84,9 +84,9 @@ def filter_by_class(spark: SparkSession, root: str, k: int = 1,
 def gray_to_rgb(spark: SparkSession, root: str) -> DataFrame:
     """Valid one-channel handwritten images with each value repeated into three channels."""
     rows = ol.dataset_rows(labelled(spark, root), "handwritten")
-    rows = rows.where(fi.is_valid_image("image", channels=(1,)))
-    return rows.select("image_id", "image.height", "image.width",
-                       fi.gray_to_rgb_values("image.pixels").alias("pixels"))
+    out = rows.select("image_id", "image.height", "image.width",
+                      fi.checked_map("gray_to_rgb", channels=(1,)).alias("pixels"))
+    return out.where(F.col("pixels").isNotNull())
 
 
 def _eligible_digits(spark, root, split: str, classes: int = 10) -> DataFrame:

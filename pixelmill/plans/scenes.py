@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import pixels as fi
-from ..functions.geometry import resize_values, short_side_sizes
+from ..functions.geometry import short_side_sizes, valid_resized
 from ..operators import dedup as dd
 from ..operators import images as oi
 from ..operators.batching import assign_batches as batches_of
@@ -32,38 +32,46 @@ def scene_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return oi.once_per_id(oi.quarantine(scenes(spark, root)))
 
 
-def _valid(spark, root, channels=(1, 3, 4)) -> DataFrame:
-    return oi.valid_images(scenes(spark, root), channels=channels)
+def _distinct_images(spark: SparkSession, root: str) -> DataFrame:
+    """(image_id, image) once per id; copies are collapsed inside each map task first."""
+    return oi.once_per_id(scenes(spark, root).select("image_id", "image"))
+
+
+def _kept(df: DataFrame, column: str) -> DataFrame:
+    return df.where(F.col(column).isNotNull())
 
 
 def normalize_pixels(spark: SparkSession, root: str) -> DataFrame:
     """Valid scene pixels mapped to float32 in [-1, 1]."""
-    out = _valid(spark, root).select("image_id", fi.normalize_values("image.pixels").alias("pixels"))
-    return oi.once_per_id(out)
+    out = _distinct_images(spark, root).select(
+        "image_id", fi.checked_map("normalize").alias("pixels"))
+    return _kept(out, "pixels")
 
 
 def to_grayscale(spark: SparkSession, root: str) -> DataFrame:
     """Unweighted channel mean of valid 1 or 3 channel scene images."""
-    out = _valid(spark, root, channels=(1, 3)).select(
-        "image_id", "image.height", "image.width", fi.channel_mean_values("image").alias("gray"))
-    return oi.once_per_id(out)
+    out = _distinct_images(spark, root).select(
+        "image_id", "image.height", "image.width",
+        fi.checked_map("channel_mean", channels=(1, 3)).alias("gray"))
+    return _kept(out, "gray")
 
 
 def threshold_at_mean(spark: SparkSession, root: str) -> DataFrame:
     """Bits of pixels brighter than their image's mean."""
-    return oi.once_per_id(oi.threshold_at_mean(_valid(spark, root)))
+    out = _distinct_images(spark, root).select("image_id", fi.checked_map("threshold").alias("bits"))
+    return _kept(out, "bits")
 
 
 def subsample_for_hash(spark: SparkSession, root: str) -> DataFrame:
     """64x64 images halved by keeping even rows and columns; other sizes unchanged."""
     img = F.col("image")
     is64 = (img["height"] == 64) & (img["width"] == 64)
-    out = _valid(spark, root).select(
+    out = _distinct_images(spark, root).select(
         "image_id",
         F.when(is64, F.lit(32)).otherwise(img["height"]).alias("height"),
         F.when(is64, F.lit(32)).otherwise(img["width"]).alias("width"),
-        fi.subsample_even("image").alias("pixels"))
-    return oi.once_per_id(out)
+        fi.checked_map("subsample").alias("pixels"))
+    return _kept(out, "pixels")
 
 
 def average_hash(spark: SparkSession, root: str) -> DataFrame:
@@ -73,22 +81,30 @@ def average_hash(spark: SparkSession, root: str) -> DataFrame:
 
 def resize_bilinear(spark: SparkSession, root: str, out_h: int = 64, out_w: int = 64) -> DataFrame:
     """Valid RGB scene images resized to out_h x out_w, ignoring aspect ratio."""
-    rgb = oi.once_per_id(_valid(spark, root, channels=(3,)).select("image_id", "image"))
-    return rgb.select("image_id", resize_values("image", out_h, out_w).alias("pixels"))
+    out = _distinct_images(spark, root).select(
+        "image_id", valid_resized("image", out_h, out_w, channels=(3,)).alias("pixels"))
+    return _kept(out, "pixels")
 
 
 def resize_short_side(spark: SparkSession, root: str, target: int = 32) -> DataFrame:
     """Valid RGB scene images scaled so the shorter side equals ``target``."""
-    rgb = oi.once_per_id(_valid(spark, root, channels=(3,)).select("image_id", "image"))
     new_h, new_w = short_side_sizes(F.col("image.height"), F.col("image.width"), target)
-    sized = rgb.select("image_id", "image", new_h.alias("new_h"), new_w.alias("new_w"))
-    return sized.select("image_id", "new_h", "new_w",
-                        resize_values("image", F.col("new_h"), F.col("new_w")).alias("pixels"))
+    sized = _distinct_images(spark, root).select(
+        "image_id", "image", new_h.alias("new_h"), new_w.alias("new_w"))
+    out = sized.select("image_id", "new_h", "new_w",
+                       valid_resized("image", F.col("new_h"), F.col("new_w"),
+                                     channels=(3,)).alias("pixels"))
+    return _kept(out, "pixels")
 
 
 def center_crop(spark: SparkSession, root: str, side: int = 32) -> DataFrame:
     """The centred side x side square of valid scene images at least that large."""
-    return oi.once_per_id(oi.center_crop(_valid(spark, root), side))
+    img = F.col("image")
+    out = _distinct_images(spark, root).select(
+        "image_id", F.floor((img["height"] - side) / 2).cast("int").alias("top"),
+        F.floor((img["width"] - side) / 2).cast("int").alias("left"),
+        fi.checked_center_crop("image", side).cast("array<int>").alias("pixels"))
+    return _kept(out, "pixels")
 
 
 def dedup_images(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +163,7 @@ def category_dedup_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, root: str, batch_size: int = 128) -> DataFrame:
     """Valid scene images in id order cut into full batches, remainder dropped."""
-    ids = _valid(spark, root).select("image_id")
+    ids = oi.valid_images(scenes(spark, root)).select("image_id")
     return batches_of(ids, batch_size)
 
 
