@@ -36,6 +36,7 @@ def quarantine(images: DataFrame, image: str = "image", channels=(1, 3, 4),
 
 def valid_images(images: DataFrame, image: str = "image", channels=(1, 3, 4),
                  height: int | None = None, width: int | None = None) -> DataFrame:
+    """Rows whose image passes every check (optionally of a required size and channels)."""
     return images.where(fi.is_valid_image(image, channels, height, width))
 
 
