@@ -260,3 +260,23 @@ FROM labelled_images
 WHERE lower(trim(dataset)) = 'objects'
   AND (label IS NULL OR len(label) <> 1 OR label[1] IS NULL OR label[1] NOT BETWEEN 0 AND 9)
 """
+
+# Valid 32x32 RGB object images in id order, tiled 4 x 4 per sheet; empty cells are 0. Output
+# value i of a 128x128x3 sheet sits at row i // 384, column (i // 3) % 128, channel i % 3.
+CONTACT_SHEETS_SQL = """
+WITH v AS (
+  SELECT image_id, image.pixels AS p FROM labelled_images
+  WHERE lower(trim(dataset)) = 'objects' AND image IS NOT NULL AND image.height = 32
+    AND image.width = 32 AND image.channels = 3 AND image.pixels IS NOT NULL
+    AND len(image.pixels) = 3072 AND list_count(image.pixels) = 3072
+    AND list_min(image.pixels) >= 0 AND list_max(image.pixels) <= 255),
+o AS (SELECT p, row_number() OVER (ORDER BY image_id) - 1 AS pos FROM v),
+s AS (SELECT pos // 16 AS sheet_id, count(*) AS images,
+             list(p ORDER BY pos) AS imgs, list(pos % 16 ORDER BY pos) AS cells
+      FROM o GROUP BY 1)
+SELECT sheet_id, CAST(images AS INTEGER) AS images, 128 AS height, 128 AS width,
+  list_transform(range(128 * 128 * 3), lambda i: coalesce(
+    imgs[list_position(cells, ((i // 384) // 32) * 4 + ((i // 3) % 128) // 32)][
+      (((i // 384) % 32) * 32 + ((i // 3) % 128) % 32) * 3 + i % 3 + 1], 0)) AS pixels
+FROM s
+"""

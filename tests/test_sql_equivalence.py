@@ -73,6 +73,7 @@ CASES = {
                                       prepare.PREPARE_UNLABELLED_QUARANTINE_SQL),
     "prepare_grayscale_quarantine": (prepare.prepare_grayscale_quarantine,
                                      prepare.PREPARE_GRAYSCALE_QUARANTINE_SQL),
+    "contact_sheets": (labelled.contact_sheets, labelled.CONTACT_SHEETS_SQL),
 }
 
 
