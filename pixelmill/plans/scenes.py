@@ -338,3 +338,37 @@ SELECT image_id, CAST(top AS INTEGER) AS top, CAST(lft AS INTEGER) AS left,
       * image.channels + (i % image.channels) + 1]) AS pixels
 FROM v
 """
+
+
+def _bilinear_sql(oh: str, ow: str) -> str:
+    """A DuckDB list expression resizing ``image`` (RGB) to oh x ow by the bilinear rule:
+    per axis src = (dst + 0.5) * (in / out) - 0.5, taps max(floor(src), 0) and
+    min(ceil(src), in - 1), upper weight src - floor(src); rows are blended, then columns."""
+    sy = f"((i // ({ow} * 3)) + 0.5) * (image.height::DOUBLE / {oh}) - 0.5"
+    sx = f"(((i // 3) % {ow}) + 0.5) * (image.width::DOUBLE / {ow}) - 0.5"
+    y0, y1 = f"greatest(floor({sy}), 0)::BIGINT", f"least(ceil({sy}), image.height - 1)::BIGINT"
+    x0, x1 = f"greatest(floor({sx}), 0)::BIGINT", f"least(ceil({sx}), image.width - 1)::BIGINT"
+    fy, fx = f"({sy} - floor({sy}))", f"({sx} - floor({sx}))"
+
+    def px(y: str, x: str) -> str:
+        return f"image.pixels[({y} * image.width + {x}) * 3 + i % 3 + 1]::DOUBLE"
+
+    def row(x: str) -> str:
+        return f"({px(y0, x)} * (1 - {fy}) + {px(y1, x)} * {fy})"
+    return (f"list_transform(range({oh} * {ow} * 3), lambda i: "
+            f"CAST({row(x0)} * (1 - {fx}) + {row(x1)} * {fx} AS FLOAT))")
+
+
+RESIZE_BILINEAR_SQL = f"""
+SELECT image_id, {_bilinear_sql('64', '64')} AS pixels
+FROM ({VALID_SCENES_SQL}) WHERE image.channels = 3
+"""
+
+RESIZE_SHORT_SIDE_SQL = f"""
+WITH v AS (
+  SELECT image_id, image,
+         CAST(image.height * 32 // least(image.height, image.width) AS INTEGER) AS new_h,
+         CAST(image.width * 32 // least(image.height, image.width) AS INTEGER) AS new_w
+  FROM ({VALID_SCENES_SQL}) WHERE image.channels = 3)
+SELECT image_id, new_h, new_w, {_bilinear_sql('new_h', 'new_w')} AS pixels FROM v
+"""

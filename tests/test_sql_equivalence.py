@@ -74,6 +74,8 @@ CASES = {
     "prepare_grayscale_quarantine": (prepare.prepare_grayscale_quarantine,
                                      prepare.PREPARE_GRAYSCALE_QUARANTINE_SQL),
     "contact_sheets": (labelled.contact_sheets, labelled.CONTACT_SHEETS_SQL),
+    "resize_bilinear": (scenes.resize_bilinear, scenes.RESIZE_BILINEAR_SQL),
+    "resize_short_side": (scenes.resize_short_side, scenes.RESIZE_SHORT_SIDE_SQL),
 }
 
 
