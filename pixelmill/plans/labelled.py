@@ -280,3 +280,33 @@ SELECT sheet_id, CAST(images AS INTEGER) AS images, 128 AS height, 128 AS width,
       (((i // 384) % 32) * 32 + ((i // 3) % 128) % 32) * 3 + i % 3 + 1], 0)) AS pixels
 FROM s
 """
+
+# Reproducible orders are md5('seed:epoch:id') ascending, ties by id (never met in practice).
+_OBJECT_TRAIN = ("SELECT image_id FROM labelled_images WHERE lower(trim(dataset)) = 'objects' "
+                 "AND lower(trim(split)) = 'train'")
+
+SHUFFLE_EXAMPLES_SQL = f"""
+SELECT image_id, row_number() OVER (ORDER BY md5('0:0:' || image_id), image_id) - 1 AS pos
+FROM ({_OBJECT_TRAIN})
+"""
+
+EPOCH_SCHEDULE_SQL = f"""
+WITH e AS (SELECT o.image_id, CAST(k AS INTEGER) AS epoch
+           FROM ({_OBJECT_TRAIN}) o CROSS JOIN range(1, 11) AS t(k)),
+p AS (SELECT epoch, image_id,
+             row_number() OVER (PARTITION BY epoch
+                                ORDER BY md5('0:' || epoch || ':' || image_id), image_id) - 1 AS pos,
+             count(*) OVER (PARTITION BY epoch) AS n
+      FROM e)
+SELECT epoch, pos // 128 AS batch_id, CAST(pos % 128 AS INTEGER) AS slot, image_id
+FROM p WHERE pos < n - n % 128
+"""
+
+BALANCED_SAMPLE_SQL = f"""
+WITH d AS (
+  SELECT image_id, {_PLAIN_LABEL} AS label FROM labelled_images
+  WHERE lower(trim(dataset)) = 'digits' AND lower(trim(split)) = 'train')
+SELECT image_id, label FROM d WHERE label IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY label
+                           ORDER BY md5('42:' || label || ':' || image_id), image_id) <= 100
+"""

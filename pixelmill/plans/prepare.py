@@ -387,3 +387,58 @@ WHERE reason IS NOT NULL
 
 
 PREPARE_SCENES_QUARANTINE_SQL = _scene_quarantine_sql()
+
+
+_NORMALIZED = ("list_transform({px}, lambda x: CAST(CAST(x::DOUBLE / 127.5::DOUBLE AS FLOAT) "
+               "- 1.0::FLOAT AS FLOAT))")
+
+
+def _batched_sql(rows: str, seed: int, extra: str = "") -> str:
+    """Rows (with image_id) in md5('seed:0:id') order cut into full batches of 128."""
+    return f"""
+WITH r AS ({rows}),
+p AS (SELECT *, row_number() OVER (ORDER BY md5('{seed}:0:' || image_id), image_id) - 1 AS pos,
+             count(*) OVER () AS n FROM r)
+SELECT image_id{extra}, pos // 128 AS batch_id, CAST(pos % 128 AS INTEGER) AS slot, pixels
+FROM p WHERE pos < n - n % 128
+"""
+
+
+def _valid_sql(dataset: str, split: str, size: int, channels: int) -> str:
+    return (f"lower(trim(dataset)) = '{dataset}' AND lower(trim(split)) = '{split}' "
+            f"AND image IS NOT NULL AND image.height = {size} AND image.width = {size} "
+            f"AND image.channels = {channels} AND image.pixels IS NOT NULL "
+            f"AND len(image.pixels) = {size * size * channels} "
+            f"AND list_count(image.pixels) = len(image.pixels) "
+            f"AND list_min(image.pixels) >= 0 AND list_max(image.pixels) <= 255")
+
+
+PREPARE_UNLABELLED_SQL = _batched_sql(
+    f"SELECT image_id, {_NORMALIZED.format(px='image.pixels')} AS pixels FROM labelled_images "
+    f"WHERE {_valid_sql('objects', 'train', 32, 3)}", 0)
+
+PREPARE_BY_NAME_SQL = f"""
+SELECT CAST(image_id AS VARCHAR) AS id, batch_id, slot, pixels FROM ({PREPARE_UNLABELLED_SQL})
+"""
+
+PREPARE_BALANCED_SQL = _batched_sql(
+    f"SELECT image_id, label[1] AS label, {_NORMALIZED.format(px='image.pixels')} AS pixels "
+    f"FROM labelled_images WHERE {_valid_sql('digits', 'train', 32, 3)} "
+    f"AND label IS NOT NULL AND len(label) = 1 AND label[1] BETWEEN 0 AND 9", 42, ", label")
+
+PREPARE_GRAYSCALE_SQL = _batched_sql(
+    "SELECT image_id, " + _NORMALIZED.format(
+        px="flatten(list_transform(image.pixels, lambda v: [v, v, v]))") + " AS pixels "
+    f"FROM labelled_images WHERE {_valid_sql('handwritten', 'train', 28, 1)}", 0)
+
+WRITE_TRAINING_SHARDS_SQL = f"""
+WITH r AS (SELECT image_id, {_NORMALIZED.format(px='image.pixels')} AS pixels
+           FROM labelled_images WHERE {_valid_sql('objects', 'train', 32, 3)}),
+e AS (SELECT r.*, CAST(k AS INTEGER) AS epoch FROM r CROSS JOIN range(1, 11) AS t(k)),
+p AS (SELECT *, row_number() OVER (PARTITION BY epoch
+                                   ORDER BY md5('0:' || epoch || ':' || image_id), image_id) - 1
+                  AS pos,
+             count(*) OVER (PARTITION BY epoch) AS n FROM e)
+SELECT epoch, pos // 128 AS batch_id, CAST(pos % 128 AS INTEGER) AS slot, image_id, pixels
+FROM p WHERE pos < n - n % 128
+"""

@@ -10,7 +10,7 @@ import os
 import pytest
 
 from helpers import duckdb_rows, spark_rows
-from pixelmill.plans import catalog, labelled, latents, prepare, scenes, scores
+from pixelmill.plans import catalog, files, labelled, latents, prepare, scenes, scores
 from pixelmill.streaming import fingerprint_index
 
 CASES = {
@@ -85,3 +85,25 @@ def test_matches_sql(spark, name, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, sql = CASES[name]
     assert spark_rows(job(spark, root)) == duckdb_rows(root, sql)
+
+
+# Jobs whose order is reproducible by the md5 key; at sf0.1 they hold full batches of 128.
+ORDERED_CASES = {
+    "shuffle_examples": (labelled.shuffle_examples, labelled.SHUFFLE_EXAMPLES_SQL),
+    "epoch_schedule": (labelled.epoch_schedule, labelled.EPOCH_SCHEDULE_SQL),
+    "balanced_sample": (labelled.balanced_sample, labelled.BALANCED_SAMPLE_SQL),
+    "prepare_unlabelled": (prepare.prepare_unlabelled, prepare.PREPARE_UNLABELLED_SQL),
+    "prepare_by_name": (prepare.prepare_by_name, prepare.PREPARE_BY_NAME_SQL),
+    "prepare_balanced": (prepare.prepare_balanced, prepare.PREPARE_BALANCED_SQL),
+    "prepare_grayscale": (prepare.prepare_grayscale, prepare.PREPARE_GRAYSCALE_SQL),
+    "write_training_shards": (prepare.write_training_shards, prepare.WRITE_TRAINING_SHARDS_SQL),
+    "scan_image_files": (files.scan_image_files, files.SCAN_IMAGE_FILES_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+@pytest.mark.parametrize("name", sorted(ORDERED_CASES))
+def test_ordered_jobs_match_sql(spark, name, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    job, sql = ORDERED_CASES[name]
+    assert spark_rows(job(spark, root)) == duckdb_rows(root, sql)
