@@ -442,3 +442,38 @@ p AS (SELECT *, row_number() OVER (PARTITION BY epoch
 SELECT epoch, pos // 128 AS batch_id, CAST(pos % 128 AS INTEGER) AS slot, image_id, pixels
 FROM p WHERE pos < n - n % 128
 """
+
+
+def _prepare_scenes_sql() -> str:
+    from .scenes import VALID_SCENES_SQL, _bilinear_sql
+    rgb = ("CASE image.channels WHEN 3 THEN image.pixels "
+           "WHEN 1 THEN flatten(list_transform(image.pixels, lambda v: [v, v, v])) "
+           "ELSE list_transform(range(image.height * image.width * 3), "
+           "lambda i: image.pixels[(i // 3) * 4 + i % 3 + 1]) END")
+    resized = _bilinear_sql("64", "64", "h", "w", "rgb")
+    even = ("list_transform(range(32 * 32), lambda j: "
+            "q[((j // 32) * 2 * 64 + (j % 32) * 2) * 3 + 1] "
+            "+ q[((j // 32) * 2 * 64 + (j % 32) * 2) * 3 + 2] "
+            "+ q[((j // 32) * 2 * 64 + (j % 32) * 2) * 3 + 3])")
+    return f"""
+WITH v AS (
+  SELECT image_id, image.height AS h, image.width AS w, {rgb} AS rgb
+  FROM ({VALID_SCENES_SQL})
+  WHERE lower(trim(category)) = 'bedroom' AND lower(trim(split)) = 'train'),
+r AS (SELECT image_id, list_transform({resized}, lambda f: round_even(
+        least(greatest(f::DOUBLE, 0::DOUBLE), 255::DOUBLE), 0)::BIGINT) AS q FROM v),
+s AS (SELECT image_id, q, {even} AS s FROM r),
+b AS (SELECT image_id, q, array_to_string(list_transform(s, lambda x:
+        CASE WHEN x * 1024 > list_sum(s) THEN '1' ELSE '0' END), '') AS bits FROM s),
+f AS (SELECT image_id, q, md5(unbin(bits)) AS fingerprint FROM b),
+k AS (SELECT min(image_id) AS image_id FROM f GROUP BY fingerprint),
+n AS (SELECT f.image_id, {_NORMALIZED.format(px='f.q')} AS pixels
+      FROM f JOIN k USING (image_id)),
+p AS (SELECT *, row_number() OVER (ORDER BY md5('0:0:' || image_id), image_id) - 1 AS pos,
+             count(*) OVER () AS cnt FROM n)
+SELECT image_id, pos // 128 AS batch_id, CAST(pos % 128 AS INTEGER) AS slot, pixels
+FROM p WHERE pos < cnt - cnt % 128
+"""
+
+
+PREPARE_SCENES_SQL = _prepare_scenes_sql()

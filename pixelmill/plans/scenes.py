@@ -340,18 +340,19 @@ FROM v
 """
 
 
-def _bilinear_sql(oh: str, ow: str) -> str:
-    """A DuckDB list expression resizing ``image`` (RGB) to oh x ow by the bilinear rule:
+def _bilinear_sql(oh: str, ow: str, h: str = "image.height", w: str = "image.width",
+                  pixels: str = "image.pixels") -> str:
+    """A DuckDB list expression resizing an RGB image to oh x ow by the bilinear rule:
     per axis src = (dst + 0.5) * (in / out) - 0.5, taps max(floor(src), 0) and
     min(ceil(src), in - 1), upper weight src - floor(src); rows are blended, then columns."""
-    sy = f"((i // ({ow} * 3)) + 0.5) * (image.height::DOUBLE / {oh}) - 0.5"
-    sx = f"(((i // 3) % {ow}) + 0.5) * (image.width::DOUBLE / {ow}) - 0.5"
-    y0, y1 = f"greatest(floor({sy}), 0)::BIGINT", f"least(ceil({sy}), image.height - 1)::BIGINT"
-    x0, x1 = f"greatest(floor({sx}), 0)::BIGINT", f"least(ceil({sx}), image.width - 1)::BIGINT"
+    sy = f"((i // ({ow} * 3)) + 0.5) * ({h}::DOUBLE / {oh}) - 0.5"
+    sx = f"(((i // 3) % {ow}) + 0.5) * ({w}::DOUBLE / {ow}) - 0.5"
+    y0, y1 = f"greatest(floor({sy}), 0)::BIGINT", f"least(ceil({sy}), {h} - 1)::BIGINT"
+    x0, x1 = f"greatest(floor({sx}), 0)::BIGINT", f"least(ceil({sx}), {w} - 1)::BIGINT"
     fy, fx = f"({sy} - floor({sy}))", f"({sx} - floor({sx}))"
 
     def px(y: str, x: str) -> str:
-        return f"image.pixels[({y} * image.width + {x}) * 3 + i % 3 + 1]::DOUBLE"
+        return f"{pixels}[({y} * {w} + {x}) * 3 + i % 3 + 1]::DOUBLE"
 
     def row(x: str) -> str:
         return f"({px(y0, x)} * (1 - {fy}) + {px(y1, x)} * {fy})"

@@ -98,6 +98,7 @@ ORDERED_CASES = {
     "prepare_grayscale": (prepare.prepare_grayscale, prepare.PREPARE_GRAYSCALE_SQL),
     "write_training_shards": (prepare.write_training_shards, prepare.WRITE_TRAINING_SHARDS_SQL),
     "scan_image_files": (files.scan_image_files, files.SCAN_IMAGE_FILES_SQL),
+    "prepare_scenes": (prepare.prepare_scenes, prepare.PREPARE_SCENES_SQL),
 }
 
 
