@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import duckdb
+import numpy as np
 
 IMAGE_SCHEMA = ("image_id long, category string, split string, "
                 "image struct<height:int,width:int,channels:int,pixels:array<int>>")
@@ -49,3 +50,22 @@ def duckdb_rows(folder: str, sql: str) -> Counter:
 
 def spark_rows(df) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in df.collect())
+
+
+def brute_resize(img, out_h, out_w):
+    """Bilinear resize written per output value, straight from the definition."""
+    h, w, c = img.shape
+    out = np.zeros((out_h, out_w, c))
+    for oy in range(out_h):
+        sy = (oy + 0.5) * h / out_h - 0.5
+        y0, y1, fy = max(math.floor(sy), 0), min(math.ceil(sy), h - 1), sy - math.floor(sy)
+        for ox in range(out_w):
+            sx = (ox + 0.5) * w / out_w - 0.5
+            x0, x1, fx = max(math.floor(sx), 0), min(math.ceil(sx), w - 1), sx - math.floor(sx)
+            for ch in range(c):
+                top = img[y0, x0, ch] * (1 - fx) + img[y0, x1, ch] * fx
+                bottom = img[y1, x0, ch] * (1 - fx) + img[y1, x1, ch] * fx
+                out[oy, ox, ch] = top * (1 - fy) + bottom * fy
+    return out
+
+

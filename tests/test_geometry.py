@@ -2,33 +2,17 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from helpers import brute_resize
 from pixelmill.functions.geometry import resize_array, resize_crop_array
 from pixelmill.plans import scenes
 
 
-def brute_resize(img, out_h, out_w):
-    h, w, c = img.shape
-    out = np.zeros((out_h, out_w, c))
-    for oy in range(out_h):
-        sy = (oy + 0.5) * h / out_h - 0.5
-        y0, y1, fy = max(math.floor(sy), 0), min(math.ceil(sy), h - 1), sy - math.floor(sy)
-        for ox in range(out_w):
-            sx = (ox + 0.5) * w / out_w - 0.5
-            x0, x1, fx = max(math.floor(sx), 0), min(math.ceil(sx), w - 1), sx - math.floor(sx)
-            for ch in range(c):
-                top = img[y0, x0, ch] * (1 - fx) + img[y0, x1, ch] * fx
-                bottom = img[y1, x0, ch] * (1 - fx) + img[y1, x1, ch] * fx
-                out[oy, ox, ch] = top * (1 - fy) + bottom * fy
-    return out
-
-
 @settings(max_examples=40, deadline=None)
 @given(st.integers(1, 9), st.integers(1, 9), st.integers(1, 12), st.integers(1, 12),
        st.integers(0, 2 ** 31))

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
+from helpers import brute_resize
+from pixelmill.functions import codecs
+
 from pixelmill.plans import labelled, prepare
 from pixelmill.sources.files import NoImageFiles
 
@@ -53,3 +57,25 @@ def test_by_name_matches_preset(spark, root01):
     b = prepare.prepare_unlabelled(spark, root01).collect()
     assert sorted((r.id, r.batch_id, r.slot) for r in a) == \
         sorted((str(r.image_id), r.batch_id, r.slot) for r in b)
+
+
+def _brute_normalize(values):
+    return (np.float32(np.asarray(values, dtype=np.float64) / 127.5) - np.float32(1.0)).astype(
+        np.float32)
+
+
+def test_photo_presets_match_a_per_pixel_path(spark, root01):
+    photos = {r.path: r.content for r in
+              spark.read.parquet(f"{root01}/photo_files.parquet").collect()}
+    faces = prepare.prepare_faces(spark, root01).orderBy("batch_id", "slot").limit(6).collect()
+    for row in faces:
+        h, w, img = codecs.decode(photos[row.path])
+        want = _brute_normalize(np.floor(brute_resize(img.astype(float), 64, 64)))
+        assert np.allclose(np.array(row.pixels), want.ravel(), atol=1e-6)
+    crops = prepare.prepare_cropped(spark, root01).orderBy("batch_id", "slot").limit(6).collect()
+    for row in crops:
+        h, w, img = codecs.decode(photos[row.path])
+        pre = brute_resize(img.astype(float), 64, 64).astype(np.float32).astype(float)
+        small = brute_resize(pre, 32, 32).astype(np.float32)
+        want = _brute_normalize(small)
+        assert np.allclose(np.array(row.pixels), want.ravel(), atol=1e-6)
