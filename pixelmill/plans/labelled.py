@@ -155,7 +155,7 @@ def sample_per_class(rows: DataFrame, quota: int, seed: int = 42, id_col: str =
         return keyed.withColumn("__rank", rank).where(F.col("__rank") <= quota) \
             .drop("__rank", "__key")
     pos = with_positions(keyed, ["__key", id_col], [label], "__pos", groups_bound=1000)
-    return pos.where(F.col("__pos") < quota).drop("__pos", "__key")
+    return pos.where(F.col("__pos") < quota).select(*rows.columns)
 
 
 def balanced_sample(spark: SparkSession, root: str, num_labeled: int = 1000, classes: int = 10,

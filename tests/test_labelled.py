@@ -68,3 +68,20 @@ def test_exemplar_matrix_matches_members(spark):
         assert row.a_vec == members.get((pos[0], row.ord))
         assert row.b_vec == members.get((neg, row.ord))
         assert row.c_vec == members.get((pos[1], row.ord))
+
+
+def test_long_head_path_equals_short_one(spark, monkeypatch):
+    ids = spark.range(500).selectExpr("id * 7 % 1000 AS image_id").repartition(5)
+    short = sorted(labelled.head_ids(ids, 40).collect())
+    monkeypatch.setattr(labelled, "SMALL_HEAD", 5)
+    long = sorted(labelled.head_ids(ids, 40).collect())
+    assert short == long and [r.pos for r in sorted(long, key=lambda r: r.pos)] == list(range(40))
+
+
+def test_large_quota_path_equals_window_path(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id AS image_id",
+                                       "CAST(CASE WHEN id % 3 = 0 THEN 0 ELSE id % 10 END AS INT) AS label")
+    window = sorted(labelled.sample_per_class(rows, 7, seed=3).collect())
+    monkeypatch.setattr(labelled, "WINDOW_LIMIT_QUOTA", 2)
+    positions = sorted(labelled.sample_per_class(rows, 7, seed=3).collect())
+    assert window == positions and len(window) == 7 * 10
