@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import pixelmill.operators.positions as positions
 from pixelmill.operators import batching as ob
 from pixelmill.operators.positions import with_positions
 
@@ -70,3 +71,11 @@ def test_positions_equal_row_number_whatever_the_partitioning(spark, ids, parts,
     assert got == {i: p for p, i in enumerate(sorted(ids))}
     batches = ob.assign_batches(df, b).collect()
     assert len(batches) == len(ids) - len(ids) % b
+
+
+def test_offsets_without_broadcast(spark, monkeypatch):
+    df = spark.range(300).withColumnRenamed("id", "image_id").repartition(6)
+    small = sorted(with_positions(df, ["image_id"]).collect())
+    monkeypatch.setattr(positions, "MAX_BROADCAST_OFFSETS", 0)
+    large = sorted(positions.with_positions(df, ["image_id"]).collect())
+    assert small == large

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from pixelmill.functions import codecs
 from pixelmill.functions import network as nw
@@ -67,3 +68,9 @@ def test_feature_probe_both_classifiers(spark):
         row = models.discriminator_feature_probe(spark, _root(), classifier=classifier,
                                                  max_iter=5).first()
         assert row.train_rows > 0 and row.test_rows > 0 and 0.0 <= row.accuracy <= 1.0
+
+
+def test_weights_over_the_size_limit_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(nw, "MAX_MODEL_VALUES", 10)
+    with pytest.raises(ValueError, match="above 10"):
+        nw.load_weights(spark.read.parquet(f"{_root()}/model_weights.parquet"), models.GENERATOR)

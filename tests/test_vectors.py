@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from pixelmill.operators import vectors as ov
@@ -54,3 +55,11 @@ def test_sampled_latents_are_reproducible_and_in_range(spark):
     assert a == b and sorted(a) == list(range(50))
     assert all(len(z) == 100 and all(-1 <= v < 1 for v in z) for z in a.values())
     assert c != a[0]
+
+
+def test_too_many_noise_vectors_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(ov, "MAX_NOISE_VARIANTS", 1)
+    results = spark.createDataFrame([("r1", [1.0])], "recipe string, result array<double>")
+    noise = spark.createDataFrame([(1, [0.0]), (2, [0.1])], "variant int, delta array<double>")
+    with pytest.raises(ValueError, match="more than 1"):
+        ov.jitter(results, noise)
