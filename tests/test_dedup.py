@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import IMAGE_SCHEMA, scene_rows
@@ -101,3 +103,23 @@ def test_distinct_estimate_within_five_percent(spark):
     for category, n in exact.items():
         assert abs(est[category].distinct_estimate - n) <= 0.05 * n
         assert 1 <= n <= est[category].images
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 6), st.integers(1, 6), st.sampled_from([1, 3]),
+                          st.integers(0, 2 ** 31), st.integers(1, 40)), min_size=1, max_size=12))
+def test_dedup_laws_on_random_images(spark, specs):
+    rows, shifted = [], set()
+    for k, (h, w, c, seed, shift) in enumerate(specs):
+        base = np.random.default_rng(seed).integers(0, 200, h * w * c)
+        rows.append((k, "bedroom", "train", (h, w, c, base)))
+        rows.append((1000 + k, "bedroom", "train", (h, w, c, base + shift)))
+        shifted.add(1000 + k)
+    images = spark.createDataFrame(scene_rows(rows), IMAGE_SCHEMA)
+    kept = dd.dedup_images(images).collect()
+    assert not {r.image_id for r in kept} & shifted
+    assert len({r.fingerprint for r in kept}) == len(kept)
+    again = dd.dedup_images(images.join(spark.createDataFrame([(r.image_id,) for r in kept],
+                                                              "image_id long"), "image_id",
+                                        "left_semi")).collect()
+    assert sorted(again) == sorted(kept)
