@@ -12,7 +12,7 @@ from pixelmill.functions import codecs
 from pixelmill.operators.sheets import write_sheets
 from pixelmill.plans import files, labelled, prepare, scenes
 from pixelmill.streaming import fingerprint_index as fx
-from pixelmill.streaming.ingest import read_outputs, start_ingest_stream
+from pixelmill.streaming.ingest import batch_writer, read_outputs, start_ingest_stream
 
 
 def _root(scale="sf0.01"):
@@ -139,3 +139,13 @@ def test_day_filter_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [r.ingested_at for r in rows] == [dt.datetime(2026, 1, 2, 0, 30)]
+
+
+def test_replayed_micro_batch_is_not_doubled(spark, scratch):
+    photos = files.photo_files(spark, _root()).select("path", "content")
+    images_dir, rejects_dir = os.path.join(scratch, "i"), os.path.join(scratch, "r")
+    write = batch_writer(images_dir, rejects_dir)
+    write(photos, 7)
+    write(photos, 7)
+    images, rejects = read_outputs(spark, images_dir, rejects_dir)
+    assert images.count() + rejects.count() == photos.count()
