@@ -24,3 +24,12 @@ def test_run_writes_parquet(spark, scratch):
     main(["labelled.class_counts", "--tables", tables, "--out", out, "--param", "num_labeled=50"])
     rows = spark.read.parquet(out).collect()
     assert rows and all(r.take <= 5 for r in rows)
+
+
+def test_bad_arguments_are_refused():
+    with pytest.raises(SystemExit):
+        parse_params(["no_equals_sign"])
+    with pytest.raises(SystemExit):
+        find_job("discriminator_loss")
+    with pytest.raises(SystemExit):
+        find_job("scores._nothing")
