@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -71,46 +74,28 @@ def apply_job_defaults(spark: SparkSession) -> None:
         spark.conf.set(key, str(ARROW_BATCH_ROWS))
 
 
-def _local_path(uri: str) -> str | None:
-    """The plain path of a ``file:`` or scheme-less URI, else None (a remote file system)."""
-    if uri.startswith("file:"):
-        return "/" + uri[len("file:"):].lstrip("/")
-    if "://" not in uri:
-        return uri
-    return None
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers once per application, as ``addPyFile`` does for
-    any dependency, so the Arrow functions defined here can run on the executors.
+    """Send this package to the Python workers once per application, so the Arrow functions
+    defined here can run on the executors.
 
-    Skipped when the package was already deployed with the application
-    (``spark.submit.pyFiles``). The archive is written under the shared checkpoint folder when
-    that folder is on a file system this process can write directly.
+    The archive is built in a temporary folder of the driver's machine; ``addPyFile`` serves it
+    to the executors, so neither a checkpoint folder nor shared storage is needed. Skipped when
+    the package was already deployed with the application (``spark.submit.pyFiles``).
     """
-    import os
-    import zipfile
-
     apply_job_defaults(spark)
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    if "pixelmill" in spark.conf.get("spark.submit.pyFiles", ""):
-        _SHIPPED.add(app)
-        return
-    target = _local_path(scratch_path(spark, "code"))
-    if target is None:
-        raise RuntimeError("deploy pixelmill with --py-files when spark.checkpoint.dir is remote")
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "pixelmill.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    if "pixelmill" not in spark.conf.get("spark.submit.pyFiles", ""):
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="pixelmill-code-"), "pixelmill.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
 
