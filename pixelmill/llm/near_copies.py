@@ -157,14 +157,16 @@ def near_copy_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Documents are near copies if their runs of five words, counted with repeats, have a weighted
     Jaccard similarity of at least ``similarity``; classes are the connected components of that
     relation. Case and white space do not matter. Texts without a word, null ones included, are
-    copies of nothing. Rows that share an id are one document. Rows without an id get no class, and
+    copies of each other. Rows that share an id are one document. Rows without an id get no class, and
     an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sketches = sketch_documents(texts).checkpoint()
-    known = sketches.filter(F.col("id").isNotNull() & F.col("signature").isNotNull())
+    wordless = F.col("signature").isNull()
+    sketches = sketch_documents(texts).withColumn(
+        "copy_of", F.when(wordless, F.lit(b"")).otherwise(F.col("copy_of"))).checkpoint()
+    known = sketches.filter(F.col("id").isNotNull())
     first = known.groupBy("copy_of").agg(F.min(F.struct("id", "signature")).alias("first"))
     first = first.select("copy_of", "first.*")
 
@@ -181,7 +183,7 @@ def near_copy_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
             yield from table.select(["a", "b"]).filter(pa.array(alike >= similarity)).to_batches()
 
     kind = docs.schema[id_column].dataType.simpleString()
-    pairs = _with_both(meeting_pairs(first), first, "signature").mapInArrow(
+    pairs = _with_both(meeting_pairs(first.filter(~wordless)), first, "signature").mapInArrow(
         agreement, f"a {kind}, b {kind}, share double").filter(
         F.col("share") > SURELY_NOT).checkpoint()
     # Sure pairs are joined first; only pairs that would still join two classes need their texts.
@@ -203,6 +205,17 @@ def near_copy_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.when(F.col("id").isNotNull(), F.coalesce("class_size", F.lit(1))).alias("class_size"))
 
 
+def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                        similarity: float = SIMILARITY) -> DataFrame:
+    """One document of each class of near copies: the one with the lowest id. Rows that share an
+    id become one row; rows without an id all stay."""
+    others = near_copy_classes(docs, id_column, text_column, similarity).filter(
+        F.col(id_column) != F.col("class_id")).select(id_column).distinct()
+    named = docs.filter(F.col(id_column).isNotNull()).join(others, id_column, "left_anti")
+    return named.dropDuplicates([id_column]).select(docs.columns).union(
+        docs.filter(F.col(id_column).isNull()))
+
+
 def classify_corpus(spark: SparkSession, root: str) -> DataFrame:
     """The near-copy class of every document of the ``documents`` table."""
     return near_copy_classes(spark.read.parquet(table_path(root, "documents")))

@@ -25,6 +25,8 @@ WINDOW = 12
 MIN_WORDS = 50
 # Cost of each word that a chain skips in either document, against 1 for each word it matches.
 GAP_COST = 0.25
+# Words that a chain must cover: the texts may add up to a window of words on either side.
+LEAST_CHAINED = MIN_WORDS - 2 * (WINDOW + SEED_WORDS)
 # Part of a passage's words that must be equal.
 MIN_MATCHED = 0.8
 
@@ -151,9 +153,11 @@ def _chains_of(links: np.ndarray) -> Iterator[pa.RecordBatch]:
     out: list[tuple] = []
     for a, b in zip(pair, np.append(pair[1:], len(first)), strict=True):
         bx, by, bn = x[first[a:b]], y[first[a:b]], length[a:b]
-        for chain in chain_blocks(bx, by, bn) if b - a > 1 else [[0]]:
-            # The texts may add up to a window of words on either side.
-            if bx[chain[-1]] + bn[chain[-1]] - bx[chain[0]] >= MIN_WORDS - 2 * (WINDOW + SEED_WORDS):
+        for i, chain in enumerate(chain_blocks(bx, by, bn) if b - a > 1 else [[0]]):
+            # Where one word repeats over and over, all its seeds lead to one place: the chain is
+            # short, but the alignment will follow the words from there.
+            covered = bn.sum() if i == 0 else bx[chain[-1]] + bn[chain[-1]] - bx[chain[0]]
+            if covered >= LEAST_CHAINED:
                 out.append((int(source[first[a]]), int(doc[first[a]]), bx[chain].tolist(),
                             by[chain].tolist(), bn[chain].tolist()))
     if out:
