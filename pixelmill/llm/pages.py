@@ -147,6 +147,7 @@ def style_tree(pages: DataFrame, min_importance: float = MIN_IMPORTANCE,
                min_pages: int = MIN_PAGES) -> DataFrame:
     """The unimportant paths of each host. ``pages`` has ``host`` and ``html``.
 
+    What lies in a declared article is never judged: its heading may well be the same everywhere.
     Copies of a page count once, so a page that a host serves many times stays important.
     """
     def styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +172,8 @@ def style_tree(pages: DataFrame, min_importance: float = MIN_IMPORTANCE,
     return (totals.groupBy("host", "path")
             .agg(F.max("total").alias("total"),
                  F.max(F.when(F.col("total") > 1, importance).otherwise(1.0)).alias("importance"))
-            .filter((F.col("total") >= min_pages) & (F.col("importance") < min_importance))
+            .filter((F.col("total") >= min_pages) & (F.col("importance") < min_importance)
+                    & ~F.col("path").rlike(r"/(article|main)([./]|$)"))
             .groupBy("host").agg(F.collect_list("path").alias("unimportant")))
 
 

@@ -29,12 +29,12 @@ MAX_REPEATED_PERCENT = 50
 MAX_FALSE_REJECTION = 0.01
 ERROR = 0.05
 
-# Each rule's share, and the cutoffs to test from the mildest to the strictest.
+# The counts whose ratio each rule limits, and the cutoffs to test from the mildest to the strictest.
 RULES = {
-    "symbols": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "capitals": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "repeated_words": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
+    "symbols": ("n_symbols", "word_chars"),
+    "capitals": ("n_capitals", "word_chars"),
+    "repeated_lines": ("n_dup_lines", "n_lines"),
+    "repeated_words": ("n_repeat_words", "n_words"),
 }
 CUTOFFS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03)
 
@@ -92,6 +92,11 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         .drop("body", "words", "lines", "runs", "bits", "ordered", "found"))
 
 
+def _share(rule: str) -> Column:
+    part, whole = RULES[rule]
+    return F.col(part) / F.greatest(whole, F.lit(1))
+
+
 def rejection_is_rare(rejected: Column, good: Column, share: float, error: float) -> Column:
     """Whether ``rejected`` of ``good`` documents proves a true rejection rate below ``share``:
     the exact binomial chance of so few rejections at that rate must not exceed ``error``.
@@ -123,8 +128,8 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, stratum: Column,
     """
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
-    counts = [F.count(F.when((F.col("quality") == q) & (share > cutoff), 1)).alias(f"{name}_{q}_{i}")
-              for name, share in RULES.items() for i, cutoff in enumerate(CUTOFFS) for q in (0, 1)]
+    counts = [F.count(F.when((F.col("quality") == q) & (_share(name) > cutoff), 1)).alias(
+        f"{name}_{q}_{i}") for name in RULES for i, cutoff in enumerate(CUTOFFS) for q in (0, 1)]
     table = measured.join(known, "doc_id").groupBy(stratum.alias("stratum")).agg(
         F.count(F.when(F.col("quality") == 1, 1)).alias("good"),
         F.count(F.when(F.col("quality") == 0, 1)).alias("bad"), *counts)
@@ -164,7 +169,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     # The rules only decide about texts that pass the base checks, so only those are labelled cases.
     cutoffs = choose_cutoffs(measured.filter(~base_failed), labels, stratum)
-    broken = [F.coalesce(share > F.col(name), F.lit(False)) for name, share in RULES.items()]
+    broken = [F.coalesce(_share(name) > F.col(name), F.lit(False)) for name in RULES]
     rejected = broken[0]
     for rule in broken[1:]:
         rejected = rejected | rule
