@@ -45,7 +45,7 @@ def epoch_schedule(ids: DataFrame, epochs: int = 10, batch_size: int = 128, seed
     narrow = (ids.select(id_col).distinct()
               .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(int(epochs)))))
               .withColumn("__key", shuffle_key(seed, F.col("epoch"), id_col)))
-    batched = with_batches(narrow, ["__key", id_col], batch_size, ["epoch"], groups_bound=epochs)
+    batched = with_batches(narrow, ["__key", id_col], batch_size, ["epoch"])
     return batched.select(F.col("epoch").cast("int"), "batch_id", "slot", id_col)
 
 
@@ -55,9 +55,3 @@ def unbatch(batches: DataFrame, keys: tuple[str, ...], values: str, pos_col: str
     out = value_col or values
     return batches.select(*keys, F.posexplode_outer(values).alias(pos_col, out)).where(
         F.col(pos_col).isNotNull())
-
-
-def head_positions(ids: DataFrame, n: int, id_col: str = "image_id") -> DataFrame:
-    """(id, pos) of the first n ids in ascending order, or all when fewer."""
-    pos = with_positions(ids.select(id_col).distinct(), [id_col])
-    return pos.where(F.col("pos") < n).select(id_col, "pos")

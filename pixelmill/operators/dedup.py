@@ -69,8 +69,9 @@ def estimate_distinct(fps: DataFrame, group: str = "category", id_col: str = "im
     the dedup state of a group will grow.
     """
     g = F.lower(F.trim(group)).alias("category")
-    return (fps.select(g, id_col, "fingerprint")
+    # Distinct rows first: next to an exact distinct count, every image would carry a sketch.
+    return (fps.select(g, id_col, "fingerprint").distinct()
             .groupBy("category")
-            .agg(F.countDistinct(id_col).alias("images"),
+            .agg(F.count(F.lit(1)).alias("images"),
                  F.approx_count_distinct("fingerprint", rsd).cast("double")
                  .alias("distinct_estimate")))

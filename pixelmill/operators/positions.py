@@ -15,19 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest offsets table (groups x partitions) sent to every task; beyond it a shuffle join.
-MAX_BROADCAST_OFFSETS = 2_000_000
-
 
 def with_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
-                   pos_col: str = "pos", total_col: str | None = None,
-                   groups_bound: int = 1) -> DataFrame:
+                   pos_col: str = "pos", total_col: str | None = None) -> DataFrame:
     """Add ``pos``, the 0-based place of each row in ``order_cols`` order within its group.
 
     ``order_cols`` must make rows unique within a group, so the positions are deterministic.
     Keep ``df`` narrow (ids and keys); join wide columns back afterwards. ``total_col``, when
-    given, receives the row count of the group. ``groups_bound`` is an upper bound on the number
-    of groups, used to decide whether the offsets table may be broadcast.
+    given, receives the row count of the group. Rows whose group is null form a group of their own.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     tagged = (df.repartitionByRange(*[F.col(c) for c in group_cols + order_cols])
@@ -44,16 +39,19 @@ def with_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequenc
         whole = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
         offsets = offsets.withColumn(total_col, F.sum("__n").over(whole))
     offsets = offsets.drop("__n")
-    parts = tagged.rdd.getNumPartitions()
-    if parts * max(groups_bound, 1) <= MAX_BROADCAST_OFFSETS:
+    if not group_cols:
+        # One row per partition.
         offsets = F.broadcast(offsets)
-    out = tagged.join(offsets, group_cols + ["__part"])
+    keys = [*group_cols, "__part"]
+    same = [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in keys]
+    out = tagged.join(offsets.withColumnsRenamed({c: f"__of_{c}" for c in keys}), same).drop(
+        *[f"__of_{c}" for c in keys])
     return (out.withColumn(pos_col, F.col("__offset") + F.col("__row") - F.col("__first"))
                .drop("__part", "__row", "__first", "__offset"))
 
 
 def with_batches(df: DataFrame, order_cols: Sequence[str], batch_size: int = 128,
-                 group_cols: Sequence[str] = (), groups_bound: int = 1) -> DataFrame:
+                 group_cols: Sequence[str] = ()) -> DataFrame:
     """Cut rows, in ``order_cols`` order, into full batches; drop the short remainder.
 
     With 0-based ``pos`` among ``n`` rows: ``batch_id = pos div b``, ``slot = pos mod b``, and
@@ -62,7 +60,7 @@ def with_batches(df: DataFrame, order_cols: Sequence[str], batch_size: int = 128
     if batch_size < 1:
         raise ValueError(f"batch size must be at least 1, got {batch_size}")
     b = F.lit(batch_size).cast("long")
-    pos = with_positions(df, order_cols, group_cols, "__pos", "__total", groups_bound)
+    pos = with_positions(df, order_cols, group_cols, "__pos", "__total")
     return (pos.where(F.col("__pos") < F.col("__total") - F.col("__total") % b)
                .withColumn("batch_id", F.floor(F.col("__pos") / b).cast("long"))
                .withColumn("slot", (F.col("__pos") % b).cast("int"))

@@ -7,7 +7,7 @@ trimming and lower-casing, so the raw names may differ in case or carry stray sp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import pixels as fi
@@ -24,13 +24,6 @@ DATASET_SPLITS = {
     "handwritten": ("train", "test"),
 }
 
-# Largest head taken with a single ordered limit; longer heads use distributed positions.
-SMALL_HEAD = 100_000
-
-# Largest per-class quota drawn with a ranking window; Spark then keeps at most that many rows
-# per class in each map task before the shuffle, so a crowded class cannot swamp one task.
-WINDOW_LIMIT_QUOTA = 1000
-
 
 def labelled(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "labelled_images")
@@ -115,12 +108,9 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def head_ids(ids: DataFrame, n: int, id_col: str = "image_id") -> DataFrame:
-    """(id, pos) of the first n ids in ascending order, or all of them when fewer."""
-    if n <= SMALL_HEAD:
-        top = ids.select(id_col).orderBy(id_col).limit(int(n))
-        return top.select(id_col, (F.row_number().over(Window.orderBy(id_col)) - 1)
-                          .cast("long").alias("pos"))
-    return ob.head_positions(ids, n, id_col)
+    """(id, pos) of the first n rows in ascending id order, or all of them when fewer. Repeated
+    ids each keep their place."""
+    return with_positions(ids.select(id_col), [id_col]).where(F.col("pos") < n)
 
 
 def head_slice(spark: SparkSession, root: str, dataset: str = "digits", split: str = "train",
@@ -146,15 +136,10 @@ def sample_per_class(rows: DataFrame, quota: int, seed: int = 42, id_col: str =
     """Up to ``quota`` rows per class, without replacement, reproducibly.
 
     Rows are ranked by ``md5('seed:class:id')``, so the choice depends only on the seed and the
-    data. Small quotas rank with a window that Spark limits inside each map task; large quotas
-    use distributed positions, which split a crowded class over many tasks.
+    data. The ranks are distributed positions, which split a crowded class over many tasks.
     """
     keyed = rows.withColumn("__key", ob.shuffle_key(seed, F.col(label), id_col))
-    if quota <= WINDOW_LIMIT_QUOTA:
-        rank = F.row_number().over(Window.partitionBy(label).orderBy("__key", id_col))
-        return keyed.withColumn("__rank", rank).where(F.col("__rank") <= quota) \
-            .drop("__rank", "__key")
-    pos = with_positions(keyed, ["__key", id_col], [label], "__pos", groups_bound=1000)
+    pos = with_positions(keyed, ["__key", id_col], [label], "__pos")
     return pos.where(F.col("__pos") < quota).select(*rows.columns)
 
 

@@ -56,12 +56,13 @@ def validate_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_images(spark: SparkSession, root: str, network: str = GENERATOR) -> DataFrame:
-    """(vec_id, height, width, pixels): the generator's 32x32 RGB image, values in [-1, 1],
-    for every usable latent vector."""
+    """(vec_id, height, width, pixels): the generator's RGB image, values in [-1, 1], for
+    every usable latent vector. The network sets the size."""
     gen = Model(spark, _weights(spark, root), network)
     lat = spread_for_compute(read_table(spark, root, "latents").where(usable("z")))
-    return lat.select("vec_id", F.lit(SIDE).alias("height"), F.lit(SIDE).alias("width"),
-                      gen.generate("z").alias("pixels"))
+    side = F.sqrt(F.size("pixels") / 3).cast("int")
+    return lat.select("vec_id", gen.generate("z").alias("pixels")).select(
+        "vec_id", side.alias("height"), side.alias("width"), "pixels")
 
 
 def _object_images(spark, root, split: str | None = None) -> DataFrame:
@@ -72,7 +73,7 @@ def _object_images(spark, root, split: str | None = None) -> DataFrame:
 def score_images(spark: SparkSession, root: str, network: str = DISCRIMINATOR) -> DataFrame:
     """(image_id, logit): the discriminator's logit for every valid 32x32 object image."""
     disc = Model(spark, _weights(spark, root), network)
-    rows = spread_for_compute(_object_images(spark, root))
+    rows = _object_images(spark, root)
     return rows.select("image_id", disc.score(fi.normalize_values("image.pixels")).alias("logit"))
 
 
@@ -182,7 +183,7 @@ def discriminator_feature_probe(spark: SparkSession, root: str, classifier: str
     disc = Model(spark, _weights(spark, root), DISCRIMINATOR)
     rows = _object_images(spark, root).withColumn("label", ol.plain_label("label")) \
         .where(F.col("label").isNotNull())
-    feats = spread_for_compute(rows).select(
+    feats = rows.select(
         F.lower(F.trim("split")).alias("split"), F.col("label").cast("double").alias("label"),
         array_to_vector(disc.features(fi.normalize_values("image.pixels"))).alias("features")
     ).checkpoint()

@@ -274,8 +274,8 @@ def write_training_shards(spark: SparkSession, root: str, epochs: int = 10, b: i
 
     Each epoch's permutation is computed on ids; the pixels join once per (epoch, image).
     Shards are range-partitioned by (epoch, batch_id) and sorted by slot, so each file holds
-    consecutive whole batches a trainer can stream in order. Writing overwrites the epochs it
-    produces, so a rerun replaces shards instead of adding.
+    consecutive whole batches a trainer can stream in order. A rerun replaces all
+    shards of the folder, also those of epochs that it does not produce.
     """
     target = out_dir or scratch_path(spark, "shards")
     rows = _rgb32(ol.dataset_rows(pl.labelled(spark, root), "objects", "train"))
@@ -285,7 +285,7 @@ def write_training_shards(spark: SparkSession, root: str, epochs: int = 10, b: i
         fi.normalize_values("image.pixels").alias("pixels"))
     (shards.repartitionByRange("epoch", "batch_id")
      .sortWithinPartitions("epoch", "batch_id", "slot")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("epoch").parquet(target))
     back = spark.read.schema(SHARD_SCHEMA).parquet(target)
     return back.select(F.col("epoch").cast("int"), "batch_id", "slot", "image_id", "pixels")

@@ -100,11 +100,6 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def spread_for_compute(df, per_core: int = 2):
-    """Repartition a small-but-expensive input (latent vectors, images headed for a network)
-    across the cluster when its scan gave fewer partitions than cores. Such tables are a few
-    bytes per row but cost milliseconds of compute per row, so a scan that packs them into a
-    handful of splits would leave most executors idle. Larger inputs are left as they are."""
-    target = df.sparkSession.sparkContext.defaultParallelism * per_core
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    """Deal narrow rows that cost milliseconds of compute each, such as latent vectors, over the
+    whole cluster; their scan would pack them into a handful of tasks."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism * per_core)

@@ -32,7 +32,8 @@ class PngFolderWriter(DataSourceWriter):
         for row in iterator:
             name, content = row["name"], row["content"]
             if name is None or content is None or "/" in name:
-                continue
+                raise ValueError(f"cannot write a file named {name!r} with "
+                                 f"{'no' if content is None else 'its'} content")
             target = os.path.join(self.folder, name)
             partial = f"{target}.{uuid.uuid4().hex}.part"
             with open(partial, "wb") as fh:
@@ -55,6 +56,8 @@ class PngFolderDataSource(DataSource):
             raise ValueError("pngfolder needs a target folder: .save(folder)")
         if folder.startswith("file:"):
             folder = "/" + folder[len("file:"):].lstrip("/")
+        elif "://" in folder:
+            raise ValueError(f"pngfolder writes to mounted folders only, not to {folder}")
         return PngFolderWriter(folder)
 
 

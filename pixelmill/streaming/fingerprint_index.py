@@ -63,9 +63,14 @@ def merge_days(scenes: DataFrame, days: list[dt.date], index_dir: str) -> None:
      .partitionBy("day").parquet(index_dir))
 
 
+# Stated, because an index without a single valid image holds no file to infer it from.
+INDEX_SCHEMA = ("fingerprint string, keeper long, images long, first_seen timestamp_ntz, "
+                "last_seen timestamp_ntz, day date")
+
+
 def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
     """One row per fingerprint: keeper, images, first_seen, last_seen over all merged days."""
-    return (spark.read.parquet(index_dir).groupBy("fingerprint")
+    return (spark.read.schema(INDEX_SCHEMA).parquet(index_dir).groupBy("fingerprint")
             .agg(F.min("keeper").alias("keeper"), F.sum("images").cast("long").alias("images"),
                  F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))
 

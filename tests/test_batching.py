@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-import pixelmill.operators.positions as positions
 from pixelmill.operators import batching as ob
 from pixelmill.operators.positions import with_positions
 
@@ -73,9 +72,8 @@ def test_positions_equal_row_number_whatever_the_partitioning(spark, ids, parts,
     assert len(batches) == len(ids) - len(ids) % b
 
 
-def test_offsets_without_broadcast(spark, monkeypatch):
-    df = spark.range(300).withColumnRenamed("id", "image_id").repartition(6)
-    small = sorted(with_positions(df, ["image_id"]).collect())
-    monkeypatch.setattr(positions, "MAX_BROADCAST_OFFSETS", 0)
-    large = sorted(positions.with_positions(df, ["image_id"]).collect())
-    assert small == large
+def test_rows_without_a_group_keep_their_places(spark):
+    rows = [(i, None if i % 3 == 0 else i % 3) for i in range(60)]
+    df = spark.createDataFrame(rows, "image_id long, label int").repartition(6)
+    got = {r.image_id: r.pos for r in with_positions(df, ["image_id"], ["label"]).collect()}
+    assert got == {i: i // 3 for i in range(60)}

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from pixelmill.operators.batching import shuffle_key
 from pixelmill.plans import labelled, latents, prepare
 
 
@@ -70,18 +74,17 @@ def test_exemplar_matrix_matches_members(spark):
         assert row.c_vec == members.get((pos[1], row.ord))
 
 
-def test_long_head_path_equals_short_one(spark, monkeypatch):
-    ids = spark.range(500).selectExpr("id * 7 % 1000 AS image_id").repartition(5)
-    short = sorted(labelled.head_ids(ids, 40).collect())
-    monkeypatch.setattr(labelled, "SMALL_HEAD", 5)
-    long = sorted(labelled.head_ids(ids, 40).collect())
-    assert short == long and [r.pos for r in sorted(long, key=lambda r: r.pos)] == list(range(40))
+def test_head_keeps_repeated_ids_in_order(spark):
+    ids = spark.range(500).selectExpr("id * 7 % 300 AS image_id").repartition(5)
+    ordered = sorted(r.image_id for r in ids.collect())
+    got = sorted((r.pos, r.image_id) for r in labelled.head_ids(ids, 40).collect())
+    assert got == list(enumerate(ordered[:40]))
 
 
-def test_large_quota_path_equals_window_path(spark, monkeypatch):
+def test_sample_takes_the_lowest_keys_of_each_class(spark):
     rows = spark.range(600).selectExpr("id AS image_id",
                                        "CAST(CASE WHEN id % 3 = 0 THEN 0 ELSE id % 10 END AS INT) AS label")
-    window = sorted(labelled.sample_per_class(rows, 7, seed=3).collect())
-    monkeypatch.setattr(labelled, "WINDOW_LIMIT_QUOTA", 2)
+    rank = Window.partitionBy("label").orderBy(shuffle_key(3, F.col("label"), "image_id"))
+    window = sorted(rows.withColumn("n", F.row_number().over(rank)).where("n <= 7").drop("n").collect())
     positions = sorted(labelled.sample_per_class(rows, 7, seed=3).collect())
     assert window == positions and len(window) == 7 * 10

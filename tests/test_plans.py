@@ -32,11 +32,10 @@ def test_cross_split_hashes_each_image_once(spark, capsys):
     assert plan.split("\n\n")[0].count("ArrowEvalPython") == 2
 
 
-def test_class_sample_limits_before_the_shuffle(spark, capsys):
+def test_class_sample_sends_no_class_to_one_task(spark, capsys):
     plan = plan_of(labelled.balanced_sample(spark, _root()), capsys)
     tree = plan.split("\n\n")[0]
-    assert tree.count("WindowGroupLimit") == 2
-    assert tree.index("Exchange") < tree.rindex("WindowGroupLimit")
+    assert "hashpartitioning(label" not in tree
 
 
 def test_score_losses_read_only_their_columns(spark, capsys):
