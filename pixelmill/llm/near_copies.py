@@ -26,6 +26,8 @@ RUN_WORDS = 5
 COORDINATES = 128
 # Coordinates that must agree for two documents to meet, and how many groups of that length.
 BANDS = {4: 16, 8: 8}
+# Leaders that the members of a bucket are compared with, one after the other.
+TURNS = 2
 # Shares of agreeing coordinates that settle a pair: nearly four standard errors from the limit.
 SURELY, SURELY_NOT = 0.92, 0.66
 
@@ -131,22 +133,33 @@ def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
         values.select(F.col("id").alias("b"), F.col(name).alias("right")), "b")
 
 
-def meeting_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs of documents to compare. ``sketches`` has one row for each distinct text.
-
-    Documents meet in a bucket if some group of coordinates agrees, and each is compared with the
-    lowest id there, so a bucket of any size gives fewer pairs than members. Longer groups make
-    finer buckets, where close relatives within a large family have a lowest id of their own.
-    """
+def bucket_members(sketches: DataFrame) -> DataFrame:
+    """``id`` and ``bucket``, a row for each group of coordinates of each distinct text. Longer
+    groups make finer buckets, where close relatives within a large family meet among themselves."""
     groups = [F.struct(F.lit(100 * size + i).alias("band"), F.substring(
         "signature", 2 * size * i + 1, 2 * size).alias("value"))
         for size, n in BANDS.items() for i in range(n)]
-    members = sketches.select("id", F.explode(F.array(*groups)).alias("group")).select(
+    return sketches.select("id", F.explode(F.array(*groups)).alias("group")).select(
         "id", F.xxhash64("group").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("id").alias("b"), F.count("*").alias("n")).filter(
-        "n > 1").drop("n")
-    return members.join(leaders, "bucket").filter(F.col("id") != F.col("b")).select(
-        F.col("id").alias("a"), "b").distinct()
+
+
+def with_leaders(members: DataFrame, turn: int) -> DataFrame:
+    """Add ``leader`` and its class ``leader_root`` to the members of buckets that hold several
+    classes, ``root``. The first turn takes the lowest id of a bucket, later ones draw one for
+    each bucket, so a document left over meets many members of its family. A bucket of any size
+    gives fewer pairs than members in each turn."""
+    order = F.xxhash64("id", "bucket", F.lit(turn)) if turn else F.col("id")
+    leaders = members.groupBy("bucket").agg(
+        F.min(F.struct(order.alias("order"), "id", "root")).alias("first"),
+        F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    return members.join(leaders.select("bucket", F.col("first.id").alias("leader"),
+                                       F.col("first.root").alias("leader_root")), "bucket")
+
+
+def _with_root(rows: DataFrame, roots: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the class of the document in ``column``; a document without links is its own."""
+    found = roots.select(F.col("node").alias(column), F.col("root").alias(name))
+    return rows.join(found, column, "left").withColumn(name, F.coalesce(name, column))
 
 
 def near_copy_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -156,7 +169,8 @@ def near_copy_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     Documents are near copies if their runs of five words, counted with repeats, have a weighted
     Jaccard similarity of at least ``similarity``; classes are the connected components of that
-    relation. Case and white space do not matter. Texts without a word, null ones included, are
+    relation. Two documents of a large family that are each unlike all leaders of their buckets can
+    stay apart. Case and white space do not matter. Texts without a word, null ones included, are
     copies of each other. Rows that share an id are one document. Rows without an id get no class, and
     an empty table gives no rows.
     """
@@ -183,18 +197,26 @@ def near_copy_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
             yield from table.select(["a", "b"]).filter(pa.array(alike >= similarity)).to_batches()
 
     kind = docs.schema[id_column].dataType.simpleString()
-    pairs = _with_both(meeting_pairs(first.filter(~wordless)), first, "signature").mapInArrow(
-        agreement, f"a {kind}, b {kind}, share double").filter(
-        F.col("share") > SURELY_NOT).checkpoint()
-    # Sure pairs are joined first; only pairs that would still join two classes need their texts.
-    sure = pairs.filter(F.col("share") >= SURELY).select("a", "b")
-    roots = connected_components(sure, "a", "b")
-    for end in ("a", "b"):
-        pairs = pairs.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")),
-                           end, "left").withColumn(f"{end}_root", F.coalesce(f"{end}_root", end))
-    unsure = pairs.filter(F.col("a_root") != F.col("b_root")).select("a", "b")
-    links = _with_both(unsure, texts, "text").mapInArrow(compare, f"a {kind}, b {kind}")
-    roots = connected_components(sure.union(links), "a", "b")
+    members = bucket_members(first.filter(~wordless)).withColumn("root", F.col("id"))
+    stars = None
+    for turn in range(TURNS):
+        members = with_leaders(members, turn).checkpoint()
+        apart = members.filter(F.col("root") != F.col("leader_root")).select(
+            F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+        pairs = _with_both(apart, first, "signature").mapInArrow(
+            agreement, f"a {kind}, b {kind}, share double").filter(
+            F.col("share") > SURELY_NOT).checkpoint()
+        # Sure pairs are joined first; only pairs that would still join two classes need their texts.
+        sure = pairs.filter(F.col("share") >= SURELY).select("a", "b")
+        known_links = sure if stars is None else stars.union(sure)
+        roots = connected_components(known_links, "a", "b")
+        unsure = _with_root(_with_root(pairs, roots, "a", "a_root"), roots, "b", "b_root").filter(
+            F.col("a_root") != F.col("b_root")).select("a", "b")
+        links = _with_both(unsure, texts, "text").mapInArrow(
+            compare, f"a {kind}, b {kind}")
+        roots = connected_components(roots.union(links), "node", "root")
+        stars = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        members = _with_root(members.select("id", "bucket"), roots, "id", "root")
     same_text = known.join(first.select("copy_of", F.col("id").alias("first")), "copy_of").groupBy(
         "id").agg(F.min("first").alias("first"))
     classes = same_text.join(roots, F.col("first") == F.col("node"), "left").select(
