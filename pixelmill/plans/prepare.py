@@ -9,7 +9,7 @@ Every preset follows the same plan, which keeps wide pixel rows off the shuffles
    pixels are produced once, on the side of the join that holds the images.
 
 Normalized pixels are float32(float32(v / 127.5) - 1). A batch holds exactly ``b`` rows and the
-short remainder is dropped.
+short remainder is dropped. With ``shuffle=False`` batches follow the order of ids or paths.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import codecs
 from ..functions import pixels as fi
 from ..functions.geometry import image_struct, resized_center_crop, rgb_resized
 from ..operators import batching as ob
@@ -41,8 +42,8 @@ PRESET_NAMES = ("lsun", "faces", "imagenet", "cifar10", "svhn", "mnist")
 SVHN_SPLITS = ("train", "test", "extra", "validation")
 
 
-def _batched(ids: DataFrame, id_col: str, b: int, seed: int) -> DataFrame:
-    return ob.assign_batches(ids, b, id_col, shuffle=True, seed=seed)
+def _batched(ids: DataFrame, id_col: str, b: int, seed: int, shuffle: bool) -> DataFrame:
+    return ob.assign_batches(ids, b, id_col, shuffle=shuffle, seed=seed)
 
 
 # ---- scenes ---------------------------------------------------------------------------------
@@ -63,7 +64,7 @@ def scene_quarantine(spark: SparkSession, root: str, category: str = "bedroom",
 
 def prepare_scenes(spark: SparkSession, root: str, category: str = "bedroom",
                    split: str = "train", dedup: bool = True, b: int = BATCH,
-                   seed: int = 0, size: int = 64) -> DataFrame:
+                   seed: int = 0, size: int = 64, shuffle: bool = True) -> DataFrame:
     """(image_id, batch_id, slot, pixels): one scene category as normalized 64x64 batches.
 
     Valid images are made RGB and resized bilinearly. With dedup, resized values are clipped
@@ -75,40 +76,52 @@ def prepare_scenes(spark: SparkSession, root: str, category: str = "bedroom",
     # inside each map task (an id repeated across a third of the table reaches the shuffle as
     # one row per task), and its hash partitioning by id is reused by the join to batch
     # positions, because no Python step sits between the two.
-    valid = oi.once_per_id(oi.valid_images(_scene_rows(spark, root, category, split)))
+    rows = oi.valid_images(_scene_rows(spark, root, category, split))
+    valid = oi.once_per_id(rows)
     resized = rgb_resized("image", size, size)
     if dedup:
         rounded = fi.quantize_round_values(resized)
-        fps = valid.select("image_id", fi.fingerprint_of_rgb(rounded, size, size)
+        # Copies share id and fingerprint, so the lowest id needs no removal of copies first.
+        fps = rows.select("image_id", fi.fingerprint_of_rgb(rounded, size, size)
                            .alias("fingerprint"))
         ids = fps.groupBy("fingerprint").agg(F.min("image_id").alias("image_id"))
         values = fi.quantize_round_values(resized).cast("array<double>")
     else:
-        ids = valid.select("image_id")
+        ids = rows.select("image_id")
         values = resized.cast("array<double>")
-    placed = _batched(ids, "image_id", b, seed)
+    placed = _batched(ids, "image_id", b, seed, shuffle)
     joined = valid.join(placed, "image_id")
-    return joined.select("image_id", "batch_id", "slot", fi.normalize_values(values).alias("pixels"))
+    return joined.select(
+        "image_id", "batch_id", "slot", fi.normalize_values(values).alias("pixels"))
 
 
 # ---- photo folders ----------------------------------------------------------------------------
 
+def _decoded_in_place(files: DataFrame, placed: DataFrame) -> DataFrame:
+    """Decoded images with their batch and slot. The compressed files cross the join, not the
+    pixels, which are many times larger."""
+    both = files.select("path", "content").join(placed, "path")
+    return both.withColumn("d", codecs.decode_image("content")).select(
+        "path", "batch_id", "slot", "d.height", "d.width", "d.pixels")
+
+
 def faces_batches(files: DataFrame, folder: str, b: int = BATCH, seed: int = 0,
-                  size: int = 64) -> DataFrame:
+                  size: int = 64, shuffle: bool = True) -> DataFrame:
     """(path, batch_id, slot, pixels) from any file listing (path, content), for example a
     folder read with :func:`pixelmill.sources.files.read_image_folder`."""
     picked = sf.image_files(files, folder)
-    images = pf.decoded(picked).where(F.col("reason").isNull())
-    placed = _batched(images.select("path"), "path", b, seed)
+    decodable = pf.decoded(picked).where(F.col("reason").isNull())
+    placed = _batched(decodable.select("path"), "path", b, seed, shuffle)
+    images = _decoded_in_place(picked, placed)
     img = image_struct(F.col("height"), F.col("width"), 3, F.col("pixels"))
     truncated = fi.quantize_truncate_values(rgb_resized(img, size, size))
-    return images.join(placed, "path").select(
+    return images.select(
         "path", "batch_id", "slot",
         fi.normalize_values(truncated.cast("array<double>")).alias("pixels"))
 
 
 def prepare_faces(spark: SparkSession, root: str, folder: str | None = None, b: int = BATCH,
-                  seed: int = 0, size: int = 64) -> DataFrame:
+                  seed: int = 0, size: int = 64, shuffle: bool = True) -> DataFrame:
     """(path, batch_id, slot, pixels): a flat photo folder as normalized 64x64 batches.
 
     Decodable files are resized bilinearly, truncated to whole numbers without clipping, and
@@ -117,7 +130,7 @@ def prepare_faces(spark: SparkSession, root: str, folder: str | None = None, b:
     """
     files = pf.photo_files(spark, root)
     return faces_batches(files, folder if folder is not None else sf.busiest_folder(files),
-                         b, seed, size)
+                         b, seed, size, shuffle)
 
 
 def prepare_faces_rejects(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -128,19 +141,20 @@ def prepare_faces_rejects(spark: SparkSession, root: str, folder: str | None = N
 
 def cropped_batches(files: DataFrame, tree_root: str, b: int = BATCH,
                     pre_resize: tuple[int, int] | None = (64, 64), target: int = 32,
-                    seed: int = 0) -> DataFrame:
+                    seed: int = 0, shuffle: bool = True) -> DataFrame:
     """(path, batch_id, slot, pixels) of centre crops from any file listing (path, content)."""
     picked = sf.image_files(files, tree_root, recursive=True)
-    images = pf.decoded(picked).where(F.col("reason").isNull())
-    placed = _batched(images.select("path"), "path", b, seed)
+    decodable = pf.decoded(picked).where(F.col("reason").isNull())
+    placed = _batched(decodable.select("path"), "path", b, seed, shuffle)
+    images = _decoded_in_place(picked, placed)
     crop = resized_center_crop("height", "width", "pixels", target, pre_resize)
-    return images.join(placed, "path").select(
+    return images.select(
         "path", "batch_id", "slot", fi.normalize_values(crop.cast("array<double>")).alias("pixels"))
 
 
 def prepare_cropped(spark: SparkSession, root: str, tree_root: str | None = None,
                     b: int = BATCH, pre_resize: tuple[int, int] | None = (64, 64),
-                    target: int = 32, seed: int = 0) -> DataFrame:
+                    target: int = 32, seed: int = 0, shuffle: bool = True) -> DataFrame:
     """(path, batch_id, slot, pixels): a photo folder tree as normalized 32x32 centre crops.
 
     Each image is resized to ``pre_resize`` (if set), then its short side to ``target``, and
@@ -148,14 +162,14 @@ def prepare_cropped(spark: SparkSession, root: str, tree_root: str | None = None
     """
     files = pf.photo_files(spark, root)
     return cropped_batches(files, tree_root if tree_root is not None
-                           else sf.busiest_folder(files), b, pre_resize, target, seed)
+                           else sf.common_folder(files), b, pre_resize, target, seed, shuffle)
 
 
 def prepare_cropped_rejects(spark: SparkSession, root: str,
                             tree_root: str | None = None) -> DataFrame:
     files = pf.photo_files(spark, root)
     picked = sf.image_files(files, tree_root if tree_root is not None
-                            else sf.busiest_folder(files), recursive=True)
+                            else sf.common_folder(files), recursive=True)
     return pf.decoded(picked).where(F.col("reason").isNotNull()).select("path", "reason")
 
 
@@ -186,10 +200,11 @@ def prepare_grayscale_quarantine(spark: SparkSession, root: str, split: str = "t
                                width=28)
 
 
-def prepare_unlabelled(spark: SparkSession, root: str, b: int = BATCH, seed: int = 0) -> DataFrame:
-    """(image_id, batch_id, slot, pixels): valid object training images, labels ignored."""
-    rows = _rgb32(ol.dataset_rows(pl.labelled(spark, root), "objects", "train"))
-    placed = _batched(rows.select("image_id"), "image_id", b, seed)
+def prepare_unlabelled(spark: SparkSession, root: str, b: int = BATCH, seed: int = 0,
+                       split: str = "train", shuffle: bool = True) -> DataFrame:
+    """(image_id, batch_id, slot, pixels): valid object images, labels ignored."""
+    rows = _rgb32(ol.dataset_rows(pl.labelled(spark, root), "objects", split))
+    placed = _batched(rows.select("image_id"), "image_id", b, seed, shuffle)
     return rows.join(placed, "image_id").select(
         "image_id", "batch_id", "slot", fi.normalize_values("image.pixels").alias("pixels"))
 
@@ -226,7 +241,8 @@ def prepare_labelled_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def prepare_balanced(spark: SparkSession, root: str, split: str = "train",
                      num_labeled: int | None = None, b: int = BATCH, seed: int = 42,
-                     validation_rows: int = 10000, classes: int = 10) -> DataFrame:
+                     validation_rows: int = 10000, classes: int = 10,
+                     shuffle: bool = True) -> DataFrame:
     """(image_id, label, batch_id, slot, pixels): a house-digit split as normalized batches.
 
     ``validation`` is the head of the train split by id. With ``num_labeled``, each class keeps
@@ -247,24 +263,38 @@ def prepare_balanced(spark: SparkSession, root: str, split: str = "train",
     ids = rows.select("image_id", "label")
     if num_labeled is not None:
         ids = pl.sample_per_class(ids, num_labeled // classes, seed)
-    placed = _batched(ids.select("image_id"), "image_id", b, seed)
+    placed = _batched(ids.select("image_id"), "image_id", b, seed, shuffle)
     return rows.join(placed, "image_id").select(
         "image_id", "label", "batch_id", "slot",
         fi.normalize_values("image.pixels").alias("pixels"))
 
 
 def prepare_grayscale(spark: SparkSession, root: str, split: str = "train", b: int = BATCH,
-                      seed: int = 0, target_size=None) -> DataFrame:
+                      seed: int = 0, target_size=None, shuffle: bool = True) -> DataFrame:
     """(image_id, batch_id, slot, pixels): valid 28x28 handwritten digits as three-channel
     normalized batches. ``target_size`` is accepted and ignored: these images are not resized."""
     rows = ol.dataset_rows(pl.labelled(spark, root), "handwritten", split)
     rows = oi.valid_images(rows, channels=(1,), height=28, width=28)
-    placed = _batched(rows.select("image_id"), "image_id", b, seed)
+    placed = _batched(rows.select("image_id"), "image_id", b, seed, shuffle)
     rgb = fi.gray_to_rgb_values("image.pixels")
     return rows.join(placed, "image_id").select(
         "image_id", "batch_id", "slot", fi.normalize_values(rgb).alias("pixels"))
 
 
+def prepare_unshuffled(spark: SparkSession, root: str, split: str = "train",
+                       b: int = BATCH) -> DataFrame:
+    """(dataset, image_id, batch_id, slot, pixels): the images of every labelled dataset as
+    normalized batches in id order, so that an evaluation can be repeated batch by batch."""
+    parts = {
+        "objects": prepare_unlabelled(spark, root, b, split=split, shuffle=False),
+        "digits": prepare_balanced(spark, root, split, b=b, shuffle=False),
+        "handwritten": prepare_grayscale(spark, root, split, b, shuffle=False),
+    }
+    named = [rows.select(F.lit(name).alias("dataset"), "image_id", "batch_id", "slot", "pixels")
+             for name, rows in parts.items()]
+    return named[0].union(named[1]).union(named[2])
+
+
 # ---- shards and presets by name ------------------------------------------------------------
 
 def write_training_shards(spark: SparkSession, root: str, epochs: int = 10, b: int = BATCH,

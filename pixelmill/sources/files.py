@@ -11,6 +11,8 @@ from the content.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,18 @@ def busiest_folder(files: DataFrame) -> str:
     return row["folder"]
 
 
+def common_folder(files: DataFrame) -> str:
+    """The deepest folder that holds all image files, directly or further down.
+
+    Used as the default root of a tree; only the first and the last path reach the driver, and
+    what these two share, all paths between them share too.
+    """
+    ends = files.where(is_image_name("path")).agg(F.min("path"), F.max("path")).first()
+    if ends[0] is None:
+        raise NoImageFiles("the file listing holds no image files")
+    return os.path.commonprefix(list(ends)).rpartition("/")[0]
+
+
 def read_image_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """A folder read with Spark's ``binaryFile`` source as (path, modified, length, content).
 

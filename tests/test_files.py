@@ -35,6 +35,12 @@ def test_tree_rules(listing):
     assert "/in/c.Png" not in got and "/in/.hidden.png" not in got
 
 
+def test_common_folder_holds_every_image(spark):
+    listing = spark.createDataFrame([(p,) for p in (
+        "/drops/may/a.png", "/drops/may/b.png", "/drops/march/x/c.png", "/a/notes.txt")], "path string")
+    assert sf.common_folder(listing) == "/drops"
+
+
 def test_missing_folder_is_an_error(listing):
     with pytest.raises(sf.NoImageFiles, match="/nowhere"):
         sf.image_files(listing, "/nowhere")

@@ -31,6 +31,17 @@ def test_full_batches(spark, root01, job, id_col):
     assert all(-1.0 <= v <= 1.0 for v in rows[0].pixels)
 
 
+def test_unshuffled_batches_follow_ids_and_paths(spark, root01):
+    rows = prepare.prepare_unshuffled(spark, root01, b=16).drop("pixels").collect()
+    assert {r.dataset for r in rows} == {"objects", "digits", "handwritten"}
+    for name in ("objects", "digits", "handwritten"):
+        part = sorted((r.image_id, r.batch_id * 16 + r.slot) for r in rows if r.dataset == name)
+        assert [pos for _, pos in part] == list(range(len(part))) and len(part) % 16 == 0
+    faces = prepare.prepare_faces(spark, root01, b=16, shuffle=False).drop("pixels").collect()
+    placed = sorted((r.path, r.batch_id * 16 + r.slot) for r in faces)
+    assert placed and [pos for _, pos in placed] == list(range(len(placed)))
+
+
 def test_balanced_sample_quota(spark, root01):
     rows = labelled.balanced_sample(spark, root01, num_labeled=25).collect()
     per_class = {}
