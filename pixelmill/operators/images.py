@@ -13,6 +13,21 @@ def once_per_id(df: DataFrame, id_col: str = "image_id") -> DataFrame:
     return df.dropDuplicates([id_col])
 
 
+def first_copies(table: DataFrame, id_col: str = "image_id") -> DataFrame:
+    """One row per id of a table read from files, where rows sharing an id are known copies.
+
+    The copy to keep, the one whose place has the lowest hash, is found from ids and places
+    alone, so images are not grouped or sorted. They move only where the repeated ids are too
+    many to be broadcast.
+    """
+    placed = table.withColumn("__place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    repeated = placed.groupBy(F.col(id_col).alias("__id")).agg(
+        F.min("__place").alias("__first"), F.count(F.lit(1)).alias("__copies")).where("__copies > 1")
+    return (placed.join(repeated, F.col(id_col).eqNullSafe(F.col("__id")), "left")
+            .where(F.col("__first").isNull() | (F.col("__place") == F.col("__first")))
+            .select(table.columns))
+
+
 def select_by_ids(images: DataFrame, ids: DataFrame, id_col: str = "image_id") -> DataFrame:
     """Rows of ``images`` whose id occurs in ``ids``; the id list is reduced to distinct ids
     first, so a list with repeats never multiplies rows."""

@@ -101,10 +101,10 @@ def jitter_latents(spark: SparkSession, root: str) -> DataFrame:
 
 def union_variants(spark: SparkSession, root: str) -> DataFrame:
     """(recipe, variant, z): variant 0 is the exact result, 1 to 8 its jittered neighbours."""
-    results = _recipe_results(spark, root)
-    exact = results.select("recipe", F.lit(0).alias("variant"),
-                           F.transform("result", lambda v: v.cast("double")).alias("z"))
-    return exact.unionByName(ov.jitter(results, _t(spark, root, "noise_vectors")))
+    still = spark.range(1).select(F.lit(0).alias("variant"),
+                                  F.array_repeat(F.lit(0.0), Z_DIM).alias("delta"))
+    noise = _t(spark, root, "noise_vectors").select("variant", "delta")
+    return ov.jitter(_recipe_results(spark, root), still.unionByName(noise))
 
 
 def exemplar_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -72,12 +72,8 @@ def prepare_scenes(spark: SparkSession, root: str, category: str = "bedroom",
     the fingerprint pass outputs one string per image, so dedup shuffles no pixels. Survivors
     are resized again after the join, which costs less than shuffling their float pixels.
     """
-    # Check first, then drop copies: the drop is an aggregate by id that keeps one copy per id
-    # inside each map task (an id repeated across a third of the table reaches the shuffle as
-    # one row per task), and its hash partitioning by id is reused by the join to batch
-    # positions, because no Python step sits between the two.
-    rows = oi.valid_images(_scene_rows(spark, root, category, split))
-    valid = oi.once_per_id(rows)
+    table = _scene_rows(spark, root, category, split)
+    rows = oi.valid_images(table)
     resized = rgb_resized("image", size, size)
     if dedup:
         rounded = fi.quantize_round_values(resized)
@@ -90,7 +86,8 @@ def prepare_scenes(spark: SparkSession, root: str, category: str = "bedroom",
         ids = rows.select("image_id")
         values = resized.cast("array<double>")
     placed = _batched(ids, "image_id", b, seed, shuffle)
-    joined = valid.join(placed, "image_id")
+    # Only valid images have a position, so what the join lets through needs no second check.
+    joined = oi.first_copies(table).join(placed, "image_id")
     return joined.select(
         "image_id", "batch_id", "slot", fi.normalize_values(values).alias("pixels"))
 

@@ -33,8 +33,8 @@ def scene_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _distinct_images(spark: SparkSession, root: str) -> DataFrame:
-    """(image_id, image) once per id; copies are collapsed inside each map task first."""
-    return oi.once_per_id(scenes(spark, root).select("image_id", "image"))
+    """(image_id, image) once per id."""
+    return oi.first_copies(scenes(spark, root)).select("image_id", "image")
 
 
 def _kept(df: DataFrame, column: str) -> DataFrame:
@@ -115,11 +115,9 @@ def dedup_images(spark: SparkSession, root: str) -> DataFrame:
 def select_by_ids(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
     """Scene rows whose id is in ``ids`` (an ``image_id`` column), once per id.
 
-    Copies are dropped first (partially inside each map task, so a heavily repeated id stays
-    small), and the semi join then reuses that partitioning by id. Ids that match nothing give
-    nothing, and a repeated id in the list never repeats a row.
+    Ids that match nothing give nothing, and a repeated id in the list never repeats a row.
     """
-    rows = oi.once_per_id(scenes(spark, root).select("image_id", "category", "split", "image"))
+    rows = oi.first_copies(scenes(spark, root)).select("image_id", "category", "split", "image")
     return oi.select_by_ids(rows, ids)
 
 

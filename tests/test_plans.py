@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pixelmill.plans import labelled, scenes, scores
+from pixelmill.plans import labelled, latents, scenes, scores
 
 
 def _root():
@@ -38,6 +38,18 @@ def test_class_sample_sends_no_class_to_one_task(spark, capsys):
     assert "hashpartitioning(label" not in tree
 
 
+def test_scene_jobs_find_copies_without_grouping_images(spark, capsys):
+    for job in (scenes.normalize_pixels, scenes.resize_bilinear, scenes.center_crop):
+        tree = plan_of(job(spark, _root()), capsys).split("\n\n")[0]
+        assert "SortAggregate" not in tree
+
+
+def test_variants_go_through_the_recipes_once(spark, capsys):
+    plan = plan_of(latents.union_variants(spark, _root()), capsys)
+    assert plan.split("\n\n")[0].count("Union") == 1
+    assert plan.count("ReadSchema: struct<variant:") == 1
+
+
 def test_score_losses_read_only_their_columns(spark, capsys):
 
     plan = plan_of(scores.discriminator_loss(spark, _root()), capsys)
