@@ -180,16 +180,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
                        F.col(text_column).alias("text")).mapInArrow(pack, PIECE_COLUMNS)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """The packing plan of a corpus: each piece with a checksum in place of its ids.
+def training_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The pieces of ``pack_documents`` with their ids, and ``ids_crc32``, a checksum of the ids.
 
     ``tokenizer_path`` defaults to ``byte_bpe_50k.json`` in the folder that the environment
     variable TOKENIZER_DIR names.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(docs, path).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-        "sequence_id", "offset")
+    return pack_documents(docs, path).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The packing plan of a corpus: ``training_pieces`` without the ids themselves."""
+    return training_pieces(docs, tokenizer_path).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def pack_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pixelmill.llm import (
     components, language, lines, near_copies, nearest, packing, pages, passages, pieces, quality,
     toxicity)
@@ -368,6 +369,29 @@ def test_only_proven_rules_reject(spark):
         documents(spark, texts), labels.limit(0)).collect())
 
 
+# The whole preparation
+
+
+def prepared_texts(spark, folder, rows) -> list[str]:
+    """The texts that the token ids of a prepared corpus stand for, in alphabetical order."""
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(
+        f"{folder}/labels.parquet")
+    sequences: dict = {}
+    for row in corpus_pipeline.run(spark, folder).collect():
+        assert row.ids_crc32 == zlib.crc32(row.ids)
+        sequences.setdefault((row.doc_id, row.doc_tokens), []).append((row.start, bytes(row.ids)))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return sorted(tokenizer.decode(np.frombuffer(b"".join(ids for _, ids in sorted(parts)), "<u4")[
+        :-1].tolist()) for parts in sequences.values())
+
+
+def test_prepared_corpus_holds_the_tokens_of_its_texts(spark, scratch):
+    rng = random.Random(15)
+    texts = [sentence(rng, 60 + i) for i in range(4)]
+    assert prepared_texts(spark, scratch, list(enumerate(texts))) == sorted(texts)
+
+
 @pytest.mark.parametrize("apply", [
     near_copies.near_copy_classes, lines.repeated_lines, passages.repeated_passages,
     near_copies.without_near_copies, lines.without_repeated_lines,
