@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, scratch_path
 from ..sources.tables import table_path
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -152,6 +152,22 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, stratum: Column,
             .agg(F.max_by("cutoff", F.struct(F.round(gain, 3), -F.col("step")))))
 
 
+def _with_verdicts(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to rows that have their measures; see ``judge_documents``."""
+    stratum = F.coalesce("lang", F.lit(""))
+    base_failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    # The rules only decide about texts that pass the base checks, so only those are labelled cases.
+    cutoffs = choose_cutoffs(measured.filter(~base_failed), labels, stratum)
+    broken = [F.coalesce(_share(name) > F.col(name), F.lit(False)) for name in RULES]
+    rejected = broken[0]
+    for rule in broken[1:]:
+        rejected = rejected | rule
+    # One row per language, so the measured rows stay where they are.
+    return measured.join(F.broadcast(cutoffs), stratum == F.col("stratum"), "left").withColumns(
+        {"base_failed": base_failed, "kept": ~base_failed & ~rejected})
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The measures of every document, and whether it is kept.
 
@@ -162,20 +178,21 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     and an empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
-    stratum = F.coalesce("lang", F.lit(""))
     # Measured once: the cutoffs and the verdicts both read these narrow rows.
     measured = text_measures(docs.select("doc_id", "lang", "text")).drop("text").checkpoint()
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    # The rules only decide about texts that pass the base checks, so only those are labelled cases.
-    cutoffs = choose_cutoffs(measured.filter(~base_failed), labels, stratum)
-    broken = [F.coalesce(_share(name) > F.col(name), F.lit(False)) for name in RULES]
-    rejected = broken[0]
-    for rule in broken[1:]:
-        rejected = rejected | rule
-    return measured.join(cutoffs, stratum == F.col("stratum"), "left").select(
+    return _with_verdicts(measured, labels).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"), (~base_failed & ~rejected).alias("kept"))
+        "base_failed", "kept")
+
+
+def without_poor_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows that ``judge_documents`` keeps. Each row is judged by itself, so its id may be null
+    or shared with other rows."""
+    path = scratch_path(docs.sparkSession, "measured")
+    text_measures(docs.select(F.struct(*docs.columns).alias("whole"), "doc_id", "lang", "text")).drop(
+        "text").write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
+    return _with_verdicts(measured, labels).filter("kept").select("whole.*")
 
 
 def judge_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -392,6 +392,15 @@ def test_prepared_corpus_holds_the_tokens_of_its_texts(spark, scratch):
     assert prepared_texts(spark, scratch, list(enumerate(texts))) == sorted(texts)
 
 
+def test_prepared_corpus_keeps_texts_whose_id_is_missing_or_shared(spark, scratch):
+    rng = random.Random(16)
+    texts = [sentence(rng, 60 + i) for i in range(6)]
+    rows = [(1, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]),
+            (7, texts[4]), (None, f"{texts[0]}\n{texts[5]}")]
+    # The copy of a row loses its only line and stays as an empty text.
+    assert prepared_texts(spark, scratch, rows) == sorted(["", *texts])
+
+
 @pytest.mark.parametrize("apply", [
     near_copies.near_copy_classes, lines.repeated_lines, passages.repeated_passages,
     near_copies.without_near_copies, lines.without_repeated_lines,
