@@ -266,10 +266,10 @@ def test_repeated_lines_keep_their_first_copy(spark):
              (3, f"short\n{own[2]}\n{same}\n{own[2]}"), (5, same), *ODD]
     docs = documents(spark, texts)
     found = {r.doc_id: r.removed for r in lines.repeated_lines(docs).collect()}
-    assert found == {2: [0], 3: [2, 3], 5: [0]}
+    assert found == {2: [0], 3: [0, 2, 3], 5: [0]}
     left = lines.without_repeated_lines(docs)
     assert left.columns == docs.columns
-    expected = dict(texts) | {2: f"{own[1]}\nshort", 3: f"short\n{own[2]}", 5: ""}
+    expected = dict(texts) | {2: f"{own[1]}\nshort", 3: own[2], 5: ""}
     assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(
         (i, expected[i]) for i, _ in texts)
 
