@@ -274,6 +274,13 @@ def test_repeated_lines_keep_their_first_copy(spark):
         (i, expected[i]) for i, _ in texts)
 
 
+def test_short_lines_with_one_changed_character_repeat(spark):
+    line = sentence(random.Random(17), 20)[:60]
+    texts = [(1, line), (2, f"{line[:30]}#{line[31:]}"), (3, f"{line[:20]}#####{line[25:]}")]
+    found = {r.doc_id: r.removed for r in lines.repeated_lines(documents(spark, texts)).collect()}
+    assert found == {2: [0]}
+
+
 # Passages
 
 
