@@ -281,6 +281,27 @@ def test_short_lines_with_one_changed_character_repeat(spark):
     assert found == {2: [0]}
 
 
+def test_similar_lines_of_one_template_meet(spark):
+    rng = random.Random(18)
+    start, end = sentence(rng, 14), sentence(rng, 14)
+    texts = []
+    for _ in range(80):
+        own = f"{start} {sentence(rng, 5)} {end}"
+        texts += [own, f"{own[:30]}#{own[31:]}", f"{own[:-20]}#{own[-19:]}"]
+    rng.shuffle(texts)
+    parts = [{t[i:i + 5] for i in range(len(t) - 4)} for t in texts]
+    edges = [(i, j) for j in range(len(texts)) for i in range(j)
+             if len(parts[i] & parts[j]) >= 0.8 * len(parts[i] | parts[j])]
+    root = list(range(len(texts)))
+    for _ in texts:
+        for i, j in edges:
+            root[i] = root[j] = min(root[i], root[j])
+    found = lines.repeated_lines(documents(spark, list(enumerate(texts)))).collect()
+    repeated = {i for i, r in enumerate(root) if r != i}
+    assert {r.doc_id for r in found} <= repeated
+    assert len(found) >= 0.99 * len(repeated) > 100
+
+
 # Passages
 
 
