@@ -1,7 +1,9 @@
 """Finds passages that repeat across documents, also with small changes.
 
 Each document gives seeds: hashes of six-word runs, the lowest of every window of neighbours. A
-seed that stands elsewhere links its place to the first place in the corpus that has it. The links
+seed that stands elsewhere links its place to the first place in the corpus that has it. Where
+neighbouring seeds lead to different documents, runs of three seeds are linked in the same way, so
+that a passage put together from older parts is found too. The links
 between two documents are chained in order, with a cost for gaps, and each chain is aligned with
 the texts to find where the passage begins and ends.
 """
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, ship_package
@@ -214,6 +216,24 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ).filter(pa.array(keep)).to_batches()
 
 
+def run_links(shared: DataFrame) -> DataFrame:
+    """Link runs of three neighbouring seeds that lead to different documents to the first place in
+    the corpus that has the run. ``shared`` has the repeated seeds with the ``source`` of each."""
+    order = Window.partitionBy("doc").orderBy("at")
+    runs = shared.select("doc", F.struct("seed", "source", "at").alias("a"), *[
+        F.lead(F.struct("seed", "source", "at"), i).over(order).alias(name)
+        for i, name in ((1, "b"), (2, "c"))]).filter(
+        (F.col("c.at") - F.col("a.at") <= 2 * WINDOW)
+        & ((F.col("a.source") != F.col("b.source")) | (F.col("b.source") != F.col("c.source")))
+    ).select("doc", F.xxhash64("a.seed", "b.seed", "c.seed").alias("run"),
+             F.array("a.at", "b.at", "c.at").alias("places"))
+    firsts = runs.groupBy("run").agg(
+        F.min(F.struct("doc", "places")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    return runs.join(firsts, "run").filter(F.struct("doc", "places") != F.col("first")).select(
+        "doc", F.col("first.doc").alias("source"), F.inline(F.zip_with(
+            "places", "first.places", lambda x, y: F.struct(x.alias("at"), y.alias("source_at")))))
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
                       ) -> DataFrame:
     """Passages of at least 50 words that a document shares with an earlier place in the corpus.
@@ -231,9 +251,13 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     seeds = seed_table(texts)
     firsts = seeds.groupBy("seed").agg(
         F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    links = seeds.join(firsts, "seed").filter(F.struct("doc", "at") != F.col("first")).select(
-        "doc", F.col("first.doc").alias("source"), F.col("at").cast("long").alias("at"),
-        F.col("first.at").cast("long").alias("source_at"))
+    shared = seeds.join(firsts, "seed").select(
+        "seed", "doc", "at", F.col("first.doc").alias("source"),
+        F.col("first.at").alias("source_at")).checkpoint()
+    links = shared.filter((F.col("doc") != F.col("source")) | (F.col("at") != F.col("source_at"))).select(
+        "doc", "source", "at", "source_at").union(run_links(shared).select(
+            "doc", "source", "at", "source_at")).withColumns(
+        {name: F.col(name).cast("long") for name in ("at", "source_at")})
     chains = links.repartition("doc").sortWithinPartitions("doc", "source", "at", "source_at")
     chains = chains.mapInArrow(_chain_links, LINK_COLUMNS).checkpoint()
     once = texts.dropDuplicates(["id"])

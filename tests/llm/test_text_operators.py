@@ -319,6 +319,18 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left == dict(texts) | {2: two}
 
 
+def test_passages_put_together_from_older_parts_are_found(spark):
+    rng = random.Random(19)
+    texts = []
+    for i in range(0, 80, 4):
+        one, two = sentence(rng, 30), sentence(rng, 30)
+        texts += [(i, f"{one} {sentence(rng, 30)}"), (i + 1, f"{sentence(rng, 30)} {two}"),
+                  (i + 2, f"{sentence(rng, 20)} {one} {two}"), (i + 3, f"{one} {two} {sentence(rng, 20)}")]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r.doc, r.start, r.end, r.source, r.source_start) for r in found) == [
+        (i + 3, 0, 60, i + 2, 20) for i in range(0, 80, 4)]
+
+
 def test_chain_takes_the_best_ordered_blocks():
     x, y, n = (np.array(v) for v in ([0, 20, 40, 60], [0, 21, 500, 61], [15, 15, 15, 15]))
     assert passages.chain_blocks(x, y, n)[0] == [0, 1, 3]
