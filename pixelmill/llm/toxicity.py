@@ -28,6 +28,9 @@ TOXIC_FROM = 0.7
 # Labelled documents of each class that a fit uses at most, picked by a hash of their key.
 TRAINING_DOCUMENTS = 1500
 
+# Longer texts are not learned from, so the driver holds a bounded number of bytes in training.
+TRAINING_TEXT_BYTES = 1 << 16
+
 # A feature takes part if it stands in this many labelled documents at least.
 MIN_DOCUMENTS = 2
 
@@ -173,8 +176,8 @@ def score_texts(texts: DataFrame, model: SentenceModel | None, text_column: str
 def training_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS
                        ) -> tuple[pa.Array, np.ndarray] | None:
     """Texts and labels of at most about ``most`` documents of each class, picked by a hash of
-    the id. Rows without an id or a label take no part; a document labelled twice is toxic if any
-    of its labels says so."""
+    the id. Rows without an id or a label, and texts above ``TRAINING_TEXT_BYTES``, take no part; a
+    document labelled twice is toxic if any of its labels says so."""
     known = labels.filter(F.col("toxic").isin(0, 1) & ~held_out("doc_id", 3, 1)).groupBy(
         "doc_id").agg(F.max("toxic").alias("toxic")).filter(F.col("doc_id").isNotNull())
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -184,7 +187,10 @@ def training_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_
         min(1.0, most / counts[0]))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     chosen = known.filter(draw < rate)
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toArrow()
+    # The draw bounds the chosen ids, so the texts stay where they are.
+    rows = docs.select("doc_id", "text").filter(
+        F.octet_length("text") <= TRAINING_TEXT_BYTES).join(F.broadcast(chosen), "doc_id").select(
+        "text", "toxic").toArrow()
     if not rows.num_rows:
         return None
     return (column_array(rows.combine_chunks(), "text"),
