@@ -197,12 +197,16 @@ def mean_bits(s: np.ndarray) -> np.ndarray:
     return (s * s.size > s.sum()).astype(np.int8)
 
 
-def average_hash_of(img: np.ndarray) -> str:
-    """Fingerprint of one (h, w, c) image: see :mod:`pixelmill.functions.fingerprint`."""
+def hash_bits(img: np.ndarray) -> np.ndarray:
+    """The look-alike bits of one (h, w, c) image."""
     if img.shape[0] == 64 and img.shape[1] == 64:
         img = img[::2, ::2, :]
-    bits = mean_bits(brightness(img))
-    return hashlib.md5(np.packbits(bits).tobytes()).hexdigest()
+    return mean_bits(brightness(img))
+
+
+def average_hash_of(img: np.ndarray) -> str:
+    """Fingerprint of one (h, w, c) image: the MD5 of its look-alike bits."""
+    return hashlib.md5(np.packbits(hash_bits(img)).tobytes()).hexdigest()
 
 
 def _fingerprint(images: pa.Array) -> pa.Array:
@@ -335,6 +339,27 @@ def valid_fingerprint(image="image", channels=(1, 3, 4)) -> Column:
     return _valid_fingerprint_udf(tuple(channels))(_col(image))
 
 
+def _hash_words(images: pa.Array) -> pa.Array:
+    out = []
+    for reason, r in zip(_reasons(images, (1, 3, 4), None, None).to_pylist(), _each_image(images)):
+        if reason is not None or r is None:
+            out.append(None)
+            continue
+        bits = hash_bits(r[3])
+        packed = np.packbits(np.pad(bits, (0, -len(bits) % 16))).view(">u2")
+        out.append(np.concatenate([[len(bits)], packed]).astype(np.int32))
+    return build_list(out, pa.int32())
+
+
+_hash_words_udf = F.arrow_udf(_hash_words, T.ArrayType(T.IntegerType())).asNondeterministic()
+
+
+def valid_hash_words(image="image") -> Column:
+    """The bits behind the fingerprint of each valid image: their number, then the bits in words of
+    16, zero-padded. Null for other images."""
+    return _hash_words_udf(_col(image))
+
+
 # ---- checks fused with a per-image map ---------------------------------------------------
 
 def null_where(arr: pa.Array, invalid: np.ndarray) -> pa.Array:

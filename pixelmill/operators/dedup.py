@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.pixels import valid_fingerprint
+from ..functions.pixels import valid_fingerprint, valid_hash_words
+
+# Bit strings that share a key are compared with each other up to this many.
+FEW = 32
 
 
 def fingerprints(images: DataFrame, id_col: str = "image_id", image: str = "image",
@@ -75,3 +78,51 @@ def estimate_distinct(fps: DataFrame, group: str = "category", id_col: str = "im
             .agg(F.count(F.lit(1)).alias("images"),
                  F.approx_count_distinct("fingerprint", rsd).cast("double")
                  .alias("distinct_estimate")))
+
+
+def _split_further(members: DataFrame, most: int) -> DataFrame:
+    """Each row once for each of ``most`` + 1 pieces of ``rest``: the piece moves into the key.
+
+    Strings that differ in up to ``most`` places are equal in one of the pieces at least.
+    """
+    n, pieces = F.size("rest"), most + 1
+    start = F.floor(F.col("i") * n / pieces).cast("int")
+    end = F.floor((F.col("i") + 1) * n / pieces).cast("int")
+    return members.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(most)))).select(
+        "id", "words", F.xxhash64("key", "i", F.slice("rest", start + 1, end - start)).alias("key"),
+        F.concat(F.slice("rest", F.lit(1), start), F.slice("rest", end + 1, n - end)).alias("rest"))
+
+
+def near_duplicates(images: DataFrame, most: int = 2, id_col: str = "image_id",
+                    image: str = "image") -> DataFrame:
+    """(first_id, second_id, distance): pairs of look-alike bit strings that differ in 1 to ``most``
+    places. Images with equal bits count as one, under their lowest id; invalid images take no part.
+
+    The bits are cut into ``most`` + 1 pieces, of which a close pair shares one, so only strings with
+    an equal piece meet. Where many share a piece, the other bits are cut again in the same way, until
+    few are left; no group of strings has to be compared as a whole.
+    """
+    words = images.select(F.col(id_col).alias("id"), valid_hash_words(image).alias("words"))
+    strings = words.where(F.col("words").isNotNull()).groupBy("words").agg(F.min("id").alias("id"))
+    members = strings.select(
+        "id", "words", F.col("words")[0].cast("long").alias("key"),
+        F.slice("words", F.lit(2), F.size("words") - 1).alias("rest"))
+    differing = F.aggregate(F.zip_with("words", "other_words", lambda a, b: F.bit_count(
+        a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    found = None
+    while True:
+        members = _split_further(members, most).checkpoint()
+        sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        members = members.join(sizes, "key").checkpoint()
+        # With no more words than pieces, only a few bits are left in which strings can differ.
+        ready = (F.col("n") <= FEW) | (F.size("rest") <= most)
+        few = members.where(ready)
+        pairs = few.select("key", "id", "words").join(few.select(
+            "key", F.col("id").alias("other"), F.col("words").alias("other_words")), "key").where(
+            F.col("id") < F.col("other")).select(
+            F.col("id").alias("first_id"), F.col("other").alias("second_id"),
+            differing.alias("distance")).where(F.col("distance").between(1, most))
+        found = pairs if found is None else found.union(pairs)
+        members = members.where(~ready).drop("n")
+        if members.isEmpty():
+            return found.distinct()

@@ -65,3 +65,24 @@ def with_batches(df: DataFrame, order_cols: Sequence[str], batch_size: int = 128
                .withColumn("batch_id", F.floor(F.col("__pos") / b).cast("long"))
                .withColumn("slot", (F.col("__pos") % b).cast("int"))
                .drop("__pos", "__total"))
+
+
+def running_totals(df: DataFrame, value: str, order_cols: Sequence[str],
+                   group_cols: Sequence[str], total_col: str = "before") -> DataFrame:
+    """Add the sum of ``value`` over the rows that come before each row in its group.
+
+    A window over a whole group would bring all its rows to one task. Here each range partition adds
+    up its own rows, and what its group holds in earlier partitions is added from a table with one
+    row per group and partition. ``order_cols`` must make rows unique within a group.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    parts = (df.repartitionByRange(*[F.col(c) for c in group_cols + order_cols])
+               .withColumn("__part", F.spark_partition_id()).checkpoint())
+    inside = Window.partitionBy(*group_cols, "__part").orderBy(*order_cols)
+    earlier = Window.partitionBy(*group_cols).orderBy("__part")
+    offsets = parts.groupBy(*group_cols, "__part").agg(F.sum(value).alias("__sum")).withColumn(
+        "__offset", F.sum("__sum").over(earlier) - F.col("__sum")).drop("__sum")
+    return (parts.withColumn(total_col, F.sum(value).over(inside) - F.col(value))
+                 .join(offsets, [*group_cols, "__part"])
+                 .withColumn(total_col, F.col(total_col) + F.col("__offset"))
+                 .drop("__part", "__offset"))

@@ -14,7 +14,7 @@ short remainder is dropped. With ``shuffle=False`` batches follow the order of i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import codecs
@@ -25,6 +25,7 @@ from ..operators import images as oi
 from ..operators import labels as ol
 from ..session import scratch_path
 from ..sources import files as sf
+from ..sources import photos as sp
 from ..sources.tables import read_table
 from . import files as pf
 from . import labelled as pl
@@ -136,6 +137,36 @@ def prepare_faces_rejects(spark: SparkSession, root: str, folder: str | None = N
     return pf.decoded(picked).where(F.col("reason").isNotNull()).select("path", "reason")
 
 
+def jpeg_photos(spark: SparkSession, folder: str, size: int = 64) -> DataFrame:
+    """(name, height, width, pixels) of every whole photo directly in ``folder``: height and width as
+    stored, pixels resized to ``size`` x ``size`` and normalized. Photos are decoded by the JVM, so
+    JPEG files work; the files left out are in :func:`jpeg_photo_rejects`."""
+    photos = sp.read_photos(spark, folder).where(F.col("reason").isNull())
+    return photos.select(_file_name("path").alias("name"), "image.height", "image.width",
+                         sp.training_pixels(size).alias("pixels"))
+
+
+def jpeg_photo_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """(name, reason) of the files in ``folder`` that cannot be decoded or are cut off."""
+    return sp.read_photos(spark, folder).where(F.col("reason").isNotNull()).select(
+        _file_name("path").alias("name"), "reason")
+
+
+def jpeg_batches(spark: SparkSession, folder: str, b: int = BATCH, seed: int = 0, size: int = 64,
+                 shuffle: bool = True) -> DataFrame:
+    """(name, batch_id, slot, pixels): a folder of JPEG photos as normalized training batches, as
+    :func:`faces_batches` makes them from a file listing."""
+    photos = sp.read_photos(spark, folder).where(F.col("reason").isNull()).select(
+        _file_name("path").alias("name"), "image")
+    placed = _batched(photos.select("name"), "name", b, seed, shuffle)
+    return photos.join(placed, "name").select(
+        "name", "batch_id", "slot", sp.training_pixels(size).alias("pixels"))
+
+
+def _file_name(path: str) -> Column:
+    return F.regexp_extract(path, "([^/]*)$", 1)
+
+
 def cropped_batches(files: DataFrame, tree_root: str, b: int = BATCH,
                     pre_resize: tuple[int, int] | None = (64, 64), target: int = 32,
                     seed: int = 0, shuffle: bool = True) -> DataFrame:

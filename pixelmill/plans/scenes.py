@@ -121,6 +121,12 @@ def select_by_ids(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
     return oi.select_by_ids(rows, ids)
 
 
+def near_duplicates(spark: SparkSession, root: str, most: int = 2) -> DataFrame:
+    """(first_id, second_id, distance): almost look-alikes, whose bits differ in up to ``most``
+    places."""
+    return dd.near_duplicates(scenes(spark, root), most)
+
+
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints shared by several scene images, with keeper, size and category spread."""
     fps = dd.fingerprints(scenes(spark, root), keep=("category",))
@@ -189,8 +195,8 @@ WHERE image IS NOT NULL AND image.height >= 1 AND image.width >= 1
   AND coalesce(list_min(image.pixels) >= 0 AND list_max(image.pixels) <= 255, true)
 """
 
-# Look-alike fingerprints of the valid scene images, as (image_id, category, split, fingerprint).
-FINGERPRINTS_SQL = f"""
+# Look-alike bits of the valid scene images as text, as (image_id, category, split, bits).
+HASH_BITS_SQL = f"""
 WITH v AS ({VALID_SCENES_SQL}),
 sub AS (
   SELECT image_id, category, split, image.channels AS c,
@@ -206,14 +212,17 @@ s AS (
                            lambda j: p[3 * j + 1] + p[3 * j + 2] + p[3 * j + 3])
          ELSE p END AS s
   FROM sub),
-b AS (SELECT *, list_sum(s) AS tot, len(s) AS n FROM s),
-bits AS (
-  SELECT image_id, category, split, array_to_string(list_transform(s,
+b AS (SELECT *, list_sum(s) AS tot, len(s) AS n FROM s)
+SELECT image_id, category, split, array_to_string(list_transform(s,
     lambda x: CASE WHEN x::BIGINT * n > tot THEN '1' ELSE '0' END), '') AS bits
-  FROM b)
+FROM b
+"""
+
+# Their fingerprints, as (image_id, category, split, fingerprint).
+FINGERPRINTS_SQL = f"""
 SELECT image_id, category, split,
        md5(unbin(rpad(bits, CAST(((len(bits) + 7) // 8) * 8 AS INTEGER), '0'))) AS fingerprint
-FROM bits
+FROM ({HASH_BITS_SQL})
 """
 
 AVERAGE_HASH_SQL = f"SELECT image_id, fingerprint FROM ({FINGERPRINTS_SQL})"
@@ -222,6 +231,14 @@ DEDUP_IMAGES_SQL = f"""
 SELECT min(image_id) AS image_id, fingerprint FROM ({FINGERPRINTS_SQL}) GROUP BY fingerprint
 """
 
+# All pairs of bit strings; for small tables.
+NEAR_DUPLICATES_SQL = f"""
+WITH b AS (SELECT min(image_id) AS id, bits, len(bits) AS n FROM ({HASH_BITS_SQL}) GROUP BY bits)
+SELECT least(x.id, y.id) AS first_id, greatest(x.id, y.id) AS second_id,
+       CAST(hamming(x.bits, y.bits) AS INTEGER) AS distance
+FROM b x JOIN b y ON x.n = y.n AND x.id < y.id WHERE hamming(x.bits, y.bits) <= 2
+"""
+
 DUPLICATE_GROUPS_SQL = f"""
 SELECT fingerprint, count(*) AS images, min(image_id) AS keeper,
        count(DISTINCT lower(trim(category))) AS categories

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.losses import bce_from_logits as bce
 from ..functions.losses import is_finite
 from ..operators.batching import unbatch as unbatch_rows
+from ..operators.positions import running_totals
 from ..sources.tables import read_table
 
 SCORE_KEY = ["batch_id", "is_real", "slot"]
@@ -103,6 +104,35 @@ def score_quality_report(spark: SparkSession, root: str) -> DataFrame:
                     "uneven_batches"))
 
 
+def separation(s: DataFrame) -> DataFrame:
+    """(run_id, epoch, auc, real_accuracy, generated_accuracy) from distinct scores.
+
+    ``auc`` is the share of (real, generated) pairs of a run and epoch in which the real logit is
+    higher, equal ones counting one half. No pairs are made: equal logits are counted together, and
+    a running total says how many generated rows lie below them. The accuracies take logits above 0
+    for real. A measure whose side has no finite logit is null.
+    """
+    group = ["run_id", "epoch"]
+    real = F.count_if("is_real")
+    counts = s.where(is_finite("logit")).groupBy(*group, "logit").agg(
+        real.alias("real"), (F.count(F.lit(1)) - real).alias("generated"))
+    below = running_totals(counts, "generated", ["logit"], group, "below")
+    above_zero = F.col("logit") > 0
+    wins = F.sum(F.col("real").cast("double") * (F.col("below") + F.col("generated") / 2))
+    reals, fakes = F.sum("real").cast("double"), F.sum("generated").cast("double")
+    return below.groupBy(*group).agg(
+        F.try_divide(wins, reals * fakes).alias("auc"),
+        F.try_divide(F.sum(F.when(above_zero, F.col("real")).otherwise(0)), reals)
+        .alias("real_accuracy"),
+        F.try_divide(F.sum(F.when(above_zero, 0).otherwise(F.col("generated"))), fakes)
+        .alias("generated_accuracy"))
+
+
+def discriminator_auc(spark: SparkSession, root: str) -> DataFrame:
+    """How well the discriminator tells real from generated images, per run and epoch."""
+    return separation(distinct_scores(spark, root))
+
+
 def unbatch(batches: DataFrame) -> DataFrame:
     """(batch_id, is_real, slot, logit): batched logit arrays back to one row per image."""
     return unbatch_rows(batches, ("batch_id", "is_real"), "logits", "slot", "logit") \
@@ -163,3 +193,15 @@ SELECT raw.run_id, raw.epoch, raw.rows, raw.rows - sum(n) AS repeats,
        count(*) FILTER (WHERE real <> fake) AS uneven_batches
 FROM raw JOIN b USING (run_id, epoch) GROUP BY raw.run_id, raw.epoch, raw.rows
 """
+
+DISCRIMINATOR_AUC_SQL = f"""
+WITH c AS (
+  SELECT run_id, epoch, logit, count(*) FILTER (WHERE is_real) AS r,
+         count(*) FILTER (WHERE NOT is_real) AS g
+  FROM (SELECT DISTINCT * FROM disc_scores) WHERE {_FINITE} GROUP BY ALL),
+w AS (SELECT *, sum(g) OVER (PARTITION BY run_id, epoch ORDER BY logit) - g AS below FROM c)
+SELECT run_id, epoch, sum(r * (below + g / 2)) / nullif(sum(r) * sum(g), 0) AS auc,
+       sum(r) FILTER (WHERE logit > 0) / nullif(sum(r), 0) AS real_accuracy,
+       sum(g) FILTER (WHERE logit <= 0) / nullif(sum(g), 0) AS generated_accuracy
+FROM w GROUP BY run_id, epoch
+"""

@@ -3,16 +3,16 @@
 ``df.write.format("pngfolder").mode("append").save(folder)`` writes each row's ``content``
 bytes to ``folder/name``. Each file is first written under a temporary name in the same folder
 and then renamed over the target, so a retried task (for example after a lost executor) or a
-rerun replaces files whole and never leaves a half-written image. The folder must be on a file
-system every executor can reach.
+rerun replaces files whole and never leaves a half-written image. The folder is a path or a URI
+(``hdfs://``, ``s3://``, ...) on storage that every executor can reach.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
@@ -27,18 +27,22 @@ class PngFolderWriter(DataSourceWriter):
         self.folder = folder
 
     def write(self, iterator) -> FilesWritten:
-        os.makedirs(self.folder, exist_ok=True)
+        if "://" in self.folder:
+            storage, folder = FileSystem.from_uri(self.folder)
+        else:
+            storage, folder = LocalFileSystem(), self.folder
+        storage.create_dir(folder, recursive=True)
         written = 0
         for row in iterator:
             name, content = row["name"], row["content"]
             if name is None or content is None or "/" in name:
                 raise ValueError(f"cannot write a file named {name!r} with "
                                  f"{'no' if content is None else 'its'} content")
-            target = os.path.join(self.folder, name)
+            target = f"{folder.rstrip('/')}/{name}"
             partial = f"{target}.{uuid.uuid4().hex}.part"
-            with open(partial, "wb") as fh:
+            with storage.open_output_stream(partial) as fh:
                 fh.write(content)
-            os.replace(partial, target)
+            storage.move(partial, target)
             written += 1
         return FilesWritten(written)
 
@@ -56,8 +60,6 @@ class PngFolderDataSource(DataSource):
             raise ValueError("pngfolder needs a target folder: .save(folder)")
         if folder.startswith("file:"):
             folder = "/" + folder[len("file:"):].lstrip("/")
-        elif "://" in folder:
-            raise ValueError(f"pngfolder writes to mounted folders only, not to {folder}")
         return PngFolderWriter(folder)
 
 

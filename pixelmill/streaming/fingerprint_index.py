@@ -41,8 +41,12 @@ def on_days(days: list[dt.date], ts: str = "ingested_at"):
 
 def day_slices(scenes: DataFrame, days: list[dt.date]) -> DataFrame:
     """(day, fingerprint, keeper, images, first_seen, last_seen) for the rows of ``days``."""
-    rows = scenes.where(on_days(days))
-    fps = fingerprints(rows, keep=("ingested_at",)).dropDuplicates(["image_id"])
+    return slices(scenes.where(on_days(days)))
+
+
+def slices(scenes: DataFrame) -> DataFrame:
+    """The day slices of all given rows."""
+    fps = fingerprints(scenes, keep=("ingested_at",)).dropDuplicates(["image_id"])
     return (fps.groupBy(F.to_date("ingested_at").alias("day"), "fingerprint")
             .agg(F.min("image_id").alias("keeper"),
                  F.countDistinct("image_id").alias("images"),
@@ -75,6 +79,25 @@ def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
                  F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))
 
 
+def keeper_drift(slices: DataFrame) -> DataFrame:
+    """(fingerprint, late_day, old_keeper, new_keeper): fingerprints whose lowest id comes from one day
+    and would be another one if that day were merged after all others.
+
+    A fingerprint has one slice a day, so its sorted slices are as few as its days, and the first two
+    tell both keepers.
+    """
+    keepers = slices.groupBy("fingerprint").agg(
+        F.sort_array(F.collect_list(F.struct("keeper", "day"))).alias("k")).where(F.size("k") > 1)
+    return keepers.select("fingerprint", F.col("k")[0]["day"].alias("late_day"),
+                          F.col("k")[1]["keeper"].alias("old_keeper"),
+                          F.col("k")[0]["keeper"].alias("new_keeper"))
+
+
+def dedup_index_drift(spark: SparkSession, root: str) -> DataFrame:
+    """What a late day changes in the index, for each day of the scene corpus in turn."""
+    return keeper_drift(slices(read_table(spark, root, "scene_images")))
+
+
 def arrival_days(scenes: DataFrame) -> list[dt.date]:
     """The distinct arrival days (a calendar's worth of values, not a per-row list)."""
     return sorted(r[0] for r in scenes.select(F.to_date("ingested_at")).distinct().collect()
@@ -108,3 +131,20 @@ USING (image_id) GROUP BY fingerprint
 
 
 MERGE_FINGERPRINT_INDEX_SQL = _index_sql()
+
+
+def _drift_sql() -> str:
+    from ..plans.scenes import FINGERPRINTS_SQL
+    return f"""
+WITH f AS (SELECT DISTINCT fingerprint, image_id, CAST(ingested_at AS DATE) AS day
+           FROM ({FINGERPRINTS_SQL}) JOIN scene_images USING (image_id)),
+a AS (SELECT x.fingerprint, d.day AS late_day, min(image_id) AS new_keeper,
+             min(image_id) FILTER (x.day <> d.day) AS old_keeper
+      FROM f x JOIN (SELECT DISTINCT fingerprint, day FROM f) d USING (fingerprint)
+      GROUP BY x.fingerprint, d.day)
+SELECT fingerprint, late_day, old_keeper, new_keeper FROM a WHERE new_keeper < old_keeper
+"""
+
+
+# Leaves out each day in turn.
+DEDUP_INDEX_DRIFT_SQL = _drift_sql()

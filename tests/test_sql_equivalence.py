@@ -10,7 +10,7 @@ import os
 import pytest
 
 from helpers import duckdb_rows, spark_rows
-from pixelmill.plans import catalog, files, labelled, latents, prepare, scenes, scores
+from pixelmill.plans import catalog, files, labelled, latents, prepare, publish, scenes, scores
 from pixelmill.streaming import fingerprint_index
 
 CASES = {
@@ -57,6 +57,11 @@ CASES = {
     "generator_loss": (scores.generator_loss, scores.GENERATOR_LOSS_SQL),
     "epoch_loss_summary": (scores.epoch_loss_summary, scores.EPOCH_LOSS_SUMMARY_SQL),
     "score_quality_report": (scores.score_quality_report, scores.SCORE_QUALITY_REPORT_SQL),
+    "discriminator_auc": (scores.discriminator_auc, scores.DISCRIMINATOR_AUC_SQL),
+    "near_duplicates": (scenes.near_duplicates, scenes.NEAR_DUPLICATES_SQL),
+    "publish_scene_corpus": (publish.publish_scene_corpus, publish.PUBLISH_SCENE_CORPUS_SQL),
+    "dedup_index_drift": (fingerprint_index.dedup_index_drift,
+                          fingerprint_index.DEDUP_INDEX_DRIFT_SQL),
     "merge_fingerprint_index": (fingerprint_index.merge_fingerprint_index,
                                 fingerprint_index.MERGE_FINGERPRINT_INDEX_SQL),
     "flatten_labels_rejects": (labelled.flatten_labels_rejects,
