@@ -23,6 +23,7 @@ from ..functions.network import (Model, discriminator_forward, generator_forward
 from ..operators import batching as ob
 from ..operators import images as oi
 from ..operators import labels as ol
+from ..operators.moments import frechet, moments
 from ..operators.sheets import tile
 from ..operators.vectors import sample_latents, usable
 from ..session import scratch_path, spread_for_compute
@@ -135,6 +136,27 @@ def evaluate_model_pair(spark: SparkSession, root: str, b: int = 128, seed: int
                  F.avg(F.when(fake_side, bce(x, F.lit(1.0)))).alias("g_loss")))
 
 
+def frechet_distance(spark: SparkSession, root: str) -> DataFrame:
+    """(real, generated, distance): how far the generated images are from the real object training
+    images, as the Frechet distance between their discriminator features.
+
+    One image is generated for every usable latent vector. Without images on either side the distance
+    is null.
+    """
+    weights = _weights(spark, root)
+    gen, disc = Model(spark, weights, GENERATOR), Model(spark, weights, DISCRIMINATOR)
+    real = oi.first_copies(read_table(spark, root, "labelled_images"))
+    real = oi.valid_images(ol.dataset_rows(real, "objects", "train"), channels=(3,), height=SIDE,
+                           width=SIDE)
+    latents = spread_for_compute(read_table(spark, root, "latents").where(usable("z")))
+    reals, *a = moments(real.select(disc.features(fi.normalize_values("image.pixels")).alias("features")))
+    fakes, *b = moments(latents.select(disc.features(gen.generate("z")).alias("features")))
+    distance = frechet(*a, *b) if reals and fakes else None
+    return spark.range(1).select(F.lit(reals).cast("long").alias("real"),
+                                 F.lit(fakes).cast("long").alias("generated"),
+                                 F.lit(distance).cast("double").alias("distance"))
+
+
 def _sheet_tiler(g: int):
     def tile_recipe(pdf: pd.DataFrame) -> pd.DataFrame:
         cells = pdf["variant"].astype(int).tolist()

@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Checkpoint files go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

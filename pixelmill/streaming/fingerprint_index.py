@@ -54,27 +54,35 @@ def slices(scenes: DataFrame) -> DataFrame:
                  F.max("ingested_at").alias("last_seen")))
 
 
-def merge_days(scenes: DataFrame, days: list[dt.date], index_dir: str) -> None:
-    """Upsert the given days into the index: their partitions are replaced, others kept.
+def store_days(slices: DataFrame, days: list[dt.date], folder: str) -> None:
+    """Replace the partitions of the given days in a table partitioned by ``day``; others stay.
 
-    Rows are rebalanced by day before writing: adaptive execution groups each day's rows into
-    few files but splits a day holding a large share of all rows over several tasks.
+    Each day gets a row without any other value, since an overwrite only replaces partitions that
+    it has rows for: a day whose images were withdrawn loses its old slice too. Rows are rebalanced
+    by day before writing: adaptive execution groups each day's rows into few files but splits a day
+    holding a large share of all rows over several tasks.
     """
-    if not days:
-        return
-    (day_slices(scenes, days).hint("rebalance", "day")
+    marks = slices.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(day) for day in sorted(set(days))])).alias("day"))
+    (slices.unionByName(marks, allowMissingColumns=True).hint("rebalance", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(index_dir))
+     .partitionBy("day").parquet(folder))
+
+
+def merge_days(scenes: DataFrame, days: list[dt.date], index_dir: str) -> None:
+    """Upsert the given days into the index: their partitions are replaced, others kept."""
+    if days:
+        store_days(day_slices(scenes, days), days, index_dir)
 
 
-# Stated, because an index without a single valid image holds no file to infer it from.
 INDEX_SCHEMA = ("fingerprint string, keeper long, images long, first_seen timestamp_ntz, "
                 "last_seen timestamp_ntz, day date")
 
 
 def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
     """One row per fingerprint: keeper, images, first_seen, last_seen over all merged days."""
-    return (spark.read.schema(INDEX_SCHEMA).parquet(index_dir).groupBy("fingerprint")
+    return (spark.read.schema(INDEX_SCHEMA).parquet(index_dir)
+            .where("fingerprint IS NOT NULL").groupBy("fingerprint")
             .agg(F.min("keeper").alias("keeper"), F.sum("images").cast("long").alias("images"),
                  F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))
 
