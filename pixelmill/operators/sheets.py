@@ -42,16 +42,18 @@ def _tiler(g: int, h: int, w: int, channels: int):
 
 
 def contact_sheets(images: DataFrame, order_cols: Sequence[str], g: int = 4, h: int = 32,
-                   w: int = 32, channels: int = 3, pixels: str = "pixels") -> DataFrame:
+                   w: int = 32, channels: int = 3, pixels: str = "pixels",
+                   keep: DataFrame | None = None) -> DataFrame:
     """One row per sheet: (sheet_id, images, height, width, pixels) of the tiled images.
 
     ``images`` holds ``order_cols`` (unique per image) and an h x w x channels pixel array.
-    Positions are computed on the narrow order columns and joined back to the pixels.
+    Positions are computed on the narrow order columns and joined back to the pixels. With ``keep``,
+    a table of order columns, only these images are tiled.
     """
     if g < 1:
         raise ValueError(f"grid side must be at least 1, got {g}")
     order_cols = list(order_cols)
-    pos = with_positions(images.select(*order_cols), order_cols)
+    pos = with_positions((images if keep is None else keep).select(*order_cols), order_cols)
     per_sheet = g * g
     placed = (pos.join(images.select(*order_cols, F.col(pixels).alias("pixels")), order_cols)
               .select(F.floor(F.col("pos") / per_sheet).cast("long").alias("sheet_id"),

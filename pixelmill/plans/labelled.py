@@ -7,7 +7,7 @@ trimming and lower-casing, so the raw names may differ in case or carry stray sp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import pixels as fi
@@ -24,6 +24,9 @@ DATASET_SPLITS = {
     "handwritten": ("train", "test"),
 }
 
+# Groups of tasks whose lowest ranks a sample merges first.
+TASK_GROUPS = 64
+
 
 def labelled(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "labelled_images")
@@ -136,11 +139,15 @@ def sample_per_class(rows: DataFrame, quota: int, seed: int = 42, id_col: str =
     """Up to ``quota`` rows per class, without replacement, reproducibly.
 
     Rows are ranked by ``md5('seed:class:id')``, so the choice depends only on the seed and the
-    data. The ranks are distributed positions, which split a crowded class over many tasks.
+    data. The lowest ranks are found twice, within groups of tasks and then within the class, so
+    every task ships ``quota`` rows of a class at most and no table is sorted.
     """
-    keyed = rows.withColumn("__key", ob.shuffle_key(seed, F.col(label), id_col))
-    pos = with_positions(keyed, ["__key", id_col], [label], "__pos")
-    return pos.where(F.col("__pos") < quota).select(*rows.columns)
+    keyed = rows.withColumn("__key", ob.shuffle_key(seed, F.col(label), id_col)).withColumn(
+        "__tasks", F.spark_partition_id() % TASK_GROUPS)
+    for group in ([label, "__tasks"], [label]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("__key", id_col))
+        keyed = keyed.withColumn("__place", place).where(F.col("__place") <= quota)
+    return keyed.select(*rows.columns)
 
 
 def balanced_sample(spark: SparkSession, root: str, num_labeled: int = 1000, classes: int = 10,
@@ -168,9 +175,10 @@ def epoch_schedule(spark: SparkSession, root: str, epochs: int = 10, batch_size:
 def contact_sheets(spark: SparkSession, root: str, g: int = 4) -> DataFrame:
     """Valid 32x32 RGB object images in id order, tiled g x g per sheet."""
     rows = ol.dataset_rows(labelled(spark, root), "objects")
-    rows = rows.where(fi.is_valid_image("image", channels=(3,), height=32, width=32))
+    # The check runs once; the sheets then take the images by their ids.
+    valid = rows.where(fi.is_valid_image("image", channels=(3,), height=32, width=32))
     return osh.contact_sheets(rows.select("image_id", F.col("image.pixels").alias("pixels")),
-                              ["image_id"], g, 32, 32)
+                              ["image_id"], g, 32, 32, keep=valid.select("image_id").checkpoint())
 
 
 # ---- the same results as DuckDB SQL over the tables (each a view named after its table) -----

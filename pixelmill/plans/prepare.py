@@ -33,6 +33,9 @@ from . import labelled as pl
 # Training batch size of every preset; the short last batch is dropped.
 BATCH = 128
 
+# Consecutive batches that a written shard keeps together.
+BATCH_RUN = 16
+
 # Columns of a written shard; the epoch comes from the folder name.
 SHARD_SCHEMA = "batch_id long, slot int, image_id long, pixels array<float>, epoch int"
 
@@ -331,18 +334,20 @@ def write_training_shards(spark: SparkSession, root: str, epochs: int = 10, b: i
     partitioned by epoch, and return the shards as read back.
 
     Each epoch's permutation is computed on ids; the pixels join once per (epoch, image).
-    Shards are range-partitioned by (epoch, batch_id) and sorted by slot, so each file holds
-    consecutive whole batches a trainer can stream in order. A rerun replaces all
+    Runs of ``BATCH_RUN`` batches stay together and are sorted by slot, so each file holds whole
+    batches that a trainer can stream in order. A rerun replaces all
     shards of the folder, also those of epochs that it does not produce.
     """
     target = out_dir or scratch_path(spark, "shards")
     rows = _rgb32(ol.dataset_rows(pl.labelled(spark, root), "objects", "train"))
     schedule = ob.epoch_schedule(rows.select("image_id"), epochs, b, seed)
-    shards = schedule.join(rows.select("image_id", "image"), "image_id").select(
-        "epoch", "batch_id", "slot", "image_id",
-        fi.normalize_values("image.pixels").alias("pixels"))
-    (shards.repartitionByRange("epoch", "batch_id")
-     .sortWithinPartitions("epoch", "batch_id", "slot")
+    # Only valid images have a place, so the rows that the join lets through need no second check.
+    raw = ol.dataset_rows(pl.labelled(spark, root), "objects", "train").select("image_id", "image")
+    placed = schedule.join(raw, "image_id").repartition(
+        "epoch", F.floor(F.col("batch_id") / BATCH_RUN)).sortWithinPartitions(
+        "epoch", "batch_id", "slot")
+    (placed.select("epoch", "batch_id", "slot", "image_id",
+                   fi.normalize_values("image.pixels").alias("pixels"))
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("epoch").parquet(target))
     back = spark.read.schema(SHARD_SCHEMA).parquet(target)

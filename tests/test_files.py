@@ -7,7 +7,9 @@ import os
 import numpy as np
 import pytest
 
+from helpers import brute_resize
 from pixelmill.functions import codecs
+from pixelmill.plans import files as pf
 from pixelmill.plans import prepare
 from pixelmill.sources import files as sf
 
@@ -63,3 +65,19 @@ def test_real_folder_through_binary_file_source(spark, scratch):
         ["junk.jpg", "p0.png", "p1.png", "p2.png"]
     rows = prepare.faces_batches(listing, scratch, b=2).collect()
     assert len(rows) == 2 and all(len(r.pixels) == 64 * 64 * 3 for r in rows)
+
+
+def test_image_tree_and_its_report(spark, scratch):
+    rng = np.random.default_rng(4)
+    images = {"a/1.png": rng.integers(0, 256, (5, 7, 3)), "a/b/2.PNG": rng.integers(0, 256, (9, 4, 3))}
+    files = [(f"/drop/{name}", codecs.encode_png(*img.shape[:2], img.ravel())) for name, img in images.items()]
+    files += [("/drop/a/bad.png", b"no image"), ("/drop/a/notes.txt", b"text"), ("/else/3.png", b"x")]
+    spark.createDataFrame(files, "path string, content binary").write.parquet(
+        f"{scratch}/photo_files.parquet")
+    found = {r.path: np.array(r.pixels).reshape(6, 8, 3)
+             for r in pf.scan_image_tree(spark, scratch, "/drop", (6, 8)).collect()}
+    assert set(found) == {f"/drop/{name}" for name in images}
+    for name, img in images.items():
+        assert np.allclose(found[f"/drop/{name}"], brute_resize(img, 6, 8), atol=1e-3)
+    assert [tuple(r) for r in pf.scan_image_tree_report(spark, scratch, "/drop").collect()] == [
+        ("/drop/a/bad.png", "unknown_format")]
