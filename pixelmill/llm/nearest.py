@@ -100,7 +100,7 @@ def whole_vectors(batch: pa.RecordBatch, scale: int) -> tuple[np.ndarray, np.nda
     keep, rows = [], []
     for i, vector in enumerate(batch["vector"]):
         values = vector.values
-        if values is None or not len(values) or values.null_count:
+        if values is None or values.null_count:
             continue
         row = np.floor(scale * values.to_numpy().astype(np.float64))
         if np.isfinite(row).all():
@@ -188,8 +188,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, id_column: str,
     1, ``vec_id`` and ``score``. Ties go to the smaller id.
 
     Components are floor(scale * x), so scores are whole numbers and exact. Rows whose id or
-    vector is null, or whose vector is empty or holds a null or non-finite value, take no part. A
-    row is never a match of a query with its own id. Shorter vectors count as 0 in the components
+    vector is null, or whose vector holds a null or non-finite value, take no part. A row is never a
+    match of a query with its own id. Shorter vectors, empty ones too, count as 0 in the components
     they lack. If there are fewer than k other rows, all are returned; an empty table gives no
     rows. Copies of a query row are answered once.
     """

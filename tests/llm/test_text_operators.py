@@ -197,14 +197,16 @@ def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(7)
     rows = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(400)]
     rows += [(400 + i, rows[i][1]) for i in range(60)]
-    odd = [(None, [1.0] * 6), (1000, None), (1020, []), (1040, [1.0, None] * 3),
+    rows += [(1020, []), (1021, [2.0])]
+    odd = [(None, [1.0] * 6), (1000, None), (1040, [1.0, None] * 3),
            (1060, [float("nan")] * 6), (1080, [float("inf")] * 6)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").repartition(3)
     found = nearest.top_matches(table, F.col("vec_id") % 20 == 0, 20, "vec_id", "embedding")
     by_query: dict = {}
     for r in found.collect():
         by_query.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
-    whole = {i: np.floor(64 * np.array(v, np.float32).astype(float)) for i, v in rows}
+    whole = {i: np.floor(64 * np.array(v + [0.0] * (6 - len(v)), np.float32).astype(float))
+             for i, v in rows}
     assert set(by_query) == {i for i in whole if i % 20 == 0}
     for query, got in by_query.items():
         scores = sorted((-int(v @ whole[query]), i) for i, v in whole.items() if i != query)[:20]
@@ -441,6 +443,12 @@ def test_prepared_corpus_keeps_texts_whose_id_is_missing_or_shared(spark, scratc
     assert prepared_texts(spark, scratch, rows) == sorted(["", *texts])
 
 
+def test_nearest_of_empty_vectors_only(spark):
+    table = spark.createDataFrame([(0, []), (1, []), (2, [])], "vec_id long, embedding array<float>")
+    found = nearest.top_matches(table, F.col("vec_id") == 0, 5, "vec_id", "embedding").collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 0), (0, 2, 2, 0)]
+
+
 @pytest.mark.parametrize("apply", [
     near_copies.near_copy_classes, lines.repeated_lines, passages.repeated_passages,
     near_copies.without_near_copies, lines.without_repeated_lines,
