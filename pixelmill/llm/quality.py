@@ -44,30 +44,26 @@ def _removed(text: str, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def _key(number: Column) -> Column:
-    return F.call_function("shiftright", number, F.col("bits"))
-
-
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the counts that the rules use; a null text counts as empty.
 
     ``n_repeat_words`` counts the words in runs of three words that stand in the text at least
-    twice. Runs are hashed, and each hash is joined with its place in one number, so that sorting
-    the numbers brings equal runs together; the place takes as few bits as the text allows.
+    twice. Runs are hashed to 64 bits, and sorting the hashes with their places brings equal runs
+    together.
     """
-    no_numbers = F.array().cast("array<bigint>")
+    no_runs = F.array().cast("array<bigint>")
+    no_places = F.array().cast("array<struct<run:bigint,at:int>>")
     lines = F.filter(F.split("body", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
     def run(i: Column) -> Column:
         return F.xxhash64(*[F.get("words", i + k) for k in range(3)])
 
-    def repeats(number: Column, i: Column) -> Column:
-        return ((i > 0) & (_key(number) == _key(F.get("ordered", i - 1)))) | F.coalesce(
-            _key(number) == _key(F.get("ordered", i + 1)), F.lit(False))
+    def repeats(place: Column, i: Column) -> Column:
+        return F.coalesce(place["run"] == F.get("ordered", i - 1)["run"], F.lit(False)) | F.coalesce(
+            place["run"] == F.get("ordered", i + 1)["run"], F.lit(False))
 
     def places(ahead: int) -> Column:
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
-        return F.transform("found", lambda x: x.bitwiseAND(mask) + ahead)
+        return F.transform("found", lambda x: x["at"] + ahead)
 
     return (
         docs.withColumn("body", F.coalesce(F.col(text), F.lit("")))
@@ -80,16 +76,15 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("n_lines", F.size("lines").cast("long"))
         .withColumn("n_dup_lines", F.col("n_lines") - F.size(F.array_distinct("lines")))
         .withColumn("runs", F.when(F.col("n_words") > 3, F.transform(
-            F.sequence(F.lit(0), F.size("words") - 3), run)).otherwise(no_numbers))
-        .withColumn("bits", F.ceil(F.log2(F.size("runs") + 2)).cast("int"))
+            F.sequence(F.lit(0), F.size("words") - 3), run)).otherwise(no_runs))
         .withColumn("ordered", F.when(
             F.size(F.array_distinct("runs")) < F.size("runs"),
-            F.sort_array(F.transform("runs", lambda x, i: F.call_function(
-                "shiftleft", x, F.col("bits")).bitwiseOR(i.cast("long"))))).otherwise(no_numbers))
+            F.sort_array(F.transform("runs", lambda x, i: F.struct(
+                x.alias("run"), i.alias("at"))))).otherwise(no_places))
         .withColumn("found", F.filter("ordered", repeats))
         .withColumn("n_repeat_words", F.size(F.array_distinct(
             F.concat(places(0), places(1), places(2)))).cast("long"))
-        .drop("body", "words", "lines", "runs", "bits", "ordered", "found"))
+        .drop("body", "words", "lines", "runs", "ordered", "found"))
 
 
 def _share(rule: str) -> Column:

@@ -364,6 +364,54 @@ def test_main_text_leaves_out_what_is_no_article(spark):
     assert found[33] == "open <b> bold"
 
 
+def test_main_text_of_a_site_with_unusual_markup(spark):
+    """Sites made up for the test: each wraps the same parts in another way."""
+    rng = random.Random(21)
+    wraps = {
+        "form": "<html><head><title>t</title></head><body><form id='f'>{}<input></form></body></html>",
+        "head": "<html><head><title>t</title><body>{}</body></html>",
+        "plain": "{}",
+    }
+    parts = ("<div class='k3'><a href='/'>Home</a> <a href='/a'>About</a></div><main>"
+             "<div class='k4'>We changed our terms.</div>"
+             "<article><div class='entry-header'><h1>Report</h1></div>"
+             "<p class='search-term'>{0}</p><p>{1}<script>var a;</script> end</p>"
+             "<div class='share-buttons'>Post it</div>"
+             "<section id='responses'><p>{2}</p></section></article></main>"
+             "<form><p>Write to us</p><label>Name</label><input></form>")
+    rows, wanted = [], {}
+    for site, wrap in wraps.items():
+        for i in range(20):
+            a, b, c = (sentence(rng, 8) for _ in range(3))
+            rows.append((len(rows), f"http://{site}.example/{i}", wrap.format(parts.format(a, b, c))))
+            wanted[rows[-1][0]] = f"Report\n{a}\n{b} end"
+    found = {r.page_id: r.text for r in pages.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == wanted
+
+
+def test_importance_is_the_entropy_over_distinct_pages(spark):
+    menus = ["a"] * 6 + ["b"] * 3 + ["c"]
+    rows = [("h", f"<div>{menu}</div><div class=ad>{copy}</div><article><p>{i}</p></article>")
+            for i, menu in enumerate(menus) for copy in range(1 + 4 * (i == 9))]
+    row, = pages.path_importance(spark.createDataFrame(rows, "host string, html string")).collect()
+    shares = np.array([0.6, 0.3, 0.1])
+    assert row.pages == 10
+    assert row.importance == pytest.approx(-(shares * np.log(shares)).sum() / np.log(10))
+
+
+def test_varied_text_stays_beside_text_that_repeats(spark):
+    rows = [(i, "http://a.example/", f"<body>Skip to content<div class='z'>Same<p>News {i}</p></div>")
+            for i in range(12)]
+    found = pages.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"News {i}" for i in range(12)}
+
+
+def test_deeply_nested_page_is_read_in_one_pass():
+    assert pages.main_text("<div>" * 50_000 + "x</p></i>" * 1000, set()) == "x" * 1000
+
+
 # Quality
 
 
