@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.pixels import valid_fingerprint, valid_hash_words
+from .components import connected_components
 
 # Bit strings that share a key are compared with each other up to this many.
 FEW = 32
@@ -97,15 +98,22 @@ def near_duplicates(images: DataFrame, most: int = 2, id_col: str = "image_id",
                     image: str = "image") -> DataFrame:
     """(first_id, second_id, distance): pairs of look-alike bit strings that differ in 1 to ``most``
     places. Images with equal bits count as one, under their lowest id; invalid images take no part.
+    """
+    words = images.select(F.col(id_col).alias("id"), valid_hash_words(image).alias("words"))
+    strings = words.where(F.col("words").isNotNull()).groupBy("words").agg(F.min("id").alias("id"))
+    return near_pairs(strings.withColumn("key", F.col("words")[0].cast("long")), most)
 
-    The bits are cut into ``most`` + 1 pieces, of which a close pair shares one, so only strings with
+
+def near_pairs(strings: DataFrame, most: int) -> DataFrame:
+    """(first_id, second_id, distance): pairs of bit strings that differ in 1 to ``most`` places.
+
+    ``strings`` has ``id``, ``words`` (see ``functions.pixels.valid_hash_words``), and ``key``, a
+    number that strings to be compared share; it must tell lengths apart. The bits are cut into ``most`` + 1 pieces, of which a close pair shares one, so only strings with
     an equal piece meet. Where many share a piece, the other bits are cut again in the same way, until
     few are left; no group of strings has to be compared as a whole.
     """
-    words = images.select(F.col(id_col).alias("id"), valid_hash_words(image).alias("words"))
-    strings = words.where(F.col("words").isNotNull()).groupBy("words").agg(F.min("id").alias("id"))
     members = strings.select(
-        "id", "words", F.col("words")[0].cast("long").alias("key"),
+        "id", "words", "key",
         F.slice("words", F.lit(2), F.size("words") - 1).alias("rest"))
     differing = F.aggregate(F.zip_with("words", "other_words", lambda a, b: F.bit_count(
         a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
@@ -126,3 +134,32 @@ def near_duplicates(images: DataFrame, most: int = 2, id_col: str = "image_id",
         members = members.where(~ready).drop("n")
         if members.isEmpty():
             return found.distinct()
+
+
+def look_alike_families(images: DataFrame, most: int = 2, group: str = "dataset",
+                        id_col: str = "image_id", image: str = "image") -> DataFrame:
+    """(id, group, family) of every valid image: images of a group whose bits differ in up to ``most``
+    places are linked, and chains of links form a family, named by its lowest id.
+
+    Rows that share an id count as one image.
+    """
+    looks = images.select(id_col, group, valid_hash_words(image).alias("words")).where(
+        F.col("words").isNotNull()).groupBy(id_col).agg(
+        F.min(F.struct(group, "words")).alias("look")).select(id_col, "look.*").checkpoint()
+    strings = looks.groupBy(group, "words").agg(F.min(id_col).alias("id")).checkpoint()
+    links = near_pairs(strings.withColumn("key", F.xxhash64(group, F.col("words")[0])), most)
+    roots = connected_components(links, "first_id", "second_id")
+    families = strings.join(roots, F.col("id") == F.col("node"), "left").select(
+        F.col(group).alias("__group"), F.col("words").alias("__words"),
+        F.coalesce("root", "id").alias("family"))
+    return looks.join(families, F.col(group).eqNullSafe(F.col("__group"))
+                      & (F.col("words") == F.col("__words"))).select(id_col, group, "family")
+
+
+def label_conflicts(fps: DataFrame, group: str = "dataset", label: str = "label",
+                    id_col: str = "image_id") -> DataFrame:
+    """Fingerprints that carry two or more labels within a group: how many images hold each, the
+    labels in order, and the lowest id."""
+    return fps.groupBy(group, "fingerprint").agg(
+        F.countDistinct(id_col).alias("images"), F.array_sort(F.collect_set(label)).alias("labels"),
+        F.min(id_col).alias("first_id")).where(F.size("labels") > 1)

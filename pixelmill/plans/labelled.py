@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from ..functions import pixels as fi
 from ..operators import batching as ob
+from ..operators import dedup as dd
 from ..operators import labels as ol
 from ..operators import sheets as osh
 from ..operators.positions import with_positions
 from ..sources.tables import read_table
+from .scenes import FINGERPRINTS_SQL
 
 # Splits each dataset offers; anything else is an error rather than an empty result.
 DATASET_SPLITS = {
@@ -110,6 +112,36 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    """(image_id, dataset, label, image) of the rows with exactly one class."""
+    rows = labelled(spark, root).select(
+        "image_id", ol.named("dataset").alias("dataset"), ol.plain_label("label").alias("label"),
+        "image")
+    return rows.where(F.col("label").isNotNull())
+
+
+def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Look-alike images of a dataset that carry different classes: mistakes to settle before a
+    classifier is trained or tested on them."""
+    return dd.label_conflicts(dd.fingerprints(_classified(spark, root), keep=("dataset", "label")))
+
+
+def leak_free_folds(spark: SparkSession, root: str, k: int = 5, most: int = 2) -> DataFrame:
+    """(image_id, dataset, family, fold): each dataset in ``k`` folds for cross-validation, with
+    near look-alikes in one fold, so that no test fold holds a picture of its training folds.
+
+    Families are dealt in turn from the largest to the smallest, so the fold sizes of a dataset
+    differ by no more than its largest family.
+    """
+    if k < 1:
+        raise ValueError(f"there must be at least one fold, got {k}")
+    families = dd.look_alike_families(_classified(spark, root), most).checkpoint()
+    sizes = families.groupBy("dataset", "family").agg((-F.count(F.lit(1))).alias("smaller"))
+    folds = with_positions(sizes, ["dataset", "smaller", "family"]).select(
+        "family", (F.col("pos") % k).cast("int").alias("fold"))
+    return families.join(folds, "family").select("image_id", "dataset", "family", "fold")
+
+
 def head_ids(ids: DataFrame, n: int, id_col: str = "image_id") -> DataFrame:
     """(id, pos) of the first n rows in ascending id order, or all of them when fewer. Repeated
     ids each keep their place."""
@@ -303,3 +335,19 @@ SELECT image_id, label FROM d WHERE label IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY label
                            ORDER BY md5('42:' || label || ':' || image_id), image_id) <= 100
 """
+
+# Rows with one class in the form that the fingerprint statements read.
+CLASSIFIED_SQL = """
+scene_images AS (
+  SELECT * REPLACE (lower(trim(split)) AS split), lower(trim(dataset)) AS category, label[1] AS class
+  FROM labelled_images WHERE len(label) = 1 AND label[1] BETWEEN 0 AND 9)
+"""
+
+LABEL_CONFLICTS_SQL = f"""
+WITH {CLASSIFIED_SQL},
+c AS (SELECT DISTINCT image_id, category, class FROM scene_images),
+f AS (SELECT DISTINCT image_id, category, fingerprint FROM ({FINGERPRINTS_SQL}))
+SELECT category AS dataset, fingerprint, count(DISTINCT image_id) AS images,
+       list_sort(list(DISTINCT class)) AS labels, min(image_id) AS first_id
+FROM f JOIN c USING (image_id, category) GROUP BY ALL HAVING count(DISTINCT class) > 1
+"""

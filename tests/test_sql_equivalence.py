@@ -38,6 +38,7 @@ CASES = {
     "filter_by_class": (labelled.filter_by_class, labelled.FILTER_BY_CLASS_SQL),
     "gray_to_rgb": (labelled.gray_to_rgb, labelled.GRAY_TO_RGB_SQL),
     "class_counts": (labelled.class_counts, labelled.CLASS_COUNTS_SQL),
+    "label_conflicts": (labelled.label_conflicts, labelled.LABEL_CONFLICTS_SQL),
     "dataset_profile": (labelled.dataset_profile, labelled.DATASET_PROFILE_SQL),
     "head_slice": (labelled.head_slice, labelled.HEAD_SLICE_SQL),
     "validation_split": (labelled.validation_split, labelled.VALIDATION_SPLIT_SQL),
