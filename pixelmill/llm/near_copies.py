@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import checkpoint_root, ship_package
 from ..sources.tables import table_path
 from .batches import column_array, mix, shingles, text_slices, word_hashes
-from .components import connected_components
 
 SIMILARITY = 0.8
 RUN_WORDS = 5

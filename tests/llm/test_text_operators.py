@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pixelmill.llm import (
-    components, language, lines, near_copies, nearest, packing, pages, passages, pieces, quality,
-    toxicity)
+    language, lines, near_copies, nearest, packing, pages, passages, pieces, quality, toxicity)
+from pixelmill.operators import components
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
