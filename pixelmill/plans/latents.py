@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions import pixels as fi
 from ..functions.names import artifact_name
+from ..operators import suggestions
 from ..operators import vectors as ov
 from ..sources.tables import read_table
 
@@ -77,6 +78,13 @@ def concept_centroids(spark: SparkSession, root: str) -> DataFrame:
     return ov.centroids(_gathered(spark, root))
 
 
+def suggest_exemplars(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """(concept, rank, vec_id, similarity): the ``k`` latents most like a concept's exemplars, for a
+    person to choose further ones from."""
+    return suggestions.suggest_exemplars(_t(spark, root, "concept_members"),
+                                         _t(spark, root, "latents"), k, Z_DIM)
+
+
 def _recipe_results(spark, root) -> DataFrame:
     means = ov.centroids_long(_gathered(spark, root))
     return ov.to_array(ov.combine(_t(spark, root, "recipes"), means), ["recipe"], "result")
@@ -255,3 +263,19 @@ SELECT m.concept, m.ord, m.vec_id,
 FROM concept_members m LEFT JOIN latents l USING (vec_id)
 WHERE l.vec_id IS NULL OR NOT coalesce({_USABLE.replace('z', 'l.z')}, false)
 """
+
+SUGGEST_EXEMPLARS_SQL = """
+WITH ok AS (
+  SELECT vec_id, list_transform(z, lambda x: x::DOUBLE) AS z FROM latents
+  WHERE len(z) = 100 AND len(list_filter(z, lambda x: isfinite(x))) = 100
+    AND len(list_filter(z, lambda x: x <> 0)) > 0),
+m AS (SELECT concept, pos, avg(z[pos]) AS v
+      FROM concept_members JOIN ok USING (vec_id), range(1, 101) t(pos) GROUP BY concept, pos),
+c AS (SELECT concept, list(v ORDER BY pos) AS centroid FROM m GROUP BY concept
+      HAVING max(abs(v)) > 0),
+s AS (SELECT concept, vec_id, list_cosine_similarity(z, centroid) AS similarity FROM c, ok
+      WHERE NOT EXISTS (FROM concept_members l WHERE l.concept = c.concept AND l.vec_id = ok.vec_id))
+SELECT concept, row_number() OVER (PARTITION BY concept ORDER BY similarity DESC, vec_id) AS rank,
+       vec_id, similarity
+FROM s QUALIFY rank <= 10
+"""

@@ -52,6 +52,7 @@ CASES = {
     "concept_arithmetic": (latents.concept_arithmetic, latents.CONCEPT_ARITHMETIC_SQL),
     "jitter_latents": (latents.jitter_latents, latents.JITTER_LATENTS_SQL),
     "union_variants": (latents.union_variants, latents.UNION_VARIANTS_SQL),
+    "suggest_exemplars": (latents.suggest_exemplars, latents.SUGGEST_EXEMPLARS_SQL),
     "exemplar_matrix": (latents.exemplar_matrix, latents.EXEMPLAR_MATRIX_SQL),
     "bce_from_logits": (scores.bce_from_logits, scores.BCE_FROM_LOGITS_SQL),
     "discriminator_loss": (scores.discriminator_loss, scores.DISCRIMINATOR_LOSS_SQL),
