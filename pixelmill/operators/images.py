@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from ..functions import pixels as fi
 
 
+# Repeated ids up to which they are broadcast: about 50 MB.
+MOST_BROADCAST = 1_000_000
+
+
 def once_per_id(df: DataFrame, id_col: str = "image_id") -> DataFrame:
     """One row per id where rows sharing an id are known copies of each other."""
     return df.dropDuplicates([id_col])
@@ -18,11 +22,14 @@ def first_copies(table: DataFrame, id_col: str = "image_id") -> DataFrame:
 
     The copy to keep, the one whose place has the lowest hash, is found from ids and places
     alone, so images are not grouped or sorted. They move only where the repeated ids are too
-    many to be broadcast.
+    many to be broadcast. Those are counted first: a join planned without their number would
+    shuffle the images before it learns that it need not.
     """
     placed = table.withColumn("__place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     repeated = placed.groupBy(F.col(id_col).alias("__id")).agg(
         F.min("__place").alias("__first"), F.count(F.lit(1)).alias("__copies")).where("__copies > 1")
+    if repeated.count() <= MOST_BROADCAST:
+        repeated = F.broadcast(repeated)
     return (placed.join(repeated, F.col(id_col).eqNullSafe(F.col("__id")), "left")
             .where(F.col("__first").isNull() | (F.col("__place") == F.col("__first")))
             .select(table.columns))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pixelmill.operators.images import first_copies
 from pixelmill.plans import labelled, latents, scenes, scores
 
 
@@ -44,6 +45,22 @@ def test_scene_jobs_find_copies_without_grouping_images(spark, capsys):
         assert "SortAggregate" not in tree
 
 
+def test_images_stay_in_place_while_copies_are_dropped(spark, capsys, tmp_path):
+    spark.createDataFrame([(i // 2 if i < 6 else i, "x") for i in range(20)] + [(None, "x")] * 2,
+                          "image_id long, image string").write.parquet(f"{tmp_path}/images")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Spark does not expect the repeated ids of a large table to be few.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = first_copies(spark.read.parquet(f"{tmp_path}/images"))
+        assert "SortMergeJoin" not in plan_of(kept, capsys).split("\n\n")[0]
+        assert sorted(r.image_id for r in kept.filter("image_id is not null").collect()) == [
+            0, 1, 2, *range(6, 20)]
+        assert kept.filter("image_id is null").count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_variants_go_through_the_recipes_once(spark, capsys):
     plan = plan_of(latents.union_variants(spark, _root()), capsys)
     assert plan.split("\n\n")[0].count("Union") == 1
