@@ -304,6 +304,31 @@ def test_similar_lines_of_one_template_meet(spark):
     assert len(found) >= 0.99 * len(repeated) > 100
 
 
+def test_every_similar_line_of_a_crowded_bucket_is_linked(spark):
+    # Made-up lines that all share one bucket: twenty families, each a chain of three lines.
+    rng = random.Random(19)
+    texts, members = [], []
+    for family in range(20):
+        own = sentence(rng, 40)
+        for step in range(3):
+            code = step * 20 + family
+            texts.append((code, own[:len(own) - 12 * step] + "#" * 12 * step))
+            members.append((code, 7, (0, 0)))
+    rows = spark.createDataFrame(members, "code long, bucket long, brief struct<low: long, high: long>")
+    none = spark.createDataFrame([], "code long, other long")
+    pairs = lines._pairs_apart(rows, none)
+    assert pairs.count() == 60 * 59 // 2
+    table = spark.createDataFrame(texts, "code long, text string").select(
+        "code", F.col("text").cast("binary").alias("bytes"), F.unhex(F.md5("text")).alias("key"))
+    parts = {code: {t[i:i + 5] for i in range(len(t) - 4)} for code, t in texts}
+    similar = {(a, b) for a in parts for b in parts if a < b
+               and len(parts[a] & parts[b]) >= 0.8 * len(parts[a] | parts[b])}
+    left = lines._not_ruled_out(pairs, table, 0.8)
+    assert len(similar) >= 20 and left.count() < 200
+    found = {(r.code, r.other) for r in lines._similar_pairs(left, table, 0.8).collect()}
+    assert found == similar
+
+
 # Passages
 
 
